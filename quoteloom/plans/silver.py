@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.assets import AssetClass
 from quoteloom.functions.numeric import is_finite, round_decimal
 from quoteloom.operators.keyed import first_per_key
 from quoteloom.plans.lakehouse import Branch
+from quoteloom.sources.datasets import read_raw
 
 # What says which of two raw rows came first: an insertion number, or the bronze object's age.
 BY_INSERTION = ("quote_id",)
@@ -29,6 +30,11 @@ def first_loaded(
     return first_per_key(priced(raw, asset), asset.key, *load_order)
 
 
+def read_quotes(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
+    """The quotes that count in the raw table of a data folder."""
+    return first_loaded(read_raw(spark, data_dir, asset), asset)
+
+
 def newest_loaded(raw: DataFrame, asset: AssetClass, *within: str) -> DataFrame:
     """Each name's latest quote that counts, overall or ``within`` periods of the quote time.
 
