@@ -4,24 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many narrow rows, a few tens of megabytes, are sent to every executor.
+BROADCAST_ROWS = 200_000
 
-def shard(frame: DataFrame, *spread: Column | str) -> DataFrame:
-    """Add ``shard``, which deals rows out by a hash of ``spread``, one share per core."""
+
+def shard(frame: DataFrame, spread: str) -> DataFrame:
+    """Add ``shard``, which deals rows out by a hash of the column ``spread``, a share per core."""
     shares = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.withColumn("shard", F.pmod(F.xxhash64(*spread), F.lit(shares)))
+    return frame.withColumn("shard", F.pmod(F.xxhash64(spread), F.lit(shares)))
 
 
-def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread: str, how: str = "inner"
+def join_per_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: Sequence[str],
+    spread: str,
+    key_count: int,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join ``per_key`` to ``rows`` with each key spread over tasks by the column ``spread``.
+    """Join ``per_key``, which has at most ``key_count`` rows, to ``rows``.
 
-    A row of ``per_key`` is copied only to the shards in which its key occurs. ``rows`` is read
-    twice, so it should be stored or cheap.
+    Few keys are broadcast. Beyond that, each key's rows are spread over shards by the column
+    ``spread``, and its one row is copied to the shards in which the key occurs.
     """
+    if key_count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_key), list(key), how)
     sharded = shard(rows, spread)
     copies = sharded.select(*key, "shard").distinct().join(per_key, list(key))
     return sharded.join(copies, [*key, "shard"], how).drop("shard")

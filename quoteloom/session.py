@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -80,6 +81,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent steps at once. Each runs to its end before any failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
