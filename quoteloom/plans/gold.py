@@ -25,19 +25,23 @@ GoldWriter = Callable[[DataFrame, AssetClass, Table, int | None], None]
 """Brings a gold table in line with a digest, and notes the digest's version in it."""
 
 
+def card_columns(asset: AssetClass) -> list[Column | str]:
+    """What a KPI card shows of a silver quote."""
+    if asset is STOCKS:
+        return [*asset.key, "current_price", "change_amount", "change_percent"]
+    volume = round_decimal(F.col("usd_24h_vol"), 2)
+    return [
+        *asset.key,
+        F.col("usd_price").alias("current_price"),
+        "market_cap",
+        volume.alias("trading_volume_24h"),
+        F.try_divide(volume, "market_cap").alias("market_cap_ratio"),
+    ]
+
+
 def kpi_cards(silver: DataFrame, asset: AssetClass) -> DataFrame:
     """Each name's figures from its latest silver quote. Older quotes never fill its nulls."""
-    if asset is STOCKS:
-        figures = ["current_price", "change_amount", "change_percent"]
-    else:
-        volume = round_decimal(F.col("usd_24h_vol"), 2)
-        figures = [
-            F.col("usd_price").alias("current_price"),
-            "market_cap",
-            volume.alias("trading_volume_24h"),
-            F.try_divide(volume, "market_cap").alias("market_cap_ratio"),
-        ]
-    return last_per_key(silver, [asset.name], asset.time).select(*asset.key, *figures)
+    return last_per_key(silver, [asset.name], asset.time).select(*card_columns(asset))
 
 
 def daily_candles(digest: DataFrame, asset: AssetClass) -> DataFrame:

@@ -122,6 +122,15 @@ class Branch:
         return Table(self.spark, f"{self.root}/{name}", schema, key, period)
 
 
+class LiveBranch(Branch):
+    """A branch that is fed straight from a topic, with no bronze or raw layer in between."""
+
+    @cached_property
+    def silver(self) -> Table:
+        """Each row remembers its message, so that an earlier one read later can replace it."""
+        return super().silver.extended(ARRIVAL_SCHEMA)
+
+
 def month_of(day: Column | str) -> Column:
     """The period of tables that are too small to be split by day, such as ``2026-02``."""
     day = F.col(day) if isinstance(day, str) else day

@@ -33,7 +33,7 @@ def pack(objects: DataFrame, packed: Table, file_bytes: int = FILE_BYTES) -> Non
     rows = record_objects(objects).withColumn("stored_day", utc_date("last_modified"))
     days = None
     if not packed.is_empty():
-        rows = rows.join(packed.stored_keys(rows), packed.key, "left_anti")
+        rows = rows.join(packed.matching(rows), packed.key, "left_anti")
         days = packed.periods_of(rows)
         if not days:
             return

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.keyed import union_all
 from quoteloom.plans.lakehouse import Branch
 from quoteloom.plans.records import accepted, decode, holds_record, keep_rejected_text, rejected
 from quoteloom.session import cached
@@ -41,7 +42,7 @@ def _load_from_store(branch: Branch) -> None:
 
 
 def _unseen(objects: DataFrame, branch: Branch) -> DataFrame:
-    seen = branch.raw.stored_keys(objects).unionByName(branch.quarantine.stored_keys(objects))
+    seen = union_all(table.matching(objects) for table in (branch.raw, branch.quarantine))
     return objects.join(seen, "object_key", "left_anti")
 
 

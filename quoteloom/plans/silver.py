@@ -41,8 +41,13 @@ def newest_loaded(raw: DataFrame, asset: AssetClass, *within: str) -> DataFrame:
     One aggregate settles both the latest time and its first load, so the repeats of all other
     times are never shuffled.
     """
-    newest_first = -F.unix_micros(asset.time)
-    return first_per_key(priced(raw, asset), [asset.name, *within], newest_first, *BY_INSERTION)
+    key = [asset.name, *within]
+    return first_per_key(priced(raw, asset), key, newest_first(asset), *BY_INSERTION)
+
+
+def newest_first(asset: AssetClass) -> Column:
+    """An ordering value that is least for the latest quote."""
+    return -F.unix_micros(asset.time)
 
 
 def conform(quotes: DataFrame, asset: AssetClass) -> DataFrame:

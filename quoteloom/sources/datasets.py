@@ -42,9 +42,11 @@ def stream_polls(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataF
     return stream_parquet(spark, table_path(data_dir, asset.polls), _poll_schema(asset))
 
 
-def stream_messages(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
+def stream_messages(
+    spark: SparkSession, data_dir: str, asset: AssetClass, paced: bool = True
+) -> DataFrame:
     """The message table as a stream, in no particular order."""
-    return stream_parquet(spark, table_path(data_dir, asset.messages), MESSAGE_SCHEMA)
+    return stream_parquet(spark, table_path(data_dir, asset.messages), MESSAGE_SCHEMA, paced)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, paced: bool = True) -> DataFrame:

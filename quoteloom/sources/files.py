@@ -26,7 +26,7 @@ class Folder:
         return self._system.exists(self._path(name))
 
     def is_file(self, name: str) -> bool:
-        return self._system.getFileStatus(self._path(name)).isFile()
+        return self.exists(name) and self._system.getFileStatus(self._path(name)).isFile()
 
     def make(self, subfolder: str) -> None:
         self._system.mkdirs(self._path(subfolder))

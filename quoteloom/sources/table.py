@@ -152,13 +152,14 @@ class Table:
             return {_WHOLE}
         return {period for (period,) in rows.select(self._period_text()).distinct().collect()}
 
-    def stored_keys(self, rows: DataFrame) -> DataFrame:
-        """Those keys of ``rows`` that the table holds.
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``.
 
         With the table on the left of the join, Spark need not shuffle it when ``rows`` are few.
         """
-        stored = self.read(self.periods_of(rows)).select(*self.key)
-        return stored.join(rows.select(*self.key), self.key, "left_semi")
+        if self.is_empty():
+            return self.read()
+        return self.read(self.periods_of(rows)).join(rows.select(*self.key), self.key, "left_semi")
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add rows whose keys are known to be new."""
@@ -170,7 +171,7 @@ class Table:
             self.append(rows, position)
             return
         with cached(rows):
-            self.append(rows.join(self.stored_keys(rows), self.key, "left_anti"), position)
+            self.append(rows.join(self.matching(rows), self.key, "left_anti"), position)
 
     def upsert(
         self,
