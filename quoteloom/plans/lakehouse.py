@@ -116,6 +116,11 @@ class Branch:
         candles = [self.candlestick] if self.keeps_candles else []
         return [self.raw, self.silver, self.kpi, self.treemap, *candles]
 
+    @property
+    def growing_tables(self) -> list[Table]:
+        """The tables that gain files with every run and want compacting now and then."""
+        return [self.bronze, self.dead_letters, self.quarantine, self.raw, self.silver]
+
     def _table(
         self, name: str, schema: str, key: Sequence[str], period: Column | None = None
     ) -> Table:

@@ -116,7 +116,7 @@ def market_refresh(
     branches = refresh.market_branches(spark, run_folder(spark, "market"))
     objects = read_objects(spark, data_dir)
     for visible in _two_runs("last_modified", first_run_until):
-        refresh.refresh_all(branches, TableBucket(objects.where(visible)))
+        refresh.refresh_all(branches, TableBucket(partial(objects.where, visible)))
     return refresh.row_counts(branches)
 
 
@@ -271,7 +271,7 @@ def _ingested(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFram
 
 def _raw_loaded(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
     branch = _new_branch(spark, asset)
-    load_raw(branch, TableBucket(read_objects(spark, data_dir)))
+    load_raw(branch, TableBucket(partial(read_objects, spark, data_dir)))
     return branch.raw.read().drop("last_modified")
 
 
@@ -295,5 +295,5 @@ def _treemap(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame
 
 def _refreshed(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
     branch = _new_branch(spark, asset)
-    refresh.refresh(branch, TableBucket(read_objects(spark, data_dir)))
+    refresh.refresh(branch, TableBucket(partial(read_objects, spark, data_dir)))
     return gold.dashboard(branch)

@@ -6,7 +6,7 @@ Listing and fetching are separate, so that a load pays for the bodies of new obj
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -34,9 +34,12 @@ class Bucket(Protocol):
 
 @dataclass(frozen=True)
 class TableBucket(Bucket):
-    """Objects that are rows of ``object_key``, ``last_modified`` and ``body``."""
+    """Objects that are rows of ``object_key``, ``last_modified`` and ``body``.
 
-    objects: DataFrame
+    ``objects`` is called for each use, so that a job which keeps running sees the table grow.
+    """
+
+    objects: Callable[[], DataFrame]
 
     def listing(self, prefix: str) -> DataFrame:
         return self.read(prefix).drop("body")
@@ -44,11 +47,11 @@ class TableBucket(Bucket):
     def fetch(self, listing: DataFrame) -> DataFrame:
         # The bound reaches the scan, which then skips the bodies that earlier runs have read.
         oldest = listing.select(F.min("last_modified")).scalar()
-        recent = self.objects.where(F.col("last_modified") >= oldest)
+        recent = self.objects().where(F.col("last_modified") >= oldest)
         return recent.join(listing.select("object_key"), "object_key", "left_semi")
 
     def read(self, prefix: str) -> DataFrame:
-        return self.objects.where(F.col("object_key").startswith(f"{prefix}/"))
+        return self.objects().where(F.col("object_key").startswith(f"{prefix}/"))
 
 
 @dataclass(frozen=True)

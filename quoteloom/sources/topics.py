@@ -16,10 +16,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quoteloom.sources.datasets import MESSAGE_SCHEMA, stream_parquet
 
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+
 
 class Topic(Protocol):
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages as a stream."""
+    def subscribe(self, spark: SparkSession, paced: bool = True) -> DataFrame:
+        """The topic's messages as a stream.
+
+        ``paced`` bounds the size of a batch, which may then take a backlog out of broker order.
+        """
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """A writer for a stream of ``poll_id``, ``asset``, ``polled_at`` and ``payload``."""
@@ -36,8 +41,11 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, paced: bool = True) -> DataFrame:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        if paced:
+            cores = spark.sparkContext.defaultParallelism
+            reader = reader.option("maxOffsetsPerTrigger", cores * _BATCH_MESSAGES_PER_CORE)
         return from_kafka_records(reader.options(subscribe=self.name, **self._options()).load())
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
@@ -58,8 +66,8 @@ class FolderTopic:
     path: str
     partitions: int = 8
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE_SCHEMA)
+    def subscribe(self, spark: SparkSession, paced: bool = True) -> DataFrame:
+        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, paced)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         delivered = messages.select(
