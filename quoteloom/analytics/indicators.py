@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.closes import with_returns
-from quoteloom.functions.json_text import with_column_once
+from quoteloom.functions.columns import with_column_once
 
 ROLLING_DAYS = 12
 

@@ -3,21 +3,29 @@
 Left to their defaults those parsers accept single quotes and ``NaN``, ignore whatever follows the
 first value, and turn any value into a string on request. A quote feed needs the opposite: a text
 is one standard JSON object or it is malformed, and a field has the right type or it is null.
+
+Parsing is the greatest cost of ingestion. Each function therefore parses an ordinary record once,
+and looks again only at the few that a cheap test on the text leaves in doubt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.columns import with_column_once
+
 _FLAWED = "_flawed"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FLAWED,
 }
+_COULD_BE_NO_STRING = r"\A([\[{]|(true|false|-?[0-9][-+.0-9eE]*)\z)"
 
 
 def is_strict_object(text: Column) -> Column:
@@ -26,9 +34,9 @@ def is_strict_object(text: Column) -> Column:
     The text is parsed as the first element of an array whose second is the text's own hash.
     The hash turns up in that place only if nothing trails the object.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    whole = text.rlike(r"^\s*\{") & (F.try_variant_get(sealed, "$[1]", "string") == seal)
+    whole = text.rlike(r"\A\s*\{") & (F.try_variant_get(sealed, "$[1]", "bigint") == seal)
     return F.coalesce(whole, F.lit(False))
 
 
@@ -53,8 +61,9 @@ def members(text: Column) -> Column:
 def inner_object(text: Column, name: Column) -> Column:
     """The JSON text of the field called ``name``, or null unless that field holds an object."""
     spelled = F.try_element_at(F.from_json(text, "map<string, string>", _STANDARD_JSON), name)
-    kind = F.schema_of_variant(F.try_element_at(members(text), name))
-    return F.when(kind.startswith("OBJECT"), spelled)
+    could_be_string = text.contains('"{') | _has_escapes(text)
+    is_string = could_be_string & _holds_string(text, name)
+    return F.when(~is_string, F.get(F.regexp_extract_all(spelled, F.lit(r"(?s)\A\{.*"), 0), 0))
 
 
 def set_fields(text: Column, fields: Mapping[str, Column]) -> Column:
@@ -62,15 +71,15 @@ def set_fields(text: Column, fields: Mapping[str, Column]) -> Column:
 
     The new fields are spliced into the text, which is rewritten only if it has one of them.
     """
-    clashes = F.arrays_overlap(F.json_object_keys(text), F.lit(list(fields)))
-    others = F.map_filter(members(text), lambda name, _: ~name.isin(*fields))
-    kept = F.when(clashes, F.to_json(others)).otherwise(text)
+    could_clash = reduce(or_, map(text.contains, fields), _has_escapes(text))
+    clashes = could_clash & F.arrays_overlap(F.json_object_keys(text), F.lit(list(fields)))
+    kept = F.when(clashes, _without(text, list(fields))).otherwise(text)
     added = F.to_json(
         F.struct(*(value.alias(name) for name, value in fields.items())),
         {"ignoreNullFields": "false"},
     )
-    left_open = F.regexp_replace(kept, r"\}\s*\z", ",")
-    return F.concat(F.regexp_replace(left_open, r"^\s*\{\s*,", "{"), F.substr(added, F.lit(2)))
+    rest = F.regexp_replace(F.regexp_replace(kept, r"\A\s*\{\s*", ","), r"\A,\}", "}")
+    return F.concat(_but_last_byte(added), rest)
 
 
 def with_record(frame: DataFrame, text_column: str, fields: Mapping[str, str]) -> DataFrame:
@@ -80,28 +89,44 @@ def with_record(frame: DataFrame, text_column: str, fields: Mapping[str, str]) -
     that is absent, null or of another JSON type is null.
     """
     text, parsed = F.col(text_column), F.col("record")
-    wanted = [f"{name} {'variant' if kind == 'string' else kind}" for name, kind in fields.items()]
-    schema = ", ".join([*wanted, f"{_FLAWED} string"])
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**fields, _FLAWED: "string"}.items())
     frame = with_column_once(frame, "record", F.from_json(text, schema, _STANDARD_JSON))
 
-    # Nearly all records are flat and flawless, which spares them the second parse.
-    flat = (F.instr(text, "}") == F.length(text)) & parsed.isNotNull()
-    strict = (flat & parsed[_FLAWED].isNull()) | is_strict_object(text)
-    typed = [
-        (_string_or_null(parsed[name]) if kind == "string" else parsed[name]).alias(name)
-        for name, kind in fields.items()
-    ]
-    return with_column_once(frame, "record", F.when(strict, F.struct(*typed)))
+    def typed(name: str) -> Column:
+        value = parsed[name]
+        if fields[name] != "string":
+            return value
+        return F.when(~value.rlike(_COULD_BE_NO_STRING) | _holds_string(text, F.lit(name)), value)
 
+    # Nothing can trail an object that was read without a flaw and has its one brace at the end.
+    flawless = parsed.isNotNull() & parsed[_FLAWED].isNull()
+    flat = text.endswith("}") & ~_but_last_byte(text).contains("}")
+    record = F.struct(*(typed(name).alias(name) for name in fields))
+    strict = (flawless & flat) | is_strict_object(text)
+    return with_column_once(frame, "record", F.when(strict, record))
 
-def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly expression.
 
-    Spark copies a plain expression into every filter that it pushes past it, and would parse a
-    text once per tested field. It does not push filters into a generator.
-    """
-    return frame.withColumn(name, F.explode(F.array(value)))
+def _without(text: Column, names: list[str]) -> Column:
+    """A JSON object less some fields. Numbers keep their spelling, so 5.0 stays no integer."""
+    spellings = F.from_json(text, "map<string, string>", _STANDARD_JSON)
+
+    def member(name: Column, value: Column, spelling: Column) -> Column:
+        requoted = spelling.isNull() | (F.schema_of_variant(value) == "STRING")
+        spelled = F.when(requoted, F.coalesce(F.to_json(value), F.lit("null"))).otherwise(spelling)
+        return F.concat(F.to_json(name.cast("variant")), F.lit(":"), spelled)
+
+    spelled_members = F.map_zip_with(members(text), spellings, member)
+    kept = F.map_values(F.map_filter(spelled_members, lambda name, _: ~name.isin(names)))
+    return F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
+
+
+def _holds_string(text: Column, name: Column) -> Column:
+    return F.schema_of_variant(F.try_element_at(members(text), name)) == "STRING"
+
+
+def _has_escapes(text: Column) -> Column:
+    return text.contains("\\")
 
 
-def _string_or_null(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _but_last_byte(text: Column) -> Column:
+    return F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")

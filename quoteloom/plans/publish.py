@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.assets import STOCKS, AssetClass
-from quoteloom.functions.json_text import (
-    inner_object,
-    is_strict_object,
-    set_fields,
-    with_column_once,
-)
+from quoteloom.functions.columns import with_column_once
+from quoteloom.functions.json_text import inner_object, is_strict_object, set_fields
 from quoteloom.sources.topics import Topic
 from quoteloom.streaming.runner import start
 
