@@ -16,7 +16,7 @@ from quoteloom.functions.utc import (
     seconds_between,
     utc_date,
 )
-from quoteloom.plans.digest import tick
+from quoteloom.operators.ticks import closing, opening
 
 
 def price_candles(quotes: DataFrame, asset: AssetClass) -> DataFrame:
@@ -48,8 +48,8 @@ def candle_rollups(quotes: DataFrame, asset: AssetClass) -> DataFrame:
         .select("*", F.inline(F.array(*periods)))
         .groupBy(*key)
         .agg(
-            F.min("opening").alias("opening"),
-            F.max("closing").alias("closing"),
+            F.min_by("candle_open", start).alias("candle_open"),
+            F.max_by("candle_close", start).alias("candle_close"),
             F.min("candle_low").alias("candle_low"),
             F.max("candle_high").alias("candle_high"),
             F.sum("price_sum").alias("price_sum"),
@@ -94,8 +94,8 @@ def _sums(quotes: DataFrame, asset: AssetClass, period: Column) -> DataFrame:
         quotes.where(F.col(asset.market_time).isNotNull())
         .groupBy(asset.name, period)
         .agg(
-            F.min(tick(asset, asset.price)).alias("opening"),
-            F.max(tick(asset, asset.price)).alias("closing"),
+            opening(asset, asset.price).alias("candle_open"),
+            closing(asset, asset.price).alias("candle_close"),
             F.min(asset.price).alias("candle_low"),
             F.max(asset.price).alias("candle_high"),
             F.sum(asset.price).alias("price_sum"),
@@ -107,10 +107,10 @@ def _sums(quotes: DataFrame, asset: AssetClass, period: Column) -> DataFrame:
 def _candle_columns() -> list[Column]:
     low, high, count = F.col("candle_low"), F.col("candle_high"), F.col("quote_count")
     return [
-        F.col("opening.price").alias("candle_open"),
+        F.col("candle_open"),
         high,
         low,
-        F.col("closing.price").alias("candle_close"),
+        F.col("candle_close"),
         clamp(F.col("price_sum") / count, low, high).alias("trend_line"),
         count,
     ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.assets import STOCKS, AssetClass
 from quoteloom.functions.utc import utc_date
-from quoteloom.plans.digest import tick
+from quoteloom.operators.ticks import closing
 from quoteloom.plans.silver import read_quotes
 
 
@@ -20,7 +20,7 @@ def daily_closes(quotes: DataFrame, asset: AssetClass, *others: Column) -> DataF
     return (
         quotes.where((F.col(asset.price) > 0) & F.col(asset.market_time).isNotNull())
         .groupBy(asset.name, utc_date(asset.market_time).alias("market_day"))
-        .agg(F.max(tick(asset, asset.price))["price"].alias("close_price"), *others)
+        .agg(closing(asset, asset.price).alias("close_price"), *others)
     )
 
 

@@ -57,7 +57,7 @@ def market_beta(returns: DataFrame, min_days: int = 12) -> DataFrame:
     def varies(column: str) -> Column:
         return F.min(column) < F.max(column)
 
-    correlation = F.try_divide(F.covar_pop(own, market), F.stddev_pop(own) * F.stddev_pop(market))
+    pearson = F.try_divide(F.covar_pop(own, market), F.stddev_pop(own) * F.stddev_pop(market))
     return (
         returns.join(days, "market_day")
         .groupBy("symbol")
@@ -65,7 +65,7 @@ def market_beta(returns: DataFrame, min_days: int = 12) -> DataFrame:
             F.count("*").alias("day_count"),
             F.when(varies(market), F.regr_slope(own, market)).alias("beta"),
             F.when(varies(market), F.regr_intercept(own, market)).alias("alpha"),
-            F.when(varies(market) & varies(own), clamp(correlation, -1.0, 1.0)).alias("correlation"),
+            F.when(varies(market) & varies(own), clamp(pearson, -1.0, 1.0)).alias("correlation"),
         )
         .where(F.col("day_count") >= min_days)
     )
@@ -111,9 +111,9 @@ def cap_index(caps: DataFrame, base_level: float = 100.0) -> DataFrame:
     """
     weight = F.col("weight")
     growth = F.sum(weight * (F.col("usd") / F.col("earlier_usd"))) / F.sum(weight)
-    earlier = {"weight": day_before("crypto", "market_cap"), "earlier_usd": day_before("crypto", "usd")}
     return (
-        caps.withColumns(earlier)
+        caps.withColumn("weight", day_before("crypto", "market_cap"))
+        .withColumn("earlier_usd", day_before("crypto", "usd"))
         .groupBy("market_day")
         .agg(
             F.count(weight).alias("member_count"),

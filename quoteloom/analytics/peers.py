@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.components import component_roots
 from quoteloom.operators.correlation import as_series, spanning_links, strongest_peers
+from quoteloom.operators.salting import salted_join
 from quoteloom.session import materialize
 
 MIN_COMMON_DAYS = 20
@@ -26,11 +27,11 @@ def linked_groups(
     series = _return_series(returns, min_days)
     roots = component_roots(spanning_links(series, threshold, min_days))
     sizes = roots.groupBy(F.col("root").alias("group_name")).agg(F.count("*").alias("others"))
-    return (
-        series.join(roots, F.col("name") == F.col("node"), "left")
-        .select(F.col("name").alias("symbol"), F.coalesce("root", "name").alias("group_name"))
-        .join(sizes, "group_name", "left")
-        .select("symbol", "group_name", (F.coalesce("others", F.lit(0)) + 1).alias("group_size"))
+    members = series.join(roots, F.col("name") == F.col("node"), "left").select(
+        F.col("name").alias("symbol"), F.coalesce("root", "name").alias("group_name")
+    )
+    return salted_join(members, sizes, ["group_name"], "symbol", "left").select(
+        "symbol", "group_name", (F.coalesce("others", F.lit(0)) + 1).alias("group_size")
     )
 
 

@@ -31,17 +31,19 @@ def prices_as_known(quotes: DataFrame, asset: AssetClass) -> DataFrame:
 
 def hourly_grid(raw: DataFrame, asset: AssetClass, carry_hours: int = 24) -> DataFrame:
     """Each name's standing price at every whole hour, while it is under ``carry_hours`` old."""
-    hours = raw.withColumn("hour", F.unix_seconds(ceil_time(asset.time, HOUR)))
-    standing = newest_loaded(hours.select(*asset.key, asset.price, "quote_id", "hour"), asset, "hour")
+    first_hour = F.unix_seconds(ceil_time(asset.time, HOUR)).alias("hour")
+    quotes = raw.select(*asset.key, asset.price, "quote_id", first_hour)
 
     hour = F.col("hour")
     replaced = F.lead(hour).over(Window.partitionBy(asset.name).orderBy(hour))
     end_of_data = priced(raw, asset).select(F.unix_seconds(F.max(asset.time))).scalar()
     last_hour = F.least(F.col("replaced") - HOUR, hour + (carry_hours - 1) * HOUR, end_of_data)
+    hours = F.when(hour <= F.col("last_hour"), F.sequence(hour, "last_hour", F.lit(HOUR)))
     return (
-        standing.withColumn("replaced", replaced)
+        newest_loaded(quotes, asset, "hour")
+        .withColumn("replaced", replaced)
         .withColumn("last_hour", last_hour)
-        .withColumn("hours", F.when(hour <= F.col("last_hour"), F.sequence(hour, "last_hour", F.lit(HOUR))))
+        .withColumn("hours", hours)
         .withColumn("grid_time", F.explode("hours"))
         .withColumn("grid_time", F.timestamp_seconds("grid_time"))
         .select(

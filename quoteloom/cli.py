@@ -6,9 +6,10 @@ import argparse
 import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.assets import ASSET_CLASSES, CRYPTO, STOCKS, AssetClass
@@ -76,6 +77,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         refresh.refresh_all(branches, bucket)
 
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Carry the rows of existing raw tables to the silver and gold tables."""
+    for branch in _branches(spark, args):
+        refresh.refresh_from_raw(branch, _raw(spark, args, branch.asset))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the topics."""
     _start_stream(spark, args).awaitTermination()
@@ -101,19 +108,51 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
             table.compact(args.min_writes)
 
 
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that no recent table version needs. Run it between refreshes."""
+    for branch in _branches(spark, args):
+        for table in branch.tables:
+            for folder in table.obsolete_folders(args.keep_versions):
+                print(folder)
+
+
+def _sync_gold(spark: SparkSession, args: Namespace) -> None:
+    """Upsert what has changed in the gold tables into the configured database."""
+    for branch in _branches(spark, args):
+        relational.sync_gold(branch, _database(spark))
+
+
 def _sync_prices(spark: SparkSession, args: Namespace) -> None:
     """Upsert the latest prices into the configured database."""
     relational.sync_latest_prices(read_raw_tables(spark, args.data), _database(spark))
 
 
-def _import_coins(spark: SparkSession, args: Namespace) -> None:
-    """Copy the new raw coin quotes of the configured database to files."""
-    relational.import_new_coins(_database(spark), relational.imported_coins(spark, args.target))
+def _export_raw(spark: SparkSession, args: Namespace) -> None:
+    """Append raw quotes to their table in the configured database."""
+    asset = _ASSETS[args.asset]
+    _database(spark).append(_raw(spark, args, asset), relational.raw_relation(asset))
+
+
+def _import_raw(spark: SparkSession, args: Namespace) -> None:
+    """Copy the new raw quotes of the configured database to files."""
+    asset = _ASSETS[args.asset]
+    copy = relational.imported_quotes(spark, args.target, asset)
+    relational.import_new_quotes(_database(spark), asset, copy)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query by name, and show its first rows or write all of them."""
-    result = all_queries()[args.name](spark, args.data)
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement on the raw, silver and gold tables."""
+    for branch in _branches(spark, args):
+        branch.register_views()
+    _deliver(spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -173,6 +212,16 @@ def _messages(
     raise SystemExit("say where the messages are, with --kafka, --topics or --data")
 
 
+def _raw(spark: SparkSession, args: Namespace, asset: AssetClass) -> DataFrame:
+    rows = read_raw(spark, args.data, asset)
+    return rows.where(F.col("loaded_at") >= args.loaded_since) if args.loaded_since else rows
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _branches(spark: SparkSession, args: Namespace) -> list[Branch]:
     return [Branch(spark, args.target, _ASSETS[label]) for label in args.assets]
 
@@ -205,6 +254,8 @@ _OPTIONS = {
     "objects": {"help": "Parquet table of object_key, last_modified and body"},
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
+    "loaded-since": {"type": _instant, "help": "take only raw rows loaded from this UTC time on"},
+    "keep-versions": {"type": int, "default": 1440, "help": "how many versions stay readable"},
     "min-writes": {"type": int, "default": 8, "help": "pack days spread over this many writes"},
     "output": {"help": "new folder for the result as Parquet"},
 }
@@ -233,13 +284,18 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "asset data progress", "every", one_of="kafka topics")
     command("ingest", _ingest, "asset target progress", "every", one_of="kafka topics data")
     command("refresh", _refresh, "target", "assets tree objects every")
+    command("load", _load, "data target", "assets loaded-since")
     stream = command("stream", _stream, "target", "asset kafka topics data every")
     stream.add_argument("job", choices=STREAM_JOBS)
     command("backfill", _backfill, "data target first-day last-day")
     command("pack", _pack, "target", one_of="tree objects")
     command("compact", _compact, "target", "assets min-writes")
+    command("obsolete", _obsolete, "target", "assets keep-versions")
+    command("sync-gold", _sync_gold, "target", "assets")
     command("sync-prices", _sync_prices, "data")
-    command("import-coins", _import_coins, "target")
+    command("export-raw", _export_raw, "asset data", "loaded-since")
+    command("import-raw", _import_raw, "asset target")
+    command("sql", _sql, "target", "assets output").add_argument("statement")
     query = command("query", _query, "data", "output")
     query.add_argument("name", choices=list(all_queries()), metavar="name")
     return parser

@@ -9,11 +9,12 @@ from quoteloom.analytics.closes import day_before
 
 
 def coin_autoregressions(closes: DataFrame, min_pairs: int = 12) -> DataFrame:
-    """Per coin, the line of each day's return on the day before's, and the next close it implies."""
+    """Per coin, the line of a day's return on the day before's, and the next close it implies."""
     earlier, later = F.col("earlier"), F.col("later")
     coin = Window.partitionBy("crypto")
+    growth = F.col("close_price") / day_before("crypto", "close_price")
     fitted = (
-        closes.withColumn("later", F.log(F.col("close_price") / day_before("crypto", "close_price")))
+        closes.withColumn("later", F.log(growth))
         .where(later.isNotNull())
         .withColumn("earlier", day_before("crypto", "later"))
         .withColumn("intercept", F.regr_intercept(later, earlier).over(coin))

@@ -39,7 +39,7 @@ def principal_factors(returns: DataFrame, count: int = 3, min_days: int = 20) ->
     )
     # MLlib would centre each day across stocks. Beside its mirror image every day is centred.
     mirrored = F.explode(F.array("values", F.transform("values", lambda value: -value)))
-    both = vectors.select(mirrored.alias("values")).select(array_to_vector("values").alias("vector"))
+    both = vectors.select(mirrored.alias("image")).select(array_to_vector("image").alias("vector"))
     model = PCA(k=min(count, len(calendar)), inputCol="vector", outputCol="scores").fit(both)
     shares = [share for share in model.explainedVariance.toArray().tolist() if share > _NO_VARIANCE]
 

@@ -14,7 +14,7 @@ from quoteloom.assets import STOCKS
 from quoteloom.functions.numeric import array_median, clamp, is_finite
 from quoteloom.functions.utc import utc_date
 from quoteloom.models.linear import LinearModel
-from quoteloom.plans.digest import tick
+from quoteloom.operators.ticks import closing
 
 # Ranges are modelled as log(range + offset): nearly linear when narrow, damped when wild.
 _RANGE_OFFSET = 0.01
@@ -34,9 +34,8 @@ def range_examples(quotes: DataFrame) -> DataFrame:
     sound = F.col("market_timestamp").isNotNull() & (low > 0) & (low <= high) & is_finite(high)
     days = (
         quotes.where(sound)
-        .withColumn("range", high / low - 1)
         .groupBy("symbol", utc_date("market_timestamp").alias("market_day"))
-        .agg(F.max(tick(STOCKS, "range"))["price"].alias("actual_range"))
+        .agg(closing(STOCKS, high / low - 1).alias("actual_range"))
     )
 
     def damped(width: Column) -> Column:

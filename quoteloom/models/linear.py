@@ -26,7 +26,7 @@ class LinearModel:
     rows: int = 0
 
     def refit(self, estimator: Estimator, examples: DataFrame) -> LinearModel:
-        """The same features fitted to ``label``; this model itself if there is too little to learn."""
+        """The same features fitted to ``label``; this model itself if there is little to learn."""
         features = array_to_vector(F.array(*self.weights)).alias("features")
         rows, varied = examples.select(F.count("*"), F.min("label") < F.max("label")).first()
         if rows < _MIN_ROWS_PER_WEIGHT * len(self.weights) or not varied:

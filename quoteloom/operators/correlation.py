@@ -2,8 +2,8 @@
 
 Each pair is correlated over its own common days, so no index or sketch can rule one out exactly.
 Instead the series are dealt into blocks, and one task takes two blocks as a few matrix products.
-It hands back only what is asked for, a few rows per series, so the work is quadratic in the number
-of series but what is shuffled and stored is not.
+It hands back only what is asked for, a few rows per series. The arithmetic grows with the square
+of the number of series, not of quotes; the rows shuffled are fewer by a factor of the block size.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def strongest_peers(
 def spanning_links(
     series: DataFrame, threshold: float, min_days: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Edges (``node``, ``other``) that connect just what correlations of ``threshold`` or more do."""
+    """Edges (``node``, ``other``) that connect what correlations of ``threshold`` or more do."""
     spanning = partial(_spanning, threshold=threshold)
     return _per_tile(series, min_days, block_size, spanning, "node string, other string")
 

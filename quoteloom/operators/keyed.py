@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,22 @@ def top_per_key(rows: DataFrame, key: Sequence[str], count: int, *order: Column
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def drop_nearby_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per key among each few thousand rows, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no step of this kind, so a flood of copies would otherwise
+    reach the one task that holds their key.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", pa.array(range(len(batch)), pa.int32()))
+            firsts = numbered.group_by(list(key)).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

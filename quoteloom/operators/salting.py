@@ -1,4 +1,8 @@
-"""Attaching one row per key to many rows per key, when one key may hold most of them."""
+"""Attaching one row per key to many rows per key, when one key may hold most of them.
+
+Spark splits a skewed join by itself only if both sides come straight from a shuffle. A side that
+was just aggregated by the join key does not, and the busy key then lands in one task.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +15,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 
-def shard(frame: DataFrame, spread: str) -> DataFrame:
-    """Add ``shard``, which deals rows out by a hash of the column ``spread``, a share per core."""
-    shares = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.withColumn("shard", F.pmod(F.xxhash64(spread), F.lit(shares)))
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``per_key``, which has one row per key, to ``rows``, which are read twice.
+
+    A key's rows are dealt into one shard per core by a hash of the column ``spread``. Its row in
+    ``per_key`` is copied only to the shards in which the key occurs, so rare keys cost no copies.
+    """
+    shards = rows.sparkSession.sparkContext.defaultParallelism
+    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(spread), F.lit(shards)))
+    copies = sharded.select(*key, "_shard").distinct().join(per_key, list(key))
+    return sharded.join(copies, [*key, "_shard"], how).drop("_shard")
 
 
 def join_per_key(
@@ -25,13 +37,7 @@ def join_per_key(
     key_count: int,
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``per_key``, which has at most ``key_count`` rows, to ``rows``.
-
-    Few keys are broadcast. Beyond that, each key's rows are spread over shards by the column
-    ``spread``, and its one row is copied to the shards in which the key occurs.
-    """
+    """A broadcast join if ``per_key`` has few rows, ``key_count`` at most; else a salted one."""
     if key_count <= BROADCAST_ROWS:
         return rows.join(F.broadcast(per_key), list(key), how)
-    sharded = shard(rows, spread)
-    copies = sharded.select(*key, "shard").distinct().join(per_key, list(key))
-    return sharded.join(copies, [*key, "shard"], how).drop("shard")
+    return salted_join(rows, per_key, key, spread, how)

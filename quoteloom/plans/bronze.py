@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,18 +40,21 @@ def store_messages(messages: DataFrame, branch: Branch) -> None:
     """Put a batch of messages into bronze; the one that arrived last holds each key."""
     with cached(key_messages(messages, branch.asset)) as keyed:
         readable = keyed.where(F.col("object_key").isNotNull()).withColumnRenamed("payload", "body")
-        unreadable = keyed.where(F.col("object_key").isNull())
+        refused = keyed.where(F.col("object_key").isNull()).withColumn("reason", F.lit("malformed"))
         latest = last_per_key(readable, ["object_key"], *ARRIVAL)
-        run_side_by_side(
-            branch.spark,
-            lambda: branch.bronze.upsert(latest, precedence=arrived_later),
-            lambda: set_aside(unreadable.withColumn("reason", F.lit("malformed")), branch),
-        )
+        store_and_set_aside(partial(branch.bronze.upsert, latest, arrived_later), refused, branch)
+
 
+def store_and_set_aside(store: Callable[[], None], refused: DataFrame, branch: Branch) -> None:
+    """Run ``store`` and keep the ``refused`` messages, once however often they were delivered.
 
-def set_aside(messages: DataFrame, branch: Branch) -> None:
-    """Keep refused messages with their ``reason``, once however often they were delivered."""
-    branch.dead_letters.insert_absent(messages.select(*ARRIVAL, "payload", "reason").distinct())
+    Both read one cached batch. Counting fills that cache first, so that it is parsed only once.
+    """
+    steps = [store]
+    if refused.count():
+        letters = refused.select(*ARRIVAL, "payload", "reason").distinct()
+        steps.append(partial(branch.dead_letters.insert_absent, letters))
+    run_side_by_side(branch.spark, *steps)
 
 
 def ingest(

@@ -10,43 +10,36 @@ is what the dashboards go by. The two differ while a market is closed and its cl
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.assets import AssetClass
 from quoteloom.functions.utc import utc_date
 from quoteloom.operators.moments import combine_moments, price_moments
+from quoteloom.operators.ticks import closing, opening, tick_order
 from quoteloom.plans.lakehouse import Branch
 
 
-def tick(asset: AssetClass, price: str) -> Column:
-    """A price with its place in the trading day: the least opens a candle, the greatest closes it.
-
-    Market time often repeats across polls, so the quote's own time breaks ties.
-    """
-    return F.struct(
-        F.col(asset.market_time).alias("market_time"),
-        F.col(asset.time).alias("quote_time"),
-        F.col(price).alias("price"),
-    )
-
-
 def summarize(silver: DataFrame, asset: AssetClass) -> DataFrame:
     """The digest of silver quotes. Those without a market time have a null ``market_day``."""
-    measures = [measure.name for measure in asset.silver_measures]
-    quote = F.struct(asset.name, *measures, *asset.times.values())
+    price, order = asset.silver_price, tick_order(asset)
+    values = [*(measure.name for measure in asset.silver_measures), *asset.times.values()]
+    first = F.struct(F.min(order).alias("tick"), opening(asset, price).alias("price"))
+    last = F.struct(F.max(order).alias("tick"), closing(asset, price).alias("price"))
+    latest = F.struct(asset.name, *(F.max_by(value, asset.time).alias(value) for value in values))
     return silver.groupBy(
         asset.name,
         utc_date(asset.time).alias("quote_day"),
         utc_date(asset.market_time).alias("market_day"),
     ).agg(
-        *price_moments(asset.silver_price),
+        *price_moments(price),
         F.min(asset.silver_low).alias("low"),
         F.max(asset.silver_high).alias("high"),
-        F.min(tick(asset, asset.silver_price)).alias("opening"),
-        F.max(tick(asset, asset.silver_price)).alias("closing"),
-        F.max_by(quote, asset.time).alias("latest"),
+        first.alias("opening"),
+        last.alias("closing"),
+        latest.alias("latest"),
     )
 
 
@@ -73,10 +66,12 @@ def advance_digest(branch: Branch) -> None:
     if not changes:
         return
     asset, revised = branch.asset, sorted(changes.revised)
-    added = changes.rows.where(~utc_date(asset.time).cast("string").isin(revised))
+    revised_days = [date.fromisoformat(day) for day in revised]
+    added = changes.rows.where(~utc_date(asset.time).isin(revised_days))
     fresh = summarize(added.unionByName(branch.silver.read(revised, changes.version)), asset)
 
     months = {day[:7] for day in changes.periods}
-    kept = branch.digest.read(months).where(~F.col("quote_day").cast("string").isin(revised))
-    merged = combine(kept.unionByName(fresh), asset, ["quote_day", "market_day"])
-    branch.digest.replace(merged, months, changes.version)
+    if not branch.digest.is_empty():
+        kept = branch.digest.read(months).where(~F.col("quote_day").isin(revised_days))
+        fresh = combine(kept.unionByName(fresh), asset, ["quote_day", "market_day"])
+    branch.digest.replace(fresh, months, changes.version)

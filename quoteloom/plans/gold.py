@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.assets import STOCKS, AssetClass
@@ -46,7 +46,7 @@ def kpi_cards(silver: DataFrame, asset: AssetClass) -> DataFrame:
 
 def daily_candles(digest: DataFrame, asset: AssetClass) -> DataFrame:
     """One candle per name and market day, with the day's mean price as its trend line."""
-    return combine(digest.where(F.col("market_day").isNotNull()), asset, ["market_day"]).select(
+    return _market_days(digest.where(F.col("market_day").isNotNull()), asset).select(
         asset.name,
         F.col("market_day").alias("candle_time"),
         F.col("low").alias("candle_low"),
@@ -65,9 +65,8 @@ def recent_candles(candles: DataFrame, asset: AssetClass, days: int = CHART_DAYS
 
 def treemap_tiles(digest: DataFrame, asset: AssetClass) -> DataFrame:
     """Per name, its all-time volatility and its mean price on its own last day, ``price_day``."""
-    days = combine(digest.repartition(asset.name), asset, ["market_day"])
     names = combine_moments(
-        days,
+        _market_days(digest, asset),
         [asset.name],
         F.max("market_day").alias("price_day"),
         F.max_by(mean_price(), "market_day").alias("avg_price"),
@@ -144,3 +143,8 @@ def dashboard(branch: Branch) -> DataFrame:
     if branch.keeps_candles:
         rows = branch.candlestick.read().join(rows, name)
     return rows.join(on_latest_day(branch.treemap.read()).drop("price_day"), name, "left")
+
+
+def _market_days(digest: DataFrame, asset: AssetClass) -> DataFrame:
+    """The digest per market day. A name has a few rows a day, so one shuffle by name serves all."""
+    return combine(digest.repartition(asset.name), asset, ["market_day"])

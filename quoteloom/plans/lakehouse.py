@@ -20,7 +20,7 @@ CANDLE_SCHEMA = (
     "candle_close double, trend_line double"
 )
 
-_TICK = "struct<market_time: timestamp, quote_time: timestamp, price: double>"
+_TICK = "struct<tick: bigint, price: double>"
 _TREEMAP_SCHEMA = "avg_price double, volatility double, relative_volatility double, price_day date"
 _CARD_SCHEMAS = {
     STOCKS: "current_price double, change_amount double, change_percent double",
@@ -110,17 +110,30 @@ class Branch:
         """Only the stock dashboard has a candlestick chart."""
         return self.asset is STOCKS
 
+    @property
+    def gold_tables(self) -> list[Table]:
+        """The tables behind the dashboard."""
+        return [self.kpi, self.treemap, *([self.candlestick] if self.keeps_candles else [])]
+
     @property
     def published_tables(self) -> list[Table]:
         """The raw, silver and gold tables, which other teams read."""
-        candles = [self.candlestick] if self.keeps_candles else []
-        return [self.raw, self.silver, self.kpi, self.treemap, *candles]
+        return [self.raw, self.silver, *self.gold_tables]
 
     @property
     def growing_tables(self) -> list[Table]:
         """The tables that gain files with every run and want compacting now and then."""
         return [self.bronze, self.dead_letters, self.quarantine, self.raw, self.silver]
 
+    @property
+    def tables(self) -> list[Table]:
+        return [*self.growing_tables, self.digest, *self.gold_tables]
+
+    def register_views(self) -> None:
+        """Let Spark SQL see the published tables, as they are now, under their names."""
+        for table in self.published_tables:
+            table.read().createOrReplaceTempView(table.name)
+
     def _table(
         self, name: str, schema: str, key: Sequence[str], period: Column | None = None
     ) -> Table:

@@ -195,7 +195,7 @@ def gold_database_sync(
     raw = unified.read_raw_tables(spark, data_dir)
     for visible in _two_runs("loaded_at", first_run_until):
         relational.sync_latest_prices({a: rows.where(visible) for a, rows in raw.items()}, database)
-    return database.read(relational.LATEST_PRICES).drop("asset_hash")
+    return database.read(relational.LATEST_PRICES, relational.NAME_HASH).drop(relational.NAME_HASH)
 
 
 def raw_database_transfer(
@@ -203,11 +203,11 @@ def raw_database_transfer(
 ) -> DataFrame:
     """Append raw coin quotes to the database in two parts, importing what is new after each."""
     database = Database.configured(spark) or Database.embedded(spark)
-    copy = relational.imported_coins(spark, run_folder(spark, "imported-coins"))
+    copy = relational.imported_quotes(spark, run_folder(spark, "imported-coins"), CRYPTO)
     raw, early = read_raw(spark, data_dir, CRYPTO), F.col("loaded_at") < first_run_until
     for part in (early, ~early):
-        database.append(raw.where(part), relational.RAW_COINS)
-        relational.import_new_coins(database, copy)
+        database.append(raw.where(part), relational.raw_relation(CRYPTO))
+        relational.import_new_quotes(database, CRYPTO, copy)
     return copy.read()
 
 

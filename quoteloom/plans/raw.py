@@ -20,10 +20,10 @@ def load_raw(branch: Branch, bucket: Bucket | None = None) -> None:
     """Load the objects not seen before, from a bucket or else the branch's own bronze store."""
     if bucket is None:
         _load_from_store(branch)
-    elif branch.raw.is_empty() and branch.quarantine.is_empty():
-        _load(bucket.read(branch.asset.label), branch)
-    else:
+    elif branch.raw.exists() or branch.quarantine.exists():
         _load_from_bucket(branch, bucket)
+    else:
+        _load(bucket.read(branch.asset.label), branch)
 
 
 def _load_from_bucket(branch: Branch, bucket: Bucket) -> None:

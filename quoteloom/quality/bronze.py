@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quoteloom.assets import ASSET_CLASSES, AssetClass
 from quoteloom.functions.json_text import is_strict_object, json_type, members, with_record
 from quoteloom.functions.numeric import is_finite
-from quoteloom.operators.salting import shard
+from quoteloom.operators.salting import salted_join
 from quoteloom.plans.records import accepted, decode, holds_record, record_objects, rejected
+from quoteloom.session import materialize
 
 # A plain decimal number. Casts would also take "NaN", "1d", ".5" and hexadecimal.
 _NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -70,17 +71,20 @@ def unloaded_objects(objects: DataFrame, raw: DataFrame, asset: AssetClass) -> D
     remembers file names without their folders loses records.
     """
     taken = objects.where(holds_record(asset))
-    taken = shard(taken, "object_key").withColumn("file", F.substring_index("object_key", "/", -1))
-    valid = accepted(decode(taken, "body", asset)).select("object_key", "file", "shard", *asset.key)
-    missing = valid.join(raw.select(*asset.key).distinct(), list(asset.key), "left_anti")
+    valid = accepted(decode(taken, "body", asset)).select("object_key", *asset.key)
+    loaded = raw.select(*asset.key).distinct()
+    missing = salted_join(materialize(valid, "valid"), loaded, asset.key, "object_key", "left_anti")
 
-    # Joining by shard too keeps a file name such as 0.json, which any number may share, spread out.
-    per_shard = taken.groupBy("file", "shard").count()
-    shared = per_shard.groupBy("file").agg((F.sum("count") > 1).alias("name_clash"))
-    return missing.join(per_shard.join(shared, "file"), ["file", "shard"]).select(
+    # Any number of objects may be called 0.json, so the join is on those alone in their name.
+    alone = (
+        taken.groupBy(F.substring_index("object_key", "/", -1))
+        .agg(F.count("*").alias("objects"), F.min("object_key").alias("object_key"))
+        .where(F.col("objects") == 1)
+    )
+    return missing.join(alone, "object_key", "left").select(
         "object_key",
         F.lit(asset.label).alias("asset_class"),
         F.col(asset.name).alias("asset"),
         F.col(asset.time).alias("quote_time"),
-        "name_clash",
+        F.col("objects").isNull().alias("name_clash"),
     )

@@ -9,7 +9,7 @@ from quoteloom.analytics.closes import daily_closes
 from quoteloom.assets import STOCKS
 from quoteloom.functions.numeric import array_median
 from quoteloom.operators.neighbours import with_neighbours
-from quoteloom.plans.digest import tick
+from quoteloom.operators.ticks import opening
 
 
 def spikes(
@@ -41,7 +41,7 @@ def spikes(
 
 def close_breaks(quotes: DataFrame, low: float = 0.9, high: float = 1.1) -> DataFrame:
     """The days on which the reported previous close, over the recorded one, is out of bounds."""
-    reported = F.min(F.when(F.col("prev_close") > 0, tick(STOCKS, "prev_close")))["price"]
+    reported = opening(STOCKS, "prev_close", among=F.col("prev_close") > 0)
     days = Window.partitionBy("symbol").orderBy("market_day")
     return (
         daily_closes(quotes, STOCKS, reported.alias("reported_close"))

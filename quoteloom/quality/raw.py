@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.assets import STOCKS
 from quoteloom.functions.numeric import bounded_mean, is_finite
 from quoteloom.functions.utc import HOUR, shift, utc_date
-from quoteloom.plans.digest import tick
+from quoteloom.operators.ticks import closing
 from quoteloom.plans.unified import QUOTE
 
 
@@ -17,7 +17,7 @@ def daily_faults(raw: DataFrame) -> DataFrame:
     rows = raw.withColumn("load_day", utc_date("loaded_at"))
     faults = rows.groupBy("load_day").agg(
         F.count("*").alias("row_count"),
-        *(F.count_if(fails).alias(check) for check, fails in _row_checks().items()),
+        *(F.count_if(fails).alias(check) for check, fails in _faults().items()),
     )
     # Every named row is a repeat unless it is the first of its key, so counting firsts will do.
     firsts = (
@@ -48,15 +48,15 @@ def price_conflicts(rows: DataFrame) -> DataFrame:
 def candle_revisions(quotes: DataFrame, late_seconds: int = HOUR) -> DataFrame:
     """Close and trend of each stock candle that has late quotes, with and without them."""
     late = F.col("loaded_at") > shift("fetched_at", late_seconds)
-    price, closing = F.col("current_price"), tick(STOCKS, "current_price")
+    price = F.col("current_price")
     candles = (
         quotes.where(F.col("market_timestamp").isNotNull())
         .groupBy("symbol", utc_date("market_timestamp").alias("candle_time"))
         .agg(
             F.count("*").alias("quote_count"),
             F.count_if(late).alias("late_count"),
-            F.max(F.when(~late, closing))["price"].alias("timely_close"),
-            F.max(closing)["price"].alias("final_close"),
+            closing(STOCKS, price, among=~late).alias("timely_close"),
+            closing(STOCKS, price).alias("final_close"),
             bounded_mean(F.when(~late, price)).alias("timely_trend"),
             bounded_mean(price).alias("final_trend"),
         )
@@ -64,7 +64,7 @@ def candle_revisions(quotes: DataFrame, late_seconds: int = HOUR) -> DataFrame:
     return candles.where(F.col("late_count") > 0)
 
 
-def _row_checks() -> dict[str, Column]:
+def _faults() -> dict[str, Column]:
     """When a row fails each check; a comparison with null is no failure."""
     price, market_time = F.col("current_price"), F.col("market_timestamp")
     return {

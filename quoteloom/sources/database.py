@@ -10,9 +10,12 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteloom.session import is_single_process
+
 SETTING_PREFIX = "spark.quoteloom.jdbc."
 
 # The SQL type of each kind of column. A "label" is short ASCII text that may be part of a key.
@@ -21,6 +24,7 @@ _STANDARD_TYPES = {
     "string": "TEXT",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
+    "date": "DATE",
     "timestamp": "TIMESTAMP",
 }
 _VENDOR_TYPES = {
@@ -65,7 +69,9 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database. Only its own process sees it, so it suits local mode."""
+        """A new in-memory Derby database, for local mode: no other process can see it."""
+        if not is_single_process(spark):
+            raise ValueError(f"on a cluster, set {SETTING_PREFIX}url to a database that all reach")
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
@@ -77,16 +83,21 @@ class Database:
             self._transact(self._insert_absent(table, staging))
 
     def upsert(self, rows: DataFrame, table: Relation) -> None:
-        """Update the rows whose key matches and insert the others, creating the table if need be."""
+        """Update the rows whose key matches and insert the rest, creating the table if need be."""
         with self._staged(rows, table) as staging:
             self._transact(self._update(table, staging), self._insert_absent(table, staging))
 
-    def read(self, table: Relation) -> DataFrame:
-        """A whole table, over one connection."""
-        return self._select(table, "1 = 1")
+    def read(self, table: Relation, hash_column: str) -> DataFrame:
+        """A whole table over several connections, each taking a range of a hexadecimal hash."""
+        cuts = [f"{16**4 * part // self.connections:04x}" for part in range(1, self.connections)]
+        borders = pairwise(["0", *cuts, "g"])
+        ranges = [f"{hash_column} >= '{low}' AND {hash_column} < '{end}'" for low, end in borders]
+        return self._select(table, "1 = 1", predicates=ranges)
 
-    def range_after(self, table: Relation, column: str, after: int | None) -> range:
+    def range_after(self, table: Relation, column: str, after: int | None = None) -> range:
         """The span of a number column's values beyond ``after``; empty if there are none."""
+        if not self._exists(table.name):
+            return range(0)
         beyond = "1 = 1" if after is None else f"{column} > {after:d}"
         query = f"SELECT MIN({column}), MAX({column}) FROM {table.name} WHERE {beyond}"
         with self._connection() as connection:

@@ -18,7 +18,7 @@ _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 def read_polls(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
     """One row per request to a quote provider."""
-    return spark.read.schema(_poll_schema(asset)).parquet(table_path(data_dir, asset.polls))
+    return spark.read.schema(poll_schema(asset)).parquet(table_path(data_dir, asset.polls))
 
 
 def read_messages(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
@@ -33,13 +33,12 @@ def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
     """An append-only raw table, in which ``quote_id`` gives the order of loading."""
-    schema = f"quote_id bigint, {asset.raw_schema}, loaded_at timestamp"
-    return spark.read.schema(schema).parquet(table_path(data_dir, asset.raw))
+    return spark.read.schema(raw_table_schema(asset)).parquet(table_path(data_dir, asset.raw))
 
 
 def stream_polls(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
     """The poll table as a stream."""
-    return stream_parquet(spark, table_path(data_dir, asset.polls), _poll_schema(asset))
+    return stream_parquet(spark, table_path(data_dir, asset.polls), poll_schema(asset))
 
 
 def stream_messages(
@@ -65,5 +64,9 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def _poll_schema(asset: AssetClass) -> str:
+def raw_table_schema(asset: AssetClass) -> str:
+    return f"quote_id bigint, {asset.raw_schema}, loaded_at timestamp"
+
+
+def poll_schema(asset: AssetClass) -> str:
     return f"poll_id bigint, {asset.name} string, polled_at timestamp, http_status int, body string"

@@ -13,7 +13,9 @@ cleaning up. Nothing is changed or deleted in place. A table has one writer at a
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -89,7 +91,7 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self._period = period
-        self._rebalance = period is not None and not prearranged
+        self._prearranged = prearranged
         self._folder = Folder(spark, path)
         self._latest = Snapshot()
 
@@ -101,9 +103,14 @@ class Table:
             raise FileNotFoundError(f"no table has been committed at {path}")
         return cls(spark, path, latest.schema)
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
     def extended(self, columns: str) -> Table:
         """The same table with more columns, given as DDL."""
-        return Table(self.spark, self.path, f"{self.schema}, {columns}", self.key, self._period)
+        schema = f"{self.schema}, {columns}"
+        return Table(self.spark, self.path, schema, self.key, self._period, self._prearranged)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, or else the latest committed one."""
@@ -119,6 +126,9 @@ class Table:
         self._latest = self._load(version)
         return self._latest
 
+    def exists(self) -> bool:
+        return self.snapshot().version > 0
+
     def is_empty(self) -> bool:
         return not self.snapshot().segments
 
@@ -132,7 +142,13 @@ class Table:
         The follower passes ``Changes.version`` as ``position`` to its next write. Rows and
         position are then one commit, so a run that is repeated counts nothing twice.
         """
-        since, latest = follower.snapshot().position, self.snapshot()
+        return self.changes_since(follower.snapshot().position)
+
+    def changes_since(self, since: int) -> Changes | None:
+        """What happened after version ``since``; None if that is the latest."""
+        latest = self.snapshot()
+        if since > latest.version:
+            raise ValueError(f"{self.path} has no version {since}; was it rebuilt?")
         if since == latest.version:
             return None
         if since == 0:
@@ -225,16 +241,25 @@ class Table:
     def compact(self, min_segments: int = 2) -> None:
         """Pack each period that is spread over many writes. Followers see no change."""
         base = self.snapshot()
-        spread = {
-            period
-            for period in _periods(base.segments)
-            if len(_within(base.segments, {period})) >= min_segments
-        }
+        writes = Counter(map(_period_of, base.segments))
+        spread = {period for period, count in writes.items() if count >= min_segments}
         if spread:
             kept = _within(base.segments, _periods(base.segments) - spread)
             packed = self._write(self.read(spread, base.version), rebalance=True)
             self.commit(Snapshot(base.version + 1, self.schema, kept + packed, base.position))
 
+    def obsolete_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the latest ``keep_versions`` needs, so they may be deleted.
+
+        Ask between writes: one that is under way looks the same as one that died.
+        """
+        latest = self.snapshot().version
+        recent = range(max(1, latest - keep_versions + 1), latest)
+        needed = {s for version in (*recent, latest) for s in self._load(version).segments}
+        writes = self._folder.names("data") if self._folder.exists("data") else []
+        stored = (segment for write in writes for segment in self._segments_of(write))
+        return [f"{self.path}/data/{segment}" for segment in stored if segment not in needed]
+
     def commit(self, staged: Snapshot) -> None:
         """Show a staged version to readers, unless the table exists and it changes nothing.
 
@@ -268,7 +293,7 @@ class Table:
     def _stage(
         self, base: Snapshot, rows: DataFrame, outdated: list[str], position: int | None
     ) -> Snapshot:
-        added, gone = self._write(rows, self._rebalance), set(outdated)
+        added, gone = self._write(rows, rebalance=not self._prearranged), set(outdated)
         return Snapshot(
             version=base.version + 1,
             schema=self.schema,
@@ -283,9 +308,12 @@ class Table:
         rows = self._conform(rows).withColumn("period", self._period_text())
         if rebalance:
             # Unlike a repartition, this splits a busy period over as many tasks as it needs.
-            rows = rows.hint("rebalance", "period")
+            rows = rows.hint("rebalance", *([] if self._period is None else ["period"]))
         ordered = rows.sortWithinPartitions("period", *self.key)
         ordered.write.partitionBy("period").parquet(f"{self.path}/data/{write}")
+        return self._segments_of(write)
+
+    def _segments_of(self, write: str) -> list[str]:
         names = self._folder.names(f"data/{write}")
         return [f"{write}/{name}" for name in names if name.startswith("period=")]
 

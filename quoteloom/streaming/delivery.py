@@ -14,6 +14,7 @@ from quoteloom.assets import STOCKS
 from quoteloom.functions.json_text import with_record
 from quoteloom.functions.utc import MINUTE, floor_time, shift, utc_date
 from quoteloom.operators.keyed import union_all
+from quoteloom.operators.salting import salted_join
 from quoteloom.plans.lakehouse import ARRIVAL_SCHEMA
 from quoteloom.plans.publish import readable_polls
 from quoteloom.plans.records import ARRIVAL
@@ -72,14 +73,14 @@ class DeliveryAudit:
             arrived = events.where(F.col("poll_id").isNull()).select(*self.arrivals.key).distinct()
             self.arrivals.insert_absent(arrived)
             if not self.verdicts.is_empty():
-                judged = _with_second(self.verdicts.read(self.arrivals.periods_of(arrived)))
-                reopened = judged.join(arrived.select(*_QUOTE).distinct(), _QUOTE, "left_semi")
+                earlier = _with_second(self.verdicts.read(self.arrivals.periods_of(arrived)))
+                reopened = earlier.join(arrived.select(*_QUOTE).distinct(), _QUOTE, "left_semi")
                 polls = polls.unionByName(reopened).distinct()
             with cached(polls):
                 known = self.arrivals.read(self.arrivals.periods_of(polls))
-                self.verdicts.upsert(self._judge(polls, known))
+                self.verdicts.upsert(self._match(polls, known))
 
-    def _judge(self, polls: DataFrame, arrivals: DataFrame) -> DataFrame:
+    def _match(self, polls: DataFrame, arrivals: DataFrame) -> DataFrame:
         """Count each poll's matches without pairing polls and messages.
 
         Messages well inside the limit match every poll of their second and collapse to one group.
@@ -100,7 +101,7 @@ class DeliveryAudit:
         none = F.lit(0).cast("bigint")
         count = F.coalesce(F.aggregate("matches.count", none, lambda a, b: a + b), none)
         return (
-            polls.join(groups, _QUOTE, "left")
+            salted_join(polls, groups, _QUOTE, "poll_id", "left")
             .withColumn("matches", F.filter("groups", in_time))
             .withColumns({"message_count": count, "first_broker_time": F.array_min("matches.time")})
             .withColumn("delivered", F.col("message_count") > 0)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom.assets import AssetClass
 from quoteloom.operators.keyed import first_per_key
 from quoteloom.plans import gold
-from quoteloom.plans.bronze import set_aside
+from quoteloom.plans.bronze import store_and_set_aside
 from quoteloom.plans.lakehouse import ARRIVAL_SCHEMA, LiveBranch
 from quoteloom.plans.records import (
     ARRIVAL,
@@ -26,7 +26,7 @@ from quoteloom.plans.records import (
     rejected,
 )
 from quoteloom.plans.silver import conform, newest_first
-from quoteloom.session import cached, run_side_by_side
+from quoteloom.session import cached
 from quoteloom.sources.table import Table
 from quoteloom.streaming.runner import start_batches
 
@@ -82,11 +82,7 @@ def keep_cards(
 
 def _triage(batch: DataFrame, branch: LiveBranch, store: Callable[[DataFrame], None]) -> None:
     with cached(keep_rejected_text(decode(batch, "payload", branch.asset), "payload")) as decoded:
-        run_side_by_side(
-            branch.spark,
-            lambda: store(accepted(decoded)),
-            lambda: set_aside(rejected(decoded), branch),
-        )
+        store_and_set_aside(lambda: store(accepted(decoded)), rejected(decoded), branch)
 
 
 def _mirror_treemap(digest: DataFrame, asset: AssetClass, table: Table, version: int) -> None:

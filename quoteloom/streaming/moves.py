@@ -16,7 +16,7 @@ from quoteloom.streaming.runner import start_batches
 
 
 class MoveAlerts:
-    """One alert per stock, market day and direction, from the first message to reach ``percent``."""
+    """One alert per stock, market day and direction, from the first message at ``percent``."""
 
     def __init__(self, spark: SparkSession, root: str, percent: float = 5.0) -> None:
         self.root = root

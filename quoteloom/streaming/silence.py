@@ -80,7 +80,7 @@ def stop_when_idle(query: StreamingQuery) -> StreamingQuery:
 
 
 def _bursts(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, keep only the first and last sign in each span too short for a silence."""
+    """Before the shuffle, keep the first and last sign in each span too short for a silence."""
     for signs in batches:
         spans = signs.assign(span=signs["seen"] // limit).groupby([*ASSET, "span"], as_index=False)
         yield spans["seen"].agg(["min", "max"]).drop(columns="span")

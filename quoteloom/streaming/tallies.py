@@ -6,6 +6,7 @@ it has gained, and commit together with how far they have read.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from quoteloom.sources.table import Table
 from quoteloom.streaming.runner import start_batches
 
 
-class _Tally:
+class _Tally(ABC):
     """A stream that writes events to ``ledger`` and folds the new ones into ``figures``."""
 
     root: str
@@ -47,13 +48,13 @@ class _Tally:
             with cached(self._summarize(changes.rows)) as fresh:
                 self._fold(fresh, changes.version)
 
+    @abstractmethod
     def _summarize(self, events: DataFrame) -> DataFrame:
         """The figures that new events would give on their own."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _fold(self, fresh: DataFrame, position: int) -> None:
         """Merge those into the stored figures."""
-        raise NotImplementedError
 
 
 class SlidingVolatility(_Tally):
@@ -182,7 +183,8 @@ class FeedSessions(_Tally):
         return self.figures.read().toDF("symbol", "session_start", "session_end", "poll_count")
 
     def _summarize(self, events: DataFrame) -> DataFrame:
-        polls = events.selectExpr("symbol", "fetched_at AS start", "fetched_at AS end", "1 AS events")
+        time = F.col("fetched_at")
+        polls = events.withColumns({"start": time, "end": time, "events": F.lit(1)})
         return merge_intervals(polls, ["symbol"], self.gap_seconds)
 
     def _fold(self, fresh: DataFrame, position: int) -> None:

@@ -13,37 +13,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.assets import CRYPTO, STOCKS
 from quoteloom.functions.utc import MINUTE, shift
-from quoteloom.plans.digest import tick
+from quoteloom.operators.keyed import drop_nearby_copies
 from quoteloom.plans.records import valid_messages
 from quoteloom.streaming.runner import start
 
 
 def distinct_coin_quotes(messages: DataFrame, horizon_seconds: int = 30 * MINUTE) -> DataFrame:
     """Each coin quote once, if it came less than ``horizon_seconds`` from its own time."""
+    timely = valid_messages(messages, CRYPTO).where(_timely("last_updated_at", horizon_seconds))
     return (
-        valid_messages(messages, CRYPTO)
-        .where(_timely("last_updated_at", horizon_seconds))
-        .select(*CRYPTO.key, "usd", "usd_market_cap")
+        drop_nearby_copies(timely.select(*CRYPTO.key, "usd", "usd_market_cap"), CRYPTO.key)
         .withWatermark("last_updated_at", f"{2 * horizon_seconds} seconds")
         .dropDuplicates(list(CRYPTO.key))
     )
 
 
 def minute_candles(messages: DataFrame, lateness_seconds: int = 10 * MINUTE) -> DataFrame:
-    """One final candle per stock and market minute, once no timely quote can still reach it."""
+    """One final candle per stock and market minute, once no timely quote can still reach it.
+
+    Equal quotes count once. They are merged by a first aggregate rather than ``dropDuplicates``,
+    which would send every copy of a quote to one task.
+    """
+    tick = F.struct("market_second", "fetched_at", "current_price")
     return (
         valid_messages(messages, STOCKS)
         .where(_timely("market_timestamp", lateness_seconds))
         .select("symbol", "market_timestamp", "fetched_at", "current_price")
         .withWatermark("market_timestamp", f"{2 * lateness_seconds} seconds")
-        .dropDuplicates()
-        .groupBy("symbol", F.window("market_timestamp", "1 minute"))
+        .groupBy(
+            "symbol",
+            F.window("market_timestamp", "1 minute"),
+            F.unix_seconds("market_timestamp").alias("market_second"),
+            "fetched_at",
+            "current_price",
+        )
+        .count()
+        .groupBy("symbol", "window")
         .agg(
             F.col("window.start").alias("minute_start"),
-            F.min(tick(STOCKS, "current_price"))["price"].alias("candle_open"),
+            F.min(tick)["current_price"].alias("candle_open"),
             F.max("current_price").alias("candle_high"),
             F.min("current_price").alias("candle_low"),
-            F.max(tick(STOCKS, "current_price"))["price"].alias("candle_close"),
+            F.max(tick)["current_price"].alias("candle_close"),
             F.count("*").alias("quote_count"),
         )
         .drop("window")
