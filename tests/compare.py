@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -10,22 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quoteloom.definitions import sql_for
-
-TABLES = (
-    "stock_polls",
-    "crypto_polls",
-    "stock_messages",
-    "crypto_messages",
-    "bronze_objects",
-    "stock_quotes",
-    "crypto_quotes",
-)
+from tests.samples import SCHEMAS
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
@@ -36,14 +28,24 @@ def defined(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, sql_for(name))
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of some or all columns in the frame's order, with times in UTC."""
+    return _rows((frame.select(*columns) if columns else frame).toArrow())
+
+
+def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
+    """The frame holds just these rows, in any order; doubles to nine digits."""
+    _assert_same_rows(rows_of(frame), expected)
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any row order; doubles to nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
-    assert_same_rows(_rows(actual), _rows(expected))
+    _assert_same_rows(_rows(actual), _rows(expected))
 
 
-def assert_same_rows(actual, expected) -> None:
+def _assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     for one, other in zip(actual, expected):
         assert len(one) == len(other) and all(map(_close, one, other)), f"{one} != {other}"
