@@ -25,9 +25,10 @@ from quoteloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from quoteloom.streaming.delivery import DeliveryAudit
 from quoteloom.streaming.live import keep_cards, keep_live
 from quoteloom.streaming.moves import MoveAlerts
-from quoteloom.streaming.silence import silence_events
+from quoteloom.streaming.runner import append_to_folder
+from quoteloom.streaming.silence import watch_silences
 from quoteloom.streaming.tallies import FeedSessions, IngestMonitor, SlidingVolatility
-from quoteloom.streaming.watermarked import append_to_folder, distinct_coin_quotes, minute_candles
+from quoteloom.streaming.watermarked import distinct_coin_quotes, minute_candles
 
 _ASSETS = {asset.label: asset for asset in ASSET_CLASSES}
 STREAM_JOBS = (
@@ -181,7 +182,8 @@ def _start_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
         case "minute-candles":
             return append(minute_candles(ordered(STOCKS)))
         case "silence-alerts":
-            return append(silence_events({asset: ordered(asset) for asset in ASSET_CLASSES}))
+            topics = {asset: ordered(asset) for asset in ASSET_CLASSES}
+            return watch_silences(topics, f"{root}/rows", progress, every)
         case "sliding-volatility":
             return SlidingVolatility(spark, root).start(messages(CRYPTO), every)
         case "feed-sessions":

@@ -44,6 +44,11 @@ def relative_spread(deviation: Column, mean: Column) -> Column:
     return F.when(F.abs(mean) > _CANCELLED * deviation, F.try_divide(deviation, mean))
 
 
+def array_mean(values: Column) -> Column:
+    """The mean of an array of doubles, added up in the array's order; null if it is empty."""
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, b: a + b), F.size(values))
+
+
 def array_median(values: Column) -> Column:
     """The median of a short array without nulls; null if it is empty."""
     ordered = F.sort_array(values)

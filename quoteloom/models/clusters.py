@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.columns import with_column_once
+from quoteloom.functions.numeric import array_mean
 from quoteloom.session import materialize
 
 _MEASURES = ("mean_return", "return_volatility")
@@ -15,12 +17,7 @@ _STARTS = 10
 
 def risk_profiles(returns: DataFrame, clusters: int = 4, min_days: int = 12) -> DataFrame:
     """Each stock's two measures and its ``cluster_id``, numbered by rising volatility."""
-    stocks = returns.groupBy("symbol").agg(
-        F.avg("daily_return").alias("mean_return"),
-        F.stddev_pop("daily_return").alias("return_volatility"),
-        F.count("*").alias("days"),
-    )
-    stocks = materialize(stocks.where(F.col("days") >= min_days).drop("days"), "risk-measures")
+    stocks = materialize(_measures(returns, min_days), "risk-measures")
     clusters = stocks.select(*_MEASURES).distinct().limit(clusters).count()
     if clusters < 2:
         return stocks.withColumn("cluster_id", F.lit(0))
@@ -38,6 +35,16 @@ def risk_profiles(returns: DataFrame, clusters: int = 4, min_days: int = 12) ->
     raise RuntimeError(f"k-means left a cluster empty in each of {_STARTS} starts")
 
 
+def _measures(returns: DataFrame, min_days: int) -> DataFrame:
+    """Summed in sorted order, so that stocks with equal returns are one point to the last digit."""
+    days = returns.groupBy("symbol").agg(F.sort_array(F.collect_list("daily_return")).alias("days"))
+    days = days.where(F.size("days") >= min_days)
+    squares = F.transform("days", lambda change: (change - F.col("mean_return")) ** 2)
+    return with_column_once(days, "mean_return", array_mean(F.col("days"))).select(
+        "symbol", "mean_return", F.sqrt(array_mean(squares)).alias("return_volatility")
+    )
+
+
 def _with_standardized(stocks: DataFrame) -> DataFrame:
     """Add ``features``: the measures at mean 0 and deviation 1, or 0 where one is constant."""
     scales = stocks.select(

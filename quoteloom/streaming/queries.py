@@ -20,9 +20,10 @@ from quoteloom.streaming.delivery import DeliveryAudit
 from quoteloom.streaming.live import keep_cards, keep_live, live_cards
 from quoteloom.streaming.moves import MoveAlerts
 from quoteloom.streaming.replay import replay_in_order
-from quoteloom.streaming.silence import silence_events, stop_when_idle
+from quoteloom.streaming.runner import append_to_folder
+from quoteloom.streaming.silence import watch_silences
 from quoteloom.streaming.tallies import FeedSessions, IngestMonitor, SlidingVolatility
-from quoteloom.streaming.watermarked import append_to_folder, distinct_coin_quotes, minute_candles
+from quoteloom.streaming.watermarked import distinct_coin_quotes, minute_candles
 
 
 def stream_stocks_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +106,8 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each silence over a quarter of an hour, cleared unless it lasts until now."""
     root = run_folder(spark, "silence-alerts")
     topics = _both_topics(spark, data_dir, paced=False)
-    events = silence_events(topics, grace_seconds=0)
-    running = append_to_folder(events, f"{root}/rows", f"{root}/progress", every="0 seconds")
-    stop_when_idle(running).awaitTermination()
-    return spark.read.schema(events.schema).parquet(f"{root}/rows")
+    watch_silences(topics, f"{root}/rows", f"{root}/progress").awaitTermination()
+    return spark.read.parquet(f"{root}/rows")
 
 
 def _both_topics(
@@ -138,5 +137,4 @@ def _appended(
         table_path(data_dir, asset.messages),
         lambda messages: append_to_folder(transform(messages), f"{root}/rows", f"{root}/progress"),
     )
-    schema = transform(stream_messages(spark, data_dir, asset)).schema.toDDL()
-    return spark.read.schema(schema).parquet(f"{root}/rows")
+    return spark.read.parquet(f"{root}/rows")

@@ -22,6 +22,7 @@ from quoteloom.functions.utc import MINUTE
 from quoteloom.operators.keyed import union_all
 from quoteloom.plans.unified import ASSET
 from quoteloom.session import ship_with_tasks
+from quoteloom.streaming.runner import append_to_folder
 
 ship_with_tasks(__name__)
 
@@ -69,7 +70,17 @@ def silence_events(
     )
 
 
-def stop_when_idle(query: StreamingQuery) -> StreamingQuery:
+def watch_silences(
+    topics: Mapping[AssetClass, DataFrame], path: str, progress: str, every: str | None = None
+) -> StreamingQuery:
+    """Append the silence events to a folder, at an interval or until the topics are worked off."""
+    if every:
+        return append_to_folder(silence_events(topics), path, progress, every)
+    events = silence_events(topics, grace_seconds=0)
+    return _stop_when_idle(append_to_folder(events, path, progress, "0 seconds"))
+
+
+def _stop_when_idle(query: StreamingQuery) -> StreamingQuery:
     """Stop a stream after its first batch without input; timers would keep it running for ever."""
     while query.isActive and not any(
         batch.numInputRows == 0 and "addBatch" in batch.durationMs for batch in query.recentProgress

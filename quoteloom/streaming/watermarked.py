@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.assets import CRYPTO, STOCKS
 from quoteloom.functions.utc import MINUTE, shift
 from quoteloom.operators.keyed import drop_nearby_copies
 from quoteloom.plans.records import valid_messages
-from quoteloom.streaming.runner import start
 
 
 def distinct_coin_quotes(messages: DataFrame, horizon_seconds: int = 30 * MINUTE) -> DataFrame:
@@ -61,13 +59,6 @@ def minute_candles(messages: DataFrame, lateness_seconds: int = 10 * MINUTE) ->
     )
 
 
-def append_to_folder(
-    rows: DataFrame, path: str, progress: str, every: str | None = None
-) -> StreamingQuery:
-    """Append a stream to a Parquet folder, each row exactly once across restarts."""
-    return start(rows.writeStream.format("parquet").option("path", path), progress, every)
-
-
 def _timely(time: str, seconds: int) -> Column:
     arrived = F.col("broker_time")
     return (arrived > shift(time, -seconds)) & (arrived < shift(time, seconds))

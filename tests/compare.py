@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -45,6 +46,14 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     _assert_same_rows(_rows(actual), _rows(expected))
 
 
+def eventually(holds: Callable[[], bool], seconds: float = 120) -> None:
+    """Wait for something that a running stream is to bring about."""
+    deadline = time.monotonic() + seconds
+    while not holds():
+        assert time.monotonic() < deadline, f"still not so after {seconds} seconds"
+        time.sleep(0.2)
+
+
 def _assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     for one, other in zip(actual, expected):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 
@@ -57,6 +57,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["market_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def despite_stops(monkeypatch) -> Callable[[Callable[[], object]], int]:
     """Runs a job that dies once before each of its commits, again and again until it gets through.
@@ -86,3 +91,18 @@ def despite_stops(monkeypatch) -> Callable[[Callable[[], object]], int]:
                     stops += 1
 
     return run
+
+
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Sets session settings that the session does not have, for one test."""
+    changed = {}
+
+    def change(values: Mapping[str, str]) -> None:
+        changed.update(values)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
