@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.assets import STOCKS, AssetClass
 from quoteloom.functions.utc import utc_date
-from quoteloom.operators.ticks import closing
+from quoteloom.operators.ticks import closing, opening
 from quoteloom.plans.silver import read_quotes
 
 
@@ -24,6 +24,21 @@ def daily_closes(quotes: DataFrame, asset: AssetClass, *others: Column) -> DataF
     )
 
 
+def checked_closes(quotes: DataFrame, *others: Column) -> DataFrame:
+    """Daily stock closes, each with the close before it as recorded here and as the feed has it.
+
+    ``close_ratio`` is ``reported_close`` over ``recorded_close``, that of ``previous_day``.
+    """
+    reported = opening(STOCKS, "prev_close", among=F.col("prev_close") > 0)
+    days = Window.partitionBy("symbol").orderBy("market_day")
+    return (
+        daily_closes(quotes, STOCKS, reported.alias("reported_close"), *others)
+        .withColumn("previous_day", F.lag("market_day").over(days))
+        .withColumn("recorded_close", F.lag("close_price").over(days))
+        .withColumn("close_ratio", F.col("reported_close") / F.col("recorded_close"))
+    )
+
+
 def with_returns(closes: DataFrame) -> DataFrame:
     """Add each stock's ``previous_close``, however old, and the ``daily_return`` since then."""
     previous = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("market_day"))

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.closes import with_returns
-from quoteloom.functions.columns import with_column_once
+from quoteloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ROLLING_DAYS = 12
 
+_LINES = ["ema_12", "ema_26", "macd", "macd_signal"]
+
 
 def rolling_volatility(closes: DataFrame) -> DataFrame:
     """Each close with its return and the population deviation of the latest twelve returns."""
@@ -33,19 +41,15 @@ def trend_indicators(closes: DataFrame) -> DataFrame:
         (mean - band).alias("band_low"),
         (mean + band).alias("band_high"),
     )
-    series = (
+    smooth = F.pandas_udf(_smooth_stocks, ", ".join(f"{line} array<double>" for line in _LINES))
+    return (
         closes.select("symbol", day.alias("day"))
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list("day")).alias("days"))
-        .withColumn("ema_12", _exponential_means(F.col("days.close_price"), 12))
-        .withColumn("ema_26", _exponential_means(F.col("days.close_price"), 26))
-    )
-    series = with_column_once(series, "macd", F.zip_with("ema_12", "ema_26", lambda a, b: a - b))
-    lines = ["ema_12", "ema_26", "macd", "macd_signal"]
-    return (
-        series.withColumn("macd_signal", _exponential_means(F.col("macd"), 9))
-        .select("symbol", F.inline(F.arrays_zip("days", *lines)))
-        .select("symbol", "days.*", *lines)
+        .withColumn("lines", smooth("days.close_price"))
+        .select("symbol", "days", "lines.*")
+        .select("symbol", F.inline(F.arrays_zip("days", *_LINES)))
+        .select("symbol", "days.*", *_LINES)
     )
 
 
@@ -55,11 +59,16 @@ def _when_full(aggregate: Column, column: str) -> Column:
     return F.when(F.count(column).over(latest) == ROLLING_DAYS, aggregate.over(latest))
 
 
-def _exponential_means(values: Column, span: int) -> Column:
-    """The running exponential mean of an array, which starts at its first value."""
+def _smooth_stocks(closes: pd.Series) -> pd.DataFrame:
+    """Each mean builds on the one before, which no window function can express in linear time."""
+    return pd.DataFrame(map(_smooth, closes), columns=_LINES)
+
+
+def _smooth(closes: np.ndarray) -> tuple[np.ndarray, ...]:
+    fast, slow = _exponential_mean(closes, 12), _exponential_mean(closes, 26)
+    return fast, slow, fast - slow, _exponential_mean(fast - slow, 9)
 
-    def extend(means: Column, value: Column) -> Column:
-        mean = F.coalesce(F.try_element_at(means, F.lit(-1)), value)
-        return F.concat(means, F.array(mean + 2 / (span + 1) * (value - mean)))
 
-    return F.aggregate(values, F.array().cast("array<double>"), extend)
+def _exponential_mean(values: np.ndarray, span: int) -> np.ndarray:
+    means = accumulate(values.tolist(), lambda mean, value: mean + 2 / (span + 1) * (value - mean))
+    return np.fromiter(means, float)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics import candles, indicators, market, peers, risk, sketches, timeline
 from quoteloom.analytics.closes import read_stock_closes, read_stock_returns
+from quoteloom.analytics.splits import adjusted_candles
 from quoteloom.assets import CRYPTO, STOCKS
 from quoteloom.operators.intervals import value_runs
 from quoteloom.operators.lookback import trailing_day
@@ -30,6 +31,11 @@ def stocks_candle_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.candle_rollups(read_quotes(spark, data_dir, STOCKS), STOCKS)
 
 
+def stocks_split_adjusted_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily stock candles restated in today's shares, so that splits leave no jump."""
+    return adjusted_candles(read_quotes(spark, data_dir, STOCKS))
+
+
 def stocks_time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily mean price per stock that uneven polling and after-hours repeats do not distort."""
     return candles.time_weighted_prices(read_quotes(spark, data_dir, STOCKS), STOCKS)

@@ -229,11 +229,11 @@ def _branches(spark: SparkSession, args: Namespace) -> list[Branch]:
 
 
 def _bucket(spark: SparkSession, args: Namespace) -> Bucket | None:
-    if args.tree:
-        return TreeBucket(spark, args.tree)
-    if args.objects:
-        return TableBucket(lambda: spark.read.schema(OBJECT_SCHEMA).parquet(args.objects))
-    return None
+    def objects() -> DataFrame:
+        return spark.read.schema(OBJECT_SCHEMA).parquet(args.objects)
+
+    table = TableBucket(objects) if args.objects else None
+    return TreeBucket(spark, args.tree, inventory=table) if args.tree else table
 
 
 def _database(spark: SparkSession) -> Database:
@@ -253,7 +253,7 @@ _OPTIONS = {
     "kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
     "topics": {"help": "folder that stands in for the broker"},
     "tree": {"help": "root of a bucket of one-record JSON files"},
-    "objects": {"help": "Parquet table of object_key, last_modified and body"},
+    "objects": {"help": "Parquet table of the objects; beside --tree, of their keys and times"},
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
     "loaded-since": {"type": _instant, "help": "take only raw rows loaded from this UTC time on"},

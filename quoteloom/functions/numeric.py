@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A mean this small beside the spread is what rounding leaves of prices that cancel out.
 _CANCELLED = 1e-13
+# A plain decimal number. Casts would also take "NaN", "1d", ".5" and hexadecimal.
+_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -16,6 +18,12 @@ def is_finite(value: Column) -> Column:
     return value.between(-sys.float_info.max, sys.float_info.max)
 
 
+def spelled_number(text: Column) -> Column:
+    """The finite number that a text spells, with or without spaces around it; otherwise null."""
+    number = F.when(F.trim(text).rlike(_NUMBER), F.trim(text).try_cast("double"))
+    return F.when(is_finite(number), number)
+
+
 def round_decimal(value: Column, decimals: int) -> Column:
     """Round the decimal spelling of a double, halves away from zero: 1.005 gives 1.01.
 

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteloom.functions.columns import with_column_once
 from quoteloom.operators.correlation import as_series
 from quoteloom.session import materialize
 
@@ -31,10 +32,9 @@ def principal_factors(returns: DataFrame, count: int = 3, min_days: int = 20) ->
         return returns.sparkSession.createDataFrame([], _SCHEMA)
 
     on_calendar = F.transform(
-        F.split(F.lit(",".join(map(str, calendar))), ",").cast("array<int>"),
-        lambda day: F.coalesce(F.try_element_at("by_day", day), F.lit(0.0)),
+        F.lit(calendar), lambda day: F.coalesce(F.try_element_at("by_day", day), F.lit(0.0))
     )
-    vectors = series.withColumn("by_day", F.map_from_arrays("days", "values")).select(
+    vectors = with_column_once(series, "by_day", F.map_from_arrays("days", "values")).select(
         F.col("name").alias("symbol"), on_calendar.alias("values")
     )
     # MLlib would centre each day across stocks. Beside its mirror image every day is centred.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.salting import salted_join
 from quoteloom.session import materialize
 
 
@@ -29,7 +30,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least in its neighbourhood."""
     least = _least_neighbours(links).withColumnRenamed("node", "other")
-    moved = links.join(least, "other", "left")
+    moved = salted_join(links, least, ["other"], "node", "left")
     return moved.select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 

@@ -20,6 +20,7 @@ from quoteloom.functions.utc import utc_date
 from quoteloom.operators.moments import combine_moments, price_moments
 from quoteloom.operators.ticks import closing, opening, tick_order
 from quoteloom.plans.lakehouse import Branch
+from quoteloom.session import cached
 
 
 def summarize(silver: DataFrame, asset: AssetClass) -> DataFrame:
@@ -65,13 +66,16 @@ def advance_digest(branch: Branch) -> None:
     changes = branch.silver.changes_for(branch.digest)
     if not changes:
         return
-    asset, revised = branch.asset, sorted(changes.revised)
-    revised_days = [date.fromisoformat(day) for day in revised]
-    added = changes.rows.where(~utc_date(asset.time).isin(revised_days))
-    fresh = summarize(added.unionByName(branch.silver.read(revised, changes.version)), asset)
+    asset, digest = branch.asset, branch.digest
+    revised = [date.fromisoformat(day) for day in changes.revised]
+    added = changes.rows.where(~utc_date(asset.time).isin(revised))
+    quotes = added.unionByName(branch.silver.read(changes.revised, changes.version))
+    if digest.is_empty():
+        digest.append(summarize(quotes, asset), changes.version)
+        return
 
-    months = {day[:7] for day in changes.periods}
-    if not branch.digest.is_empty():
-        kept = branch.digest.read(months).where(~F.col("quote_day").isin(revised_days))
-        fresh = combine(kept.unionByName(fresh), asset, ["quote_day", "market_day"])
-    branch.digest.replace(fresh, months, changes.version)
+    outdated = F.col("quote_day").isin(revised)
+    with cached(summarize(quotes, asset)) as fresh:
+        months = digest.periods_of(fresh.unionByName(digest.read().where(outdated)))
+        parts = fresh.unionByName(digest.read(months).where(~outdated))
+        digest.replace(combine(parts, asset, ["quote_day", "market_day"]), months, changes.version)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +16,13 @@ from quoteloom.plans.digest import advance_digest, combine
 from quoteloom.plans.lakehouse import Branch
 from quoteloom.plans.silver import conform, newest_loaded
 from quoteloom.session import cached, run_side_by_side
-from quoteloom.sources.table import Snapshot, Table
+from quoteloom.sources.table import UNDATED, Changes, Snapshot, Table
 
 # How many of each name's latest market days a candlestick chart shows.
 CHART_DAYS = 12
 
-GoldWriter = Callable[[DataFrame, AssetClass, Table, int | None], None]
-"""Brings a gold table in line with a digest, and notes the digest's version in it."""
+GoldUpdate = Callable[[Branch, Changes], None]
+"""Brings one gold table in line with changes of the digest, and notes their version in it."""
 
 
 def card_columns(asset: AssetClass) -> list[Column | str]:
@@ -79,53 +79,64 @@ def on_latest_day(tiles: DataFrame) -> DataFrame:
     return tiles.where(F.col("price_day") == tiles.select(F.max("price_day")).scalar())
 
 
-def write_kpi(
-    digest: DataFrame, asset: AssetClass, table: Table, version: int | None = None
-) -> None:
-    """Upsert each name's card."""
-    table.upsert(kpi_cards(digest.select("latest.*"), asset), position=version)
-
-
-def write_treemap(
-    digest: DataFrame, asset: AssetClass, table: Table, version: int | None = None
-) -> None:
+def write_treemap(digest: DataFrame, branch: Branch, position: int | None = None) -> None:
     """Upsert the tiles of the latest day. Names that are no longer quoted keep their last tile."""
-    with cached(treemap_tiles(digest, asset)) as tiles:
-        table.upsert(on_latest_day(tiles), position=version)
+    with cached(treemap_tiles(digest, branch.asset)) as tiles:
+        branch.treemap.upsert(on_latest_day(tiles), position=position)
 
 
-def write_candlestick(
-    digest: DataFrame, asset: AssetClass, table: Table, version: int | None = None
-) -> None:
+def write_candlestick(digest: DataFrame, branch: Branch, position: int | None = None) -> None:
     """Upsert the candles that the charts show. Those that have left the charts stay stored."""
-    table.upsert(recent_candles(daily_candles(digest, asset), asset), position=version)
+    candles = recent_candles(daily_candles(digest, branch.asset), branch.asset)
+    branch.candlestick.upsert(candles, position=position)
 
 
 def stage_kpi_from_raw(raw: DataFrame, branch: Branch) -> Snapshot:
     """Stage the cards that rows of an outside raw table give; only a newer quote replaces one."""
     asset = branch.asset
-    cards = kpi_cards(conform(newest_loaded(raw, asset), asset), asset)
+    cards = conform(newest_loaded(raw, asset), asset).select(*card_columns(asset))
     return branch.kpi.stage_upsert(cards, lambda new, old: new[asset.time] > old[asset.time])
 
 
-def advance_gold(branch: Branch, writers: dict[Table, GoldWriter] | None = None) -> None:
+def update_kpi(branch: Branch, changes: Changes) -> None:
+    """Upsert the cards that the changed months of the digest give, unless they are older."""
+    time = branch.asset.time
+    latest = branch.digest.read(changes.periods, changes.version).select("latest.*")
+    branch.kpi.upsert(
+        kpi_cards(latest, branch.asset),
+        precedence=lambda new, old: (new[time] >= old[time]) & ~new.eqNullSafe(old),
+        position=changes.version,
+    )
+
+
+def update_treemap(branch: Branch, changes: Changes) -> None:
+    """Volatility is over all time, so the treemap alone reads every month of the digest."""
+    write_treemap(branch.digest.read(version=changes.version), branch, changes.version)
+
+
+def update_candlestick(branch: Branch, changes: Changes) -> None:
+    """Whether a day is on the chart depends on later days only, so earlier months are not read."""
+    first = min(changes.periods, default=UNDATED)
+    months = {month for month in branch.digest.snapshot(changes.version).periods if month >= first}
+    write_candlestick(branch.digest.read(months, changes.version), branch, changes.version)
+
+
+def advance_gold(branch: Branch, updates: Mapping[Table, GoldUpdate] | None = None) -> None:
     """Bring the digest and the gold tables up to date with silver.
 
     Each table commits alone and remembers the digest that it shows, so one that failed catches up
-    in the next run. ``writers`` picks other tables than the branch's usual ones.
+    in the next run. ``updates`` picks other tables, or other ways, than the branch's usual ones.
     """
-    if writers is None:
-        writers = {branch.kpi: write_kpi, branch.treemap: write_treemap}
+    if updates is None:
+        updates = {branch.kpi: update_kpi, branch.treemap: update_treemap}
         if branch.keeps_candles:
-            writers[branch.candlestick] = write_candlestick
+            updates[branch.candlestick] = update_candlestick
 
     advance_digest(branch)
-    version = branch.digest.snapshot().version
-    digest = branch.digest.read(version=version)
     steps = [
-        partial(write, digest, branch.asset, table, version)
-        for table, write in writers.items()
-        if table.snapshot().position < version
+        partial(update, branch, changes)
+        for table, update in updates.items()
+        if (changes := branch.digest.changes_for(table))
     ]
     if steps:
         run_side_by_side(branch.spark, *steps)

@@ -82,7 +82,7 @@ class Branch:
             f"low double, high double, opening {_TICK}, closing {_TICK}, "
             f"latest struct<{asset.silver_schema}>"
         )
-        return self._table(f"digest_{asset.label}", schema, [], month_of("quote_day"))
+        return self._table(f"digest_{asset.label}", schema, [], month_of("market_day"))
 
     @cached_property
     def kpi(self) -> Table:

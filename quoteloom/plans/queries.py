@@ -94,9 +94,9 @@ def crypto_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stocks_candlestick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily candles and a trend line for each stock's twelve latest market days."""
-    table = _new_branch(spark, STOCKS).candlestick
-    gold.write_candlestick(_digest(read_raw(spark, data_dir, STOCKS), STOCKS), STOCKS, table)
-    return gold.served(table)
+    branch = _new_branch(spark, STOCKS)
+    gold.write_candlestick(_digest(read_raw(spark, data_dir, STOCKS), STOCKS), branch)
+    return gold.served(branch.candlestick)
 
 
 def stocks_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,9 +288,9 @@ def _kpi(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
 
 
 def _treemap(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
-    table = _new_branch(spark, asset).treemap
-    gold.write_treemap(_digest(read_raw(spark, data_dir, asset), asset), asset, table)
-    return gold.served(table).drop("price_day")
+    branch = _new_branch(spark, asset)
+    gold.write_treemap(_digest(read_raw(spark, data_dir, asset), asset), branch)
+    return gold.served(branch.treemap).drop("price_day")
 
 
 def _refreshed(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:

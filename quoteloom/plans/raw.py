@@ -42,7 +42,8 @@ def _load_from_store(branch: Branch) -> None:
 
 
 def _unseen(objects: DataFrame, branch: Branch) -> DataFrame:
-    seen = union_all(table.matching(objects) for table in (branch.raw, branch.quarantine))
+    """Only the keys of the days that the objects are named after are read to compare with."""
+    seen = union_all([branch.raw.around(objects), branch.quarantine.read()])
     return objects.join(seen, "object_key", "left_anti")
 
 

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from quoteloom.assets import ASSET_CLASSES, AssetClass
 from quoteloom.functions.json_text import is_strict_object, json_type, members, with_record
-from quoteloom.functions.numeric import is_finite
+from quoteloom.functions.numeric import spelled_number
 from quoteloom.operators.salting import salted_join
 from quoteloom.plans.records import accepted, decode, holds_record, record_objects, rejected
 from quoteloom.session import materialize
 
-# A plain decimal number. Casts would also take "NaN", "1d", ".5" and hexadecimal.
-_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-
 
 def refused_objects(objects: DataFrame, asset: AssetClass) -> DataFrame:
     """The objects that the raw load refuses, by the very tests that it applies."""
@@ -25,8 +22,7 @@ def text_prices(objects: DataFrame, asset: AssetClass) -> DataFrame:
     """The objects whose price is a JSON string, with its value if the string spells a number."""
     records = with_record(objects.where(holds_record(asset)), "body", {asset.wire_price: "string"})
     text = F.col("record")[asset.wire_price]
-    number = F.when(F.trim(text).rlike(_NUMBER), F.trim(text).try_cast("double"))
-    price = F.when(is_finite(number), number)
+    price = spelled_number(text)
     return records.where(text.isNotNull()).select(
         "object_key",
         F.lit(asset.label).alias("asset_class"),

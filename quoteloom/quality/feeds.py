@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.assets import AssetClass
@@ -73,6 +73,23 @@ def freshness(raw: DataFrame, asset: AssetClass, stale_seconds: int = HOUR) -> D
     )
 
 
+def outages(rows: DataFrame, longer_than_seconds: int = HOUR) -> DataFrame:
+    """The pauses in which no name of an asset class was quoted, which point to the poller.
+
+    A pause that long cannot lie within one period of the same length, so each period is first
+    reduced to its first and last quote.
+    """
+    periods = rows.groupBy("asset_class", floor_time("quote_time", longer_than_seconds)).agg(
+        F.min("quote_time").alias("first"), F.max("quote_time").alias("last")
+    )
+    resumed = F.lead("first").over(Window.partitionBy("asset_class").orderBy("first"))
+    return (
+        periods.select("asset_class", F.col("last").alias("silent_from"), resumed.alias("back_at"))
+        .withColumn("silent_seconds", seconds_between("silent_from", "back_at"))
+        .where(F.col("silent_seconds") > longer_than_seconds)
+    )
+
+
 def load_latency(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per asset class and load day, how long raw rows took from quote to table.
 

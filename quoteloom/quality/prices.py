@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteloom.analytics.closes import daily_closes
+from quoteloom.analytics.closes import checked_closes
 from quoteloom.assets import STOCKS
 from quoteloom.functions.numeric import array_median
 from quoteloom.operators.neighbours import with_neighbours
-from quoteloom.operators.ticks import opening
 
 
 def spikes(
@@ -41,17 +40,7 @@ def spikes(
 
 def close_breaks(quotes: DataFrame, low: float = 0.9, high: float = 1.1) -> DataFrame:
     """The days on which the reported previous close, over the recorded one, is out of bounds."""
-    reported = opening(STOCKS, "prev_close", among=F.col("prev_close") > 0)
-    days = Window.partitionBy("symbol").orderBy("market_day")
-    return (
-        daily_closes(quotes, STOCKS, reported.alias("reported_close"))
-        .select(
-            "symbol",
-            "market_day",
-            F.lag("market_day").over(days).alias("previous_day"),
-            F.lag("close_price").over(days).alias("recorded_close"),
-            "reported_close",
-        )
-        .withColumn("close_ratio", F.col("reported_close") / F.col("recorded_close"))
-        .where(~F.col("close_ratio").between(low, high))
+    breaks = checked_closes(quotes).where(~F.col("close_ratio").between(low, high))
+    return breaks.select(
+        "symbol", "market_day", "previous_day", "recorded_close", "reported_close", "close_ratio"
     )

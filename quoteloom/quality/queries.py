@@ -12,7 +12,7 @@ from quoteloom.operators.keyed import union_all
 from quoteloom.plans.refresh import market_branches
 from quoteloom.plans.silver import priced, read_quotes
 from quoteloom.plans.unified import across_assets, read_raw_tables
-from quoteloom.quality import bronze, feeds, prices, raw
+from quoteloom.quality import bronze, feeds, prices, raw, repairs
 from quoteloom.session import run_folder, run_side_by_side
 from quoteloom.sources.datasets import read_messages, read_objects, read_polls, read_raw
 
@@ -39,6 +39,13 @@ def text_price_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(bronze.text_prices(objects, asset) for asset in ASSET_CLASSES)
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes won back from refused records whose price or time was only spelled wrongly."""
+    objects = read_objects(spark, data_dir)
+    mended = (repairs.repair(bronze.refused_objects(objects, a), a) for a in ASSET_CLASSES)
+    return union_all(mended).drop("last_modified", "body")
+
+
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the bronze records have, and since when."""
     return bronze.field_census(read_objects(spark, data_dir))
@@ -75,6 +82,11 @@ def quote_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of over an hour in which no stock, or no coin, was quoted at all."""
+    return feeds.outages(across_assets(read_raw_tables(spark, data_dir), pick=None))
+
+
 def approx_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long quotes took to reach the raw tables, against the one-minute schedule."""
     return feeds.load_latency(across_assets(read_raw_tables(spark, data_dir), pick=None))
@@ -90,6 +102,11 @@ def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.price_conflicts(across_assets(read_raw_tables(spark, data_dir), priced))
 
 
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocks and coins whose name looks like a misspelling of a more quoted one."""
+    return raw.spelling_variants(across_assets(read_raw_tables(spark, data_dir), pick=None))
+
+
 def late_candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quotes that were loaded over an hour late changed each daily stock candle."""
     return raw.candle_revisions(read_quotes(spark, data_dir, STOCKS))

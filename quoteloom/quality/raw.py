@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.assets import STOCKS
 from quoteloom.functions.numeric import bounded_mean, is_finite
 from quoteloom.functions.utc import HOUR, shift, utc_date
 from quoteloom.operators.ticks import closing
-from quoteloom.plans.unified import QUOTE
+from quoteloom.plans.unified import ASSET, QUOTE
 
 
 def daily_faults(raw: DataFrame) -> DataFrame:
@@ -45,6 +45,22 @@ def price_conflicts(rows: DataFrame) -> DataFrame:
     return keys.where(F.col("price_count") > 1)
 
 
+def spelling_variants(rows: DataFrame) -> DataFrame:
+    """The names that differ from a more usual one only in case or in spaces at their ends.
+
+    Each is an asset of its own here, so its quotes are missing from the charts of the usual name.
+    """
+    names = rows.where(F.col("asset").isNotNull()).groupBy(*ASSET).count()
+    alike = Window.partitionBy("asset_class", F.lower(F.trim("asset")))
+    most_quoted = alike.orderBy(F.desc("count"), "asset")
+    return names.select(
+        *ASSET,
+        F.col("count").alias("row_count"),
+        F.first("asset").over(most_quoted).alias("usual_name"),
+        F.first("count").over(most_quoted).alias("usual_row_count"),
+    ).where(F.col("asset") != F.col("usual_name"))
+
+
 def candle_revisions(quotes: DataFrame, late_seconds: int = HOUR) -> DataFrame:
     """Close and trend of each stock candle that has late quotes, with and without them."""
     late = F.col("loaded_at") > shift("fetched_at", late_seconds)

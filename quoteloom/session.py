@@ -35,7 +35,10 @@ def build_session(
     builder = SparkSession.builder.appName("quoteloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_single_process(spark):
+        _fit_to_one_machine(spark)
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -102,3 +105,15 @@ def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
         raise failures[0]
     if failures:
         raise ExceptionGroup(f"{len(failures)} of {len(steps)} steps failed", failures)
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Replace those of Spark's defaults that assume a cluster; what the user set is left alone."""
+    chosen = spark.sparkContext.getConf()
+    for name, value in {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 1024,
+    }.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)

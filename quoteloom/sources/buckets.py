@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from quoteloom.sources.datasets import OBJECT_SCHEMA
 
 _LISTING_SCHEMA = "object_key string, last_modified timestamp"
+# Fetching a tiny object is mostly waiting, so each task keeps several requests under way.
+_REQUESTS_PER_TASK = 16
 
 
 class Bucket(Protocol):
@@ -54,18 +58,38 @@ class TableBucket(Bucket):
         return self.objects().where(F.col("object_key").startswith(f"{prefix}/"))
 
 
+@dataclass(frozen=True)
+class RecentObjects(Bucket):
+    """The objects of a bucket that were written from ``since`` on."""
+
+    bucket: Bucket
+    since: datetime
+
+    def listing(self, prefix: str) -> DataFrame:
+        return self.bucket.listing(prefix).where(F.col("last_modified") >= self.since)
+
+    def fetch(self, listing: DataFrame) -> DataFrame:
+        return self.bucket.fetch(listing)
+
+
 @dataclass(frozen=True)
 class TreeBucket(Bucket):
     """Objects that are files under ``root``: a path, or a URI such as ``s3://`` or ``hdfs://``.
 
     Executors do the listing as well as the reading. Spark's file sources would hold the name of
     every object on one machine, and pass over empty files and folders such as ``.DJI``.
+
+    A file system lists a folder in one piece, so each name's folder goes to one task. Once those
+    hold millions of files, give the store's ``inventory`` table as the listing instead.
     """
 
     spark: SparkSession
     root: str
+    inventory: TableBucket | None = None
 
     def listing(self, prefix: str) -> DataFrame:
+        if self.inventory:
+            return self.inventory.listing(prefix)
         system, base = self._open()
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,15 +110,15 @@ class TreeBucket(Bucket):
     def fetch(self, listing: DataFrame) -> DataFrame:
         system, base = self._open()
 
-        def body(key: str) -> bytes:
+        def body(key: str) -> str:
             with system.open_input_stream(f"{base}/{key}", compression=None) as stream:
-                return stream.read()
+                return stream.read().decode(errors="replace")
 
         def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = batch["object_key"].to_pylist()
-                bodies = [body(key).decode(errors="replace") for key in keys]
-                yield batch.append_column("body", pa.array(bodies, pa.string()))
+            with ThreadPoolExecutor(_REQUESTS_PER_TASK) as requests:
+                for batch in batches:
+                    bodies = list(requests.map(body, batch["object_key"].to_pylist()))
+                    yield batch.append_column("body", pa.array(bodies, pa.string()))
 
         # Spread by key, so that the folder of a busy name is not read by one task.
         spread = listing.repartition(self.spark.sparkContext.defaultParallelism, "object_key")

@@ -29,6 +29,9 @@ from quoteloom.sources.files import Folder
 Precedence = Callable[[Column, Column], Column]
 """Given an incoming and a stored row as structs, whether the incoming one takes the key."""
 
+# The period of rows that have none; it sorts after every day and month.
+UNDATED = "undated"
+
 _WHOLE = "all"
 _CARRIED = "write_id string, period string"
 
@@ -51,6 +54,10 @@ class Snapshot:
     added: list[str] = field(default_factory=list)
     revised: list[str] = field(default_factory=list)
 
+    @property
+    def periods(self) -> set[str]:
+        return _periods(self.segments)
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -168,14 +175,16 @@ class Table:
             return {_WHOLE}
         return {period for (period,) in rows.select(self._period_text()).distinct().collect()}
 
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the periods in which ``rows`` fall."""
+        return self.read([] if self.is_empty() else self.periods_of(rows))
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``.
 
         With the table on the left of the join, Spark need not shuffle it when ``rows`` are few.
         """
-        if self.is_empty():
-            return self.read()
-        return self.read(self.periods_of(rows)).join(rows.select(*self.key), self.key, "left_semi")
+        return self.around(rows).join(rows.select(*self.key), self.key, "left_semi")
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add rows whose keys are known to be new."""
@@ -244,7 +253,7 @@ class Table:
         writes = Counter(map(_period_of, base.segments))
         spread = {period for period, count in writes.items() if count >= min_segments}
         if spread:
-            kept = _within(base.segments, _periods(base.segments) - spread)
+            kept = _within(base.segments, base.periods - spread)
             packed = self._write(self.read(spread, base.version), rebalance=True)
             self.commit(Snapshot(base.version + 1, self.schema, kept + packed, base.position))
 
@@ -336,7 +345,7 @@ class Table:
     def _period_text(self) -> Column:
         if self._period is None:
             return F.lit(_WHOLE)
-        return F.coalesce(self._period.cast("string"), F.lit("undated"))
+        return F.coalesce(self._period.cast("string"), F.lit(UNDATED))
 
     def _load(self, version: int) -> Snapshot:
         latest = self._latest

@@ -77,8 +77,7 @@ class DeliveryAudit:
                 reopened = earlier.join(arrived.select(*_QUOTE).distinct(), _QUOTE, "left_semi")
                 polls = polls.unionByName(reopened).distinct()
             with cached(polls):
-                known = self.arrivals.read(self.arrivals.periods_of(polls))
-                self.verdicts.upsert(self._match(polls, known))
+                self.verdicts.upsert(self._match(polls, self.arrivals.around(polls)))
 
     def _match(self, polls: DataFrame, arrivals: DataFrame) -> DataFrame:
         """Count each poll's matches without pairing polls and messages.

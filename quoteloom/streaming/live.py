@@ -12,11 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.assets import AssetClass
 from quoteloom.operators.keyed import first_per_key
 from quoteloom.plans import gold
 from quoteloom.plans.bronze import store_and_set_aside
-from quoteloom.plans.lakehouse import ARRIVAL_SCHEMA, LiveBranch
+from quoteloom.plans.lakehouse import ARRIVAL_SCHEMA, Branch, LiveBranch
 from quoteloom.plans.records import (
     ARRIVAL,
     accepted,
@@ -27,7 +26,7 @@ from quoteloom.plans.records import (
 )
 from quoteloom.plans.silver import conform, newest_first
 from quoteloom.session import cached
-from quoteloom.sources.table import Table
+from quoteloom.sources.table import Changes, Table
 from quoteloom.streaming.runner import start_batches
 
 GOLD_DATASETS = ("kpi", "treemap", "candlestick")
@@ -43,17 +42,17 @@ def keep_live(
     """Keep silver and the chosen gold ``datasets`` current; invalid messages are set aside."""
     asset = branch.asset
     known = {
-        "kpi": (branch.kpi, gold.write_kpi),
+        "kpi": (branch.kpi, gold.update_kpi),
         "treemap": (branch.treemap, _mirror_treemap),
         "candlestick": (branch.candlestick, _mirror_candles),
     }
-    writers = dict(known[dataset] for dataset in datasets)
+    updates = dict(known[dataset] for dataset in datasets)
 
     def store(quotes: DataFrame) -> None:
         earliest = first_per_key(quotes, asset.key, *ARRIVAL)
         branch.silver.upsert(conform(earliest, asset), precedence=arrived_earlier)
-        if writers:
-            gold.advance_gold(branch, writers)
+        if updates:
+            gold.advance_gold(branch, updates)
 
     return start_batches(messages, lambda batch: _triage(batch, branch, store), progress, every)
 
@@ -85,16 +84,19 @@ def _triage(batch: DataFrame, branch: LiveBranch, store: Callable[[DataFrame], N
         store_and_set_aside(lambda: store(accepted(decoded)), rejected(decoded), branch)
 
 
-def _mirror_treemap(digest: DataFrame, asset: AssetClass, table: Table, version: int) -> None:
-    with cached(gold.treemap_tiles(digest, asset)) as tiles:
-        _mirror(gold.on_latest_day(tiles), table, version)
+def _mirror_treemap(branch: Branch, changes: Changes) -> None:
+    digest = branch.digest.read(version=changes.version)
+    with cached(gold.treemap_tiles(digest, branch.asset)) as tiles:
+        _mirror(gold.on_latest_day(tiles), branch.treemap, None, changes.version)
 
 
-def _mirror_candles(digest: DataFrame, asset: AssetClass, table: Table, version: int) -> None:
-    with cached(gold.daily_candles(digest, asset)) as candles:
-        _mirror(candles, table, version)
+def _mirror_candles(branch: Branch, changes: Changes) -> None:
+    digest = branch.digest.read(changes.periods, changes.version)
+    with cached(gold.daily_candles(digest, branch.asset)) as candles:
+        _mirror(candles, branch.candlestick, changes.periods, changes.version)
 
 
-def _mirror(rows: DataFrame, table: Table, version: int) -> None:
+def _mirror(rows: DataFrame, table: Table, periods: set[str] | None, position: int) -> None:
     """Upsert what changed and drop what is gone: a replaced quote may leave its day empty."""
-    table.upsert(rows, drop=table.read().join(rows, table.key, "left_anti"), position=version)
+    gone = table.read(periods).join(rows, table.key, "left_anti")
+    table.upsert(rows, drop=gone, position=position)

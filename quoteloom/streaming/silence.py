@@ -97,6 +97,16 @@ def _bursts(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFram
         yield spans["seen"].agg(["min", "max"]).drop(columns="span")
 
 
+def _one_per_span(batches: Iterator[pd.DataFrame], limit: int) -> list[tuple[int, int]]:
+    """An asset's bursts in order, merged as they come so that their number follows the clock."""
+    spans = {}
+    for bursts in batches:
+        for first, last in zip(bursts["min"], bursts["max"]):
+            earliest, latest = spans.get(first // limit, (first, last))
+            spans[first // limit] = min(first, earliest), max(last, latest)
+    return sorted(spans.values())
+
+
 def _watch(
     asset: tuple[str, str],
     batches: Iterator[pd.DataFrame],
@@ -104,10 +114,10 @@ def _watch(
     limit: int,
     grace: int,
 ) -> Iterator[pd.DataFrame]:
-    bursts = [] if state.hasTimedOut else [b for f in batches for b in zip(f["min"], f["max"])]
-    last_seen, alerted = state.get if state.exists else (min(bursts)[0], False)
+    bursts = [] if state.hasTimedOut else _one_per_span(batches, limit)
+    last_seen, alerted = state.get if state.exists else (bursts[0][0], False)
     events = []
-    for first, last in sorted(bursts):
+    for first, last in bursts:
         if last <= last_seen:
             continue
         if first - last_seen > limit and not alerted:

@@ -15,9 +15,7 @@ from tests.samples import write_tables
 # On tiny inputs start-up costs are all there is, and these settings cut them.
 _QUICK_START = {
     "spark.sql.shuffle.partitions": "3",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",

@@ -87,6 +87,15 @@ def test_gold_rows_that_leave_the_dashboard_stay_as_last_written(spark, tmp_path
     assert rows_of(gold.served(branch.treemap), "symbol", "avg_price") == [("A", 3.0), ("B", 5.0)]
 
 
+def test_a_late_quote_in_an_old_month_reaches_neither_card_nor_chart(spark, tmp_path):
+    branch = Branch(spark, str(tmp_path), STOCKS)
+    for days, price in ((range(-6, 6), 1.0), ([-40], 14.0)):
+        rows = [stock_row("A", at(day), price) for day in days]
+        refresh_from_raw(branch, raw_frame(spark, STOCKS, rows))
+    shown = gold.dashboard(branch).select("candle_time", "current_price", "volatility")
+    assert_rows(shown, [(at(day).date(), 1.0, 12**0.5) for day in range(-6, 6)])
+
+
 def test_a_backfill_rewrites_its_own_days_and_respects_repeats_outside_them(spark, tmp_path):
     table, day = history.candle_history(spark, str(tmp_path)), at(1).date()
     early = [stock_row("A", at(number), 1.0) for number in range(3)]

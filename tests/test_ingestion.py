@@ -149,6 +149,15 @@ def test_a_folder_tree_is_loaded_file_by_file_and_only_once(spark, tmp_path, bra
     assert set(Path(branch.root).rglob("*")) == written
 
 
+def test_an_inventory_takes_the_place_of_listing_the_tree(spark, tmp_path, branch):
+    (tmp_path / "stocks").mkdir()
+    for name in ("listed", "unlisted"):
+        (tmp_path / f"stocks/{name}.json").write_text(stock_json(name, NOON))
+    inventory = bucket(spark, [("stocks/listed.json", NOON, None)])
+    load_raw(branch, TreeBucket(spark, str(tmp_path), inventory))
+    assert_rows(branch.raw.read().select("symbol", "last_modified"), [("listed", NOON)])
+
+
 def test_packing_keeps_each_object_once_and_each_day_in_few_files(spark, tmp_path):
     objects = [stock_object("A", at(hours=hour)) for hour in range(48)]
     objects += [("crypto/None/0.json", NOON, "")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -67,16 +68,23 @@ def test_a_failing_branch_does_not_stop_the_other(spark, tmp_path):
     assert_rows(coins.kpi.read().select("crypto", "current_price"), [("c", 2.0)])
 
 
-def test_the_schedule_outlives_a_failed_run(spark, tmp_path, caplog):
+def test_the_schedule_outlives_a_failure_and_leaves_old_objects_to_a_sweep(spark, tmp_path, caplog):
     branch, objects = Branch(spark, str(tmp_path), CRYPTO), [("crypto/1.json", "no time", "")]
+
+    def cards() -> set[str]:
+        return {name for (name,) in rows_of(branch.kpi.read(), "crypto")}
+
     clock = refresh.keep_refreshed([branch], bucket(spark, objects), f"{tmp_path}/tick", "1 second")
     try:
         eventually(lambda: "refresh failed" in caplog.text)
-        objects[:] = [coin_object("c", at(), 2.0)]
-        eventually(lambda: branch.kpi.exists() and branch.treemap.exists())
+        objects[:] = [coin_object("first", at(-400))]
+        eventually(lambda: cards() == {"first"})
+        objects += [coin_object("backdated", at(-400)), coin_object("new", datetime.now(UTC))]
+        eventually(lambda: cards() == {"first", "new"} and branch.treemap.snapshot().version == 2)
     finally:
         clock.stop()
-    assert rows_of(branch.kpi.read(), "current_price") == [(2.0,)]
+    refresh.refresh(branch, bucket(spark, objects))
+    assert cards() == {"first", "new", "backdated"}
 
 
 def test_the_whole_chain_resumes_and_silver_keeps_what_it_loaded_first(spark, tmp_path):
