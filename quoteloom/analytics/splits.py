@@ -33,7 +33,7 @@ def adjusted_candles(quotes: DataFrame, tolerance: float = 0.05) -> DataFrame:
     ).withColumnRenamed("close_price", "candle_close")
 
     ratio = F.col("close_ratio")
-    whole = F.rint(F.greatest(ratio, F.try_divide(F.lit(1), ratio)))
+    whole = F.rint(F.greatest(ratio, F.try_divide(F.lit(1), ratio), F.lit(1.0)))
     factor = F.when(ratio > 1, whole).otherwise(1 / whole)
     fits = (whole >= 2) & (F.abs(ratio - factor) <= tolerance * factor)
 

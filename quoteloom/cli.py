@@ -102,13 +102,6 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
         packing.pack(bucket.read(asset.label), packed)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Pack the small writes of the bronze, raw and silver tables. Run it between refreshes."""
-    for branch in _branches(spark, args):
-        for table in branch.growing_tables:
-            table.compact(args.min_writes)
-
-
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
     """List the data folders that no recent table version needs. Run it between refreshes."""
     for branch in _branches(spark, args):
@@ -258,7 +251,6 @@ _OPTIONS = {
     "last-day": {"type": date.fromisoformat},
     "loaded-since": {"type": _instant, "help": "take only raw rows loaded from this UTC time on"},
     "keep-versions": {"type": int, "default": 1440, "help": "how many versions stay readable"},
-    "min-writes": {"type": int, "default": 8, "help": "pack days spread over this many writes"},
     "output": {"help": "new folder for the result as Parquet"},
 }
 
@@ -291,7 +283,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     command("backfill", _backfill, "data target first-day last-day")
     command("pack", _pack, "target", one_of="tree objects")
-    command("compact", _compact, "target", "assets min-writes")
     command("obsolete", _obsolete, "target", "assets keep-versions")
     command("sync-gold", _sync_gold, "target", "assets")
     command("sync-prices", _sync_prices, "data")

@@ -62,7 +62,7 @@ def inner_object(text: Column, name: Column) -> Column:
     """The JSON text of the field called ``name``, or null unless that field holds an object."""
     spelled = F.try_element_at(F.from_json(text, "map<string, string>", _STANDARD_JSON), name)
     could_be_string = text.contains('"{') | _has_escapes(text)
-    is_string = could_be_string & _holds_string(text, name)
+    is_string = could_be_string & _is_string(F.try_element_at(members(text), name))
     return F.when(~is_string, F.get(F.regexp_extract_all(spelled, F.lit(r"(?s)\A\{.*"), 0), 0))
 
 
@@ -96,7 +96,8 @@ def with_record(frame: DataFrame, text_column: str, fields: Mapping[str, str]) -
         value = parsed[name]
         if fields[name] != "string":
             return value
-        return F.when(~value.rlike(_COULD_BE_NO_STRING) | _holds_string(text, F.lit(name)), value)
+        member = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+        return F.when(~value.rlike(_COULD_BE_NO_STRING) | _is_string(member), value)
 
     # Nothing can trail an object that was read without a flaw and has its one brace at the end.
     flawless = parsed.isNotNull() & parsed[_FLAWED].isNull()
@@ -111,7 +112,7 @@ def _without(text: Column, names: list[str]) -> Column:
     spellings = F.from_json(text, "map<string, string>", _STANDARD_JSON)
 
     def member(name: Column, value: Column, spelling: Column) -> Column:
-        requoted = spelling.isNull() | (F.schema_of_variant(value) == "STRING")
+        requoted = spelling.isNull() | _is_string(value)
         spelled = F.when(requoted, F.coalesce(F.to_json(value), F.lit("null"))).otherwise(spelling)
         return F.concat(F.to_json(name.cast("variant")), F.lit(":"), spelled)
 
@@ -120,8 +121,8 @@ def _without(text: Column, names: list[str]) -> Column:
     return F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
 
 
-def _holds_string(text: Column, name: Column) -> Column:
-    return F.schema_of_variant(F.try_element_at(members(text), name)) == "STRING"
+def _is_string(variant: Column) -> Column:
+    return F.schema_of_variant(variant) == "STRING"
 
 
 def _has_escapes(text: Column) -> Column:

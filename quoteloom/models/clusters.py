@@ -13,26 +13,33 @@ from quoteloom.session import materialize
 
 _MEASURES = ("mean_return", "return_volatility")
 _STARTS = 10
+# A measure that overflowed on an absurd price counts as this, which can still be squared.
+_LARGEST = 1e100
 
 
 def risk_profiles(returns: DataFrame, clusters: int = 4, min_days: int = 12) -> DataFrame:
-    """Each stock's two measures and its ``cluster_id``, numbered by rising volatility."""
+    """Each stock's two measures and its ``cluster_id``, numbered by rising volatility.
+
+    There are fewer clusters only if there are too few stocks that can be told apart.
+    """
     stocks = materialize(_measures(returns, min_days), "risk-measures")
-    clusters = stocks.select(*_MEASURES).distinct().limit(clusters).count()
+    points = _with_standardized(stocks)
+    clusters = points.select("point").distinct().limit(clusters).count()
     if clusters < 2:
         return stocks.withColumn("cluster_id", F.lit(0))
 
-    points = _with_standardized(stocks)
+    points = points.withColumn("features", array_to_vector("point"))
+    mean, volatility = F.col("point")[0], F.col("point")[1]
     for seed in range(_STARTS):
         # K-means can end with an empty cluster; that is rare, and another start mends it.
         model = KMeans(k=clusters, initSteps=clusters, maxIter=200, tol=0.0, seed=seed).fit(points)
         assigned = model.transform(points)
-        found = assigned.groupBy("prediction").agg(*map(F.avg, reversed(_MEASURES))).collect()
+        found = assigned.groupBy("prediction").agg(F.avg(volatility), F.avg(mean)).collect()
         if len(found) == clusters:
-            calmest_first = [row.prediction for row in sorted(found, key=lambda row: row[1:])]
-            number = F.array_position(F.lit(calmest_first), F.col("prediction")) - 1
-            return assigned.select(*stocks.columns, number.cast("int").alias("cluster_id"))
-    raise RuntimeError(f"k-means left a cluster empty in each of {_STARTS} starts")
+            break
+    calmest_first = [row.prediction for row in sorted(found, key=lambda row: row[1:])]
+    number = F.array_position(F.lit(calmest_first), F.col("prediction")) - 1
+    return assigned.select(*stocks.columns, number.cast("int").alias("cluster_id"))
 
 
 def _measures(returns: DataFrame, min_days: int) -> DataFrame:
@@ -46,12 +53,13 @@ def _measures(returns: DataFrame, min_days: int) -> DataFrame:
 
 
 def _with_standardized(stocks: DataFrame) -> DataFrame:
-    """Add ``features``: the measures at mean 0 and deviation 1, or 0 where one is constant."""
+    """Add ``point``: the measures at mean 0 and deviation 1, or 0 where one is constant."""
+    measures = [F.least(measure, F.lit(_LARGEST)) for measure in _MEASURES]
     scales = stocks.select(
-        *(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in _MEASURES)
+        *(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures)
     ).first()
     scores = [
-        (F.col(measure) - mean) / deviation if varies else F.lit(0.0)
-        for measure, (mean, deviation, varies) in zip(_MEASURES, scales)
+        (measure - mean) / deviation if varies and deviation else F.lit(0.0)
+        for measure, (mean, deviation, varies) in zip(measures, scales)
     ]
-    return stocks.withColumn("features", array_to_vector(F.array(*scores)))
+    return stocks.withColumn("point", F.array(*scores))

@@ -18,6 +18,8 @@ from quoteloom.operators.ticks import closing
 
 # Ranges are modelled as log(range + offset): nearly linear when narrow, damped when wild.
 _RANGE_OFFSET = 0.01
+# Wider ones come from a bad high or low, and would pull the fit however much they were damped.
+_WILDEST_RANGE = 10.0
 # Returns are squashed at about this size, so that a split or a bad close is just a big move.
 _BIG_RETURN = 0.03
 
@@ -39,7 +41,7 @@ def range_examples(quotes: DataFrame) -> DataFrame:
     )
 
     def damped(width: Column) -> Column:
-        return F.log(width + _RANGE_OFFSET)
+        return F.log(clamp(width, 0.0, _WILDEST_RANGE) + _RANGE_OFFSET)
 
     def usual(span: int) -> Column:
         return damped(array_median(F.collect_list("actual_range").over(_days_before(span))))

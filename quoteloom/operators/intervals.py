@@ -27,18 +27,7 @@ def value_runs(rows: DataFrame, key: Sequence[str], time: str, values: Sequence[
     equals only null. Runs are found day by day, and only a day's first and last run are then
     compared across days.
     """
-    single_rows = rows.select(
-        *key,
-        utc_date(time).alias("day"),
-        F.struct(*values).alias("value"),
-        F.col(time).alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-        F.lit(1).alias("row_count"),
-    )
-    day = Window.partitionBy(*key, "day").orderBy("valid_from")
-    at_border = F.lag("valid_from").over(day).isNull() | F.col("valid_to").isNull()
-    daily = _join_runs(single_rows, [*key, "day"]).withColumn("at_border", at_border)
-
+    daily = _daily_runs(rows, key, time, values)
     columns = [*key, "valid_from", "valid_to", "value.*", "row_count"]
     across_days = _join_runs(daily.where("at_border"), key).select(*columns)
     return daily.where("NOT at_border").select(*columns).unionByName(across_days)
@@ -60,6 +49,26 @@ def _merge(intervals: DataFrame, group: Sequence[str], gap_seconds: int) -> Data
     )
 
 
+def _daily_runs(rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """Keep the rows that open a run; how many rows of the day are left at each gives the counts."""
+    day = Window.partitionBy(*key, "day").orderBy(time)
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "opens": ~F.col("value").eqNullSafe(F.lag("value").over(day)),
+        "left": F.count("*").over(whole_day) - F.row_number().over(day) + 1,
+    }
+    rows = rows.withColumns({"day": utc_date(time), "value": F.struct(*values)})
+    openers, valid_to = rows.withColumns(marks).where("opens"), F.lead(time).over(day)
+    return openers.select(
+        *key,
+        "value",
+        F.col(time).alias("valid_from"),
+        valid_to.alias("valid_to"),
+        (F.col("left") - F.lead("left", default=0).over(day)).alias("row_count"),
+        (F.lag(time).over(day).isNull() | valid_to.isNull()).alias("at_border"),
+    )
+
+
 def _join_runs(runs: DataFrame, group: Sequence[str]) -> DataFrame:
     """Let each open-ended run go on into the next if the value is the same, else end it there."""
     order = Window.partitionBy(*group).orderBy("valid_from")

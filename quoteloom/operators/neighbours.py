@@ -23,13 +23,15 @@ def with_neighbours(
     ``reach``. Those are worked out again on a thinned series of the first and last ``2 * reach``
     rows of each day, in which they have the same neighbours as in the full one.
     """
-    day = Window.partitionBy(*key, utc_date(time)).orderBy(time)
+    day = Window.partitionBy(*key, "_day").orderBy(time)
 
     def near_border(distance: int) -> Column:
         return F.lag(time, distance).over(day).isNull() | F.lead(time, distance).over(day).isNull()
 
-    marked = rows.withColumns({"_unsettled": near_border(reach), "_kept": near_border(2 * reach)})
+    marked = rows.withColumn("_day", utc_date(time)).withColumns(
+        {"_unsettled": near_border(reach), "_kept": near_border(2 * reach)}
+    )
     settled = marked.withColumns(dict(columns(day))).where("NOT _unsettled")
     thinned = Window.partitionBy(*key).orderBy(time)
     borders = marked.where("_kept").withColumns(dict(columns(thinned))).where("_unsettled")
-    return settled.unionByName(borders).drop("_unsettled", "_kept")
+    return settled.unionByName(borders).drop("_day", "_unsettled", "_kept")

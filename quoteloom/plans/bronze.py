@@ -57,6 +57,12 @@ def store_and_set_aside(store: Callable[[], None], refused: DataFrame, branch: B
     run_side_by_side(branch.spark, *steps)
 
 
+def records_of(branch: Branch, name: str) -> DataFrame:
+    """A name's bronze records. Files are sorted by key, so the scan skips those of other names."""
+    under_name = F.col("object_key").startswith(f"{branch.asset.label}/{name}/")
+    return branch.bronze.read().where(under_name & (F.col(branch.asset.name) == name))
+
+
 def ingest(
     messages: DataFrame, branch: Branch, progress: str, every: str | None = None
 ) -> StreamingQuery:

@@ -120,14 +120,10 @@ class Branch:
         """The raw, silver and gold tables, which other teams read."""
         return [self.raw, self.silver, *self.gold_tables]
 
-    @property
-    def growing_tables(self) -> list[Table]:
-        """The tables that gain files with every run and want compacting now and then."""
-        return [self.bronze, self.dead_letters, self.quarantine, self.raw, self.silver]
-
     @property
     def tables(self) -> list[Table]:
-        return [*self.growing_tables, self.digest, *self.gold_tables]
+        internal = [self.bronze, self.dead_letters, self.quarantine, self.digest]
+        return internal + self.published_tables
 
     def register_views(self) -> None:
         """Let Spark SQL see the published tables, as they are now, under their names."""

@@ -21,7 +21,7 @@ from quoteloom.plans.lakehouse import Branch
 from quoteloom.plans.publish import publish
 from quoteloom.plans.raw import load_raw
 from quoteloom.plans.silver import first_loaded, load_silver, silver_quotes
-from quoteloom.session import cached, run_folder, run_side_by_side
+from quoteloom.session import cached, materialize, run_folder, run_side_by_side
 from quoteloom.sources.buckets import TableBucket
 from quoteloom.sources.database import Database
 from quoteloom.sources.datasets import read_objects, read_raw, stream_messages, stream_polls
@@ -191,23 +191,25 @@ def gold_database_sync(
     spark: SparkSession, data_dir: str, first_run_until: datetime = FIRST_RUN_UNTIL
 ) -> DataFrame:
     """Sync the latest prices to the configured database, or an embedded one, in two runs."""
-    database = Database.configured(spark) or Database.embedded(spark)
     raw = unified.read_raw_tables(spark, data_dir)
-    for visible in _two_runs("loaded_at", first_run_until):
-        relational.sync_latest_prices({a: rows.where(visible) for a, rows in raw.items()}, database)
-    return database.read(relational.LATEST_PRICES, relational.NAME_HASH).drop(relational.NAME_HASH)
+    with Database.configured_or_embedded(spark) as database:
+        for visible in _two_runs("loaded_at", first_run_until):
+            seen = {asset: rows.where(visible) for asset, rows in raw.items()}
+            relational.sync_latest_prices(seen, database)
+        stored = database.read(relational.LATEST_PRICES, relational.NAME_HASH)
+        return materialize(stored.drop(relational.NAME_HASH), "synced-prices")
 
 
 def raw_database_transfer(
     spark: SparkSession, data_dir: str, first_run_until: datetime = FIRST_RUN_UNTIL
 ) -> DataFrame:
     """Append raw coin quotes to the database in two parts, importing what is new after each."""
-    database = Database.configured(spark) or Database.embedded(spark)
     copy = relational.imported_quotes(spark, run_folder(spark, "imported-coins"), CRYPTO)
     raw, early = read_raw(spark, data_dir, CRYPTO), F.col("loaded_at") < first_run_until
-    for part in (early, ~early):
-        database.append(raw.where(part), relational.raw_relation(CRYPTO))
-        relational.import_new_quotes(database, CRYPTO, copy)
+    with Database.configured_or_embedded(spark) as database:
+        for run, part in enumerate([early, ~early], start=1):
+            database.append(raw.where(part), relational.raw_relation(CRYPTO))
+            relational.import_new_quotes(database, CRYPTO, copy, run)
     return copy.read()
 
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.session import is_single_process
@@ -34,6 +35,7 @@ _VENDOR_TYPES = {
 }
 # Spark binds a null string for Derby as a CLOB, which no other column type takes.
 _STAGING_TYPES = {"derby": {"string": "CLOB"}}
+_NO_DERBY_LOG = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
 
 
 @dataclass(frozen=True)
@@ -68,14 +70,23 @@ class Database:
         return cls(spark, url, settings, int(connections))
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database, for local mode: no other process can see it."""
+    @contextmanager
+    def embedded(cls, spark: SparkSession) -> Iterator[Database]:
+        """An in-memory Derby database that lasts for a block. No other process can see it."""
         if not is_single_process(spark):
             raise ValueError(f"on a cluster, set {SETTING_PREFIX}url to a database that all reach")
-        spark._jvm.System.setProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        java, url = spark._jvm.java, f"jdbc:derby:memory:{uuid.uuid4().hex}"
+        java.lang.System.setProperty(*_NO_DERBY_LOG)
+        try:
+            yield cls(spark, f"{url};create=true")
+        finally:
+            with suppress(Py4JJavaError):  # Derby reports a successful drop as an exception
+                java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession) -> AbstractContextManager[Database]:
+        configured = cls.configured(spark)
+        return nullcontext(configured) if configured else cls.embedded(spark)
 
     def append(self, rows: DataFrame, table: Relation) -> None:
         """Insert the rows whose key is absent, creating the table if need be."""
@@ -85,6 +96,7 @@ class Database:
     def upsert(self, rows: DataFrame, table: Relation) -> None:
         """Update the rows whose key matches and insert the rest, creating the table if need be."""
         with self._staged(rows, table) as staging:
+            self._transact(f"CREATE INDEX {staging}_key ON {staging} ({', '.join(table.key)})")
             self._transact(self._update(table, staging), self._insert_absent(table, staging))
 
     def read(self, table: Relation, hash_column: str) -> DataFrame:
@@ -135,7 +147,6 @@ class Database:
             writer = rows.select(*table.columns).write.mode("append")
             writer = writer.options(numPartitions=self.connections, batchsize=10_000)
             writer.jdbc(self.url, staging, properties=dict(self.properties))
-            self._transact(f"CREATE INDEX {staging}_key ON {staging} ({key})")
             yield staging
         finally:
             self._transact(f"DROP TABLE {staging}")

@@ -36,6 +36,10 @@ class Folder:
         statuses = self._system.listStatus(self._path(subfolder))
         return sorted(status.getPath().getName() for status in statuses)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

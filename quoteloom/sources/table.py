@@ -7,7 +7,8 @@ commit file then lists the folders that make up the table::
     <path>/commits/<version>.json
 
 Readers follow the latest commit, so a write that dies leaves nothing that they see or that needs
-cleaning up. Nothing is changed or deleted in place. A table has one writer at a time.
+cleaning up. Nothing is changed or deleted in place. A table has one writer at a time, which also
+packs small segments as they pile up, so a stream can write every minute for as long as it likes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import posixpath
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +36,17 @@ UNDATED = "undated"
 _WHOLE = "all"
 _CARRIED = "write_id string, period string"
 
+# A write packs the segments of a period that are under this size, once there are this many.
+_SMALL_BYTES = 64 * 1024 * 1024
+PILE = 16
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table, as its commit file states it.
 
     Attributes:
-        segments: the folders that make up the table.
+        segments: the folders that make up the table, with their size in bytes.
         position: how far the table has followed its source, usually another table's version.
         added: the segments in which this version brought new rows.
         revised: the periods in which this version replaced or dropped stored rows.
@@ -49,7 +54,7 @@ class Snapshot:
 
     version: int = 0
     schema: str = ""
-    segments: list[str] = field(default_factory=list)
+    segments: dict[str, int] = field(default_factory=dict)
     position: int = 0
     added: list[str] = field(default_factory=list)
     revised: list[str] = field(default_factory=list)
@@ -159,7 +164,7 @@ class Table:
         if since == latest.version:
             return None
         if since == 0:
-            revised, segments = set(), latest.segments
+            revised, segments = set(), list(latest.segments)
         else:
             commits = [self._load(version) for version in range(since + 1, latest.version + 1)]
             revised = {period for commit in commits for period in commit.revised}
@@ -247,15 +252,12 @@ class Table:
             raise ValueError(f"rows fall outside the periods to replace: {sorted(strays)}")
         self.commit(staged)
 
-    def compact(self, min_segments: int = 2) -> None:
-        """Pack each period that is spread over many writes. Followers see no change."""
+    def compact(self, pile: int = 2) -> None:
+        """Pack the small segments of each period that has ``pile``. Followers see no change."""
         base = self.snapshot()
-        writes = Counter(map(_period_of, base.segments))
-        spread = {period for period, count in writes.items() if count >= min_segments}
-        if spread:
-            kept = _within(base.segments, base.periods - spread)
-            packed = self._write(self.read(spread, base.version), rebalance=True)
-            self.commit(Snapshot(base.version + 1, self.schema, kept + packed, base.position))
+        if base.version:
+            following = Snapshot(base.version + 1, self.schema, base.segments, base.position)
+            self.commit(self._packed(following, pile))
 
     def obsolete_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the latest ``keep_versions`` needs, so they may be deleted.
@@ -263,8 +265,8 @@ class Table:
         Ask between writes: one that is under way looks the same as one that died.
         """
         latest = self.snapshot().version
-        recent = range(max(1, latest - keep_versions + 1), latest)
-        needed = {s for version in (*recent, latest) for s in self._load(version).segments}
+        kept = map(self._load, [*range(max(1, latest - keep_versions + 1), latest), latest])
+        needed = {segment for version in kept for segment in [*version.segments, *version.added]}
         writes = self._folder.names("data") if self._folder.exists("data") else []
         stored = (segment for write in writes for segment in self._segments_of(write))
         return [f"{self.path}/data/{segment}" for segment in stored if segment not in needed]
@@ -275,6 +277,8 @@ class Table:
         Raises ``FileExistsError`` if another write was committed after it was staged.
         """
         base = self._load(staged.version - 1)
+        if base.version and base.schema != staged.schema:
+            raise ValueError(f"{self.path} has other columns: {base.schema}")
         changed = (staged.segments, staged.position) != (base.segments, base.position)
         if changed or not base.version:
             self._folder.create_text(_commit_file(staged.version), json.dumps(asdict(staged)))
@@ -302,17 +306,27 @@ class Table:
     def _stage(
         self, base: Snapshot, rows: DataFrame, outdated: list[str], position: int | None
     ) -> Snapshot:
-        added, gone = self._write(rows, rebalance=not self._prearranged), set(outdated)
-        return Snapshot(
+        added = self._write(rows, rebalance=not self._prearranged)
+        staged = Snapshot(
             version=base.version + 1,
             schema=self.schema,
-            segments=[segment for segment in base.segments if segment not in gone] + added,
+            segments=_without(base.segments, outdated) | added,
             position=base.position if position is None else position,
-            added=added,
+            added=list(added),
             revised=sorted(_periods(outdated)),
         )
-
-    def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
+        return self._packed(staged, PILE)
+
+    def _packed(self, staged: Snapshot, pile: int) -> Snapshot:
+        small = [segment for segment, size in staged.segments.items() if size < _SMALL_BYTES]
+        counts = Counter(map(_period_of, small))
+        piled = [segment for segment in small if counts[_period_of(segment)] >= pile]
+        if not piled:
+            return staged
+        packed = self._write(self._scan(piled), rebalance=True)
+        return replace(staged, segments=_without(staged.segments, piled) | packed)
+
+    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, int]:
         write = f"write_id={uuid.uuid4().hex}"
         rows = self._conform(rows).withColumn("period", self._period_text())
         if rebalance:
@@ -320,7 +334,7 @@ class Table:
             rows = rows.hint("rebalance", *([] if self._period is None else ["period"]))
         ordered = rows.sortWithinPartitions("period", *self.key)
         ordered.write.partitionBy("period").parquet(f"{self.path}/data/{write}")
-        return self._segments_of(write)
+        return {name: self._folder.size(f"data/{name}") for name in self._segments_of(write)}
 
     def _segments_of(self, write: str) -> list[str]:
         names = self._folder.names(f"data/{write}")
@@ -370,3 +384,8 @@ def _periods(segments: Iterable[str]) -> set[str]:
 
 def _within(segments: Iterable[str], periods: Collection[str] | None) -> list[str]:
     return [segment for segment in segments if periods is None or _period_of(segment) in periods]
+
+
+def _without(sizes: dict[str, int], segments: Iterable[str]) -> dict[str, int]:
+    gone = set(segments)
+    return {segment: size for segment, size in sizes.items() if segment not in gone}

@@ -13,7 +13,8 @@ from quoteloom.session import run_folder
 from quoteloom.sources.datasets import MESSAGE_SCHEMA, stream_parquet
 from quoteloom.sources.files import Folder
 
-_SLICE_ROWS_PER_CORE = 250_000
+_SLICE_ROWS_PER_CORE = 500_000
+_FILES_PER_CORE = 2
 
 
 def replay_in_order(
@@ -27,7 +28,8 @@ def replay_in_order(
     The files of a table are in no order of time. Unless all fit in one batch, the messages are
     cut into slices of broker time, and the job is resumed once for each slice.
     """
-    slice_rows = slice_rows or spark.sparkContext.defaultParallelism * _SLICE_ROWS_PER_CORE
+    cores = spark.sparkContext.defaultParallelism
+    slice_rows = slice_rows or cores * _SLICE_ROWS_PER_CORE
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     slices = math.ceil(messages.count() / slice_rows)
     if slices <= 1:
@@ -39,9 +41,10 @@ def replay_in_order(
     (borders,) = messages.select(F.percentile_approx(time, shares)).first()
     number = F.size(F.filter(F.lit(borders), lambda border: border < time))
 
-    folder = Folder(spark, run_folder(spark, "replay"))
-    sliced = messages.withColumn("slice", F.format_string("%09d", number))
-    sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{folder.location}/held")
+    # A slice is written as a few files per core, or its batch would be decoded by a single task.
+    folder, files = Folder(spark, run_folder(spark, "replay")), cores * _FILES_PER_CORE
+    sliced = messages.repartition(files).withColumn("slice", F.format_string("%09d", number))
+    sliced.write.partitionBy("slice").parquet(f"{folder.location}/held")
     folder.make("released")
     for name in folder.names("held"):
         if name.startswith("slice="):

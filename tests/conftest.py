@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 import pytest
 
 from quoteloom import build_session
+from quoteloom.sources.database import Database
 from quoteloom.sources.table import Table
 from tests.awkward import awkward_tables
 from tests.samples import write_tables
@@ -60,6 +61,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def database(spark) -> Iterator[Database]:
+    with Database.embedded(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture
 def despite_stops(monkeypatch) -> Callable[[Callable[[], object]], int]:
     """Runs a job that dies once before each of its commits, again and again until it gets through.

@@ -11,7 +11,7 @@ from quoteloom.catalog import all_queries
 from quoteloom.cli import main
 from quoteloom.plans import relational
 from quoteloom.plans.lakehouse import Branch
-from quoteloom.sources.database import SETTING_PREFIX, Database
+from quoteloom.sources.database import SETTING_PREFIX
 from quoteloom.sources.table import Table
 from tests.compare import assert_rows
 from tests.samples import (
@@ -55,17 +55,19 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, tmp_path, run):
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("A", at(1))])
 
 
-def test_compaction_leaves_folders_to_delete(spark, tmp_path, run, capsys):
-    run("load --assets stocks --data @/data --target @/lake --loaded-since 2026-02-03")
-    write_tables(tmp_path / "data", stock_quotes=numbered([stock_row("B", at(1), 1.0)], first=9))
-    run("load --assets stocks --data @/data --target @/lake --loaded-since 2026-02-03")
-    run("compact --target @/lake --min-writes 2")
+def test_only_replaced_folders_are_listed_as_obsolete(spark, tmp_path, run, capsys):
+    load = "load --assets stocks --data @/data --target @/lake --loaded-since 2026-02-03"
+    branch = Branch(spark, f"{tmp_path}/lake", STOCKS)
+    run(load)
+    (first_card,) = branch.kpi.read().inputFiles()
+    write_tables(tmp_path / "data", stock_quotes=numbered([stock_row("A", at(2), 1.0)], first=9))
+    run(load)
     run("obsolete --target @/lake --keep-versions 1")
 
-    listed = [Path(line) for line in capsys.readouterr().out.splitlines() if "silver" in line]
-    silver = Table.open(spark, f"{tmp_path}/lake/silver_stocks").read()
-    assert_rows(silver.select(*STOCKS.key), [("A", at(1)), ("B", at(1))])
-    assert len(listed) == 2 and Path.from_uri(*silver.inputFiles()).parent not in listed
+    listed = set(map(Path, capsys.readouterr().out.splitlines()))
+    in_use = {Path.from_uri(f).parent for table in branch.tables for f in table.read().inputFiles()}
+    assert_rows(branch.silver.read().select("fetched_at"), [(at(1),), (at(2),)])
+    assert Path.from_uri(first_card).parent in listed and listed.isdisjoint(in_use)
 
 
 @pytest.mark.parametrize(
@@ -101,10 +103,9 @@ def test_commands_that_write_a_folder(spark, tmp_path, run, command, rows):
     assert spark.read.parquet(f"{tmp_path}/out/rows").count() == rows
 
 
-def test_database_commands_use_the_configured_database(spark, tmp_path, run, settings):
+def test_database_commands_use_the_configured_database(spark, tmp_path, run, settings, database):
     with pytest.raises(SystemExit, match="name the database"):
         run("sync-prices --data @/data")
-    database = Database.embedded(spark)
     settings({f"{SETTING_PREFIX}url": database.url})
 
     run("export-raw --asset stocks --data @/data")

@@ -17,11 +17,6 @@ from tests.samples import at, frame, raw_frame, stock_row
 PRICES = Relation("prices", {"code": "label", "price": "double"}, ["code"])
 
 
-@pytest.fixture
-def database(spark) -> Database:
-    return Database.embedded(spark)
-
-
 def prices(spark, *rows):
     return frame(spark, rows, "code string, price double")
 

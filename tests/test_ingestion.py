@@ -10,7 +10,7 @@ import pytest
 
 from quoteloom import CRYPTO, STOCKS
 from quoteloom.plans import packing
-from quoteloom.plans.bronze import ingest, store_messages
+from quoteloom.plans.bronze import ingest, records_of, store_messages
 from quoteloom.plans.lakehouse import Branch
 from quoteloom.plans.publish import poll_messages, publish
 from quoteloom.plans.raw import load_raw
@@ -104,6 +104,7 @@ def test_the_last_message_holds_a_key_and_bad_ones_are_set_aside_once(
         despite_stops(consume)
 
     assert_rows(branch.bronze.read().select("body"), [(last[3],), (other[3],)])
+    assert_rows(records_of(branch, "A").select("body"), [(last[3],)])
     assert_rows(branch.dead_letters.read(), [(*broken, "malformed")])
 
 

@@ -100,6 +100,22 @@ def test_identical_stocks_share_a_cluster_and_leave_none_empty(spark, kinds):
     assert_rows(risk_profiles(returns).select("symbol", "cluster_id"), swings.items())
 
 
+def test_one_absurd_price_stops_no_model(spark):
+    rows = [
+        stock_row(name, at(day), 10.0 + day % swing, day_low=9.0, day_high=10.0 + day % swing)
+        for name, swing in {"A": 2, "B": 3, "C": 5}.items()
+        for day in range(15)
+    ]
+    rows[5] |= {"current_price": 5e-324, "day_low": 5e-324}
+    quotes = raw_frame(spark, STOCKS, rows)
+
+    examples = forecasts.range_examples(quotes)
+    predicted = forecasts.forecast_ranges(examples, forecasts.train_range_model(examples))
+    assert np.isfinite(rows_of(predicted, "predicted_range")).all()
+    profiles = risk_profiles(daily_returns(daily_closes(quotes, STOCKS)))
+    assert rows_of(profiles.orderBy("cluster_id"), "symbol")[-1] == ("A",)
+
+
 def test_factors_equal_a_singular_value_decomposition(spark, data_dir):
     returns = defined(data_dir, "stock_returns").to_pandas()
     matrix = returns.pivot(index="market_day", columns="symbol", values="daily_return")

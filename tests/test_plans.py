@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
@@ -80,6 +81,7 @@ def test_decoding_needs_no_shuffle_and_no_python_and_skips_other_prefixes(spark,
 )
 def test_row_by_row_reports_split_a_name_before_they_gather_it(spark, market_dir, name):
     plan = plan_of(all_queries()[name](spark, market_dir))
-    deduplication, ordering = shuffle_keys(plan)[:2]
-    assert len(deduplication) > 1 and len(ordering) > 1
+    shuffles = shuffle_keys(plan)
+    assert len(shuffles[0]) > 1 and len(shuffles[1]) > 1
+    assert all(keys != following for keys, following in pairwise(shuffles))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan

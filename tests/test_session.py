@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
@@ -27,7 +28,7 @@ def test_a_cluster_gets_no_local_folder_and_no_embedded_database(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(unconfigured_session(master))
     with pytest.raises(ValueError, match="spark.quoteloom.jdbc.url"):
-        Database.embedded(unconfigured_session(master))
+        ExitStack().enter_context(Database.embedded(unconfigured_session(master)))
 
 
 def test_a_failing_step_lets_the_others_finish(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quoteloom.sources.table import Table
+from quoteloom.sources.table import PILE, Table
 from tests.compare import assert_rows
 from tests.samples import frame
 
@@ -133,3 +133,22 @@ def test_compaction_packs_scattered_periods_and_frees_their_folders(table, price
     assert table.obsolete_folders(keep_versions=2) == []
     freed = {Path.from_uri(file).parent for file in scattered}
     assert set(map(Path, table.obsolete_folders(keep_versions=1))) == freed
+
+
+def test_small_writes_are_packed_as_they_pile_up_and_still_reach_followers(table, prices):
+    rows = [(1, str(number), 1.0) for number in range(PILE + 1)]
+    for row in rows:
+        table.append(prices(row))
+
+    changes = table.changes_since(PILE - 1)
+    assert len(files(table, 1)) == 2
+    assert_rows(table.read(), rows)
+    assert_rows(changes.rows, rows[-2:])
+    needed = {str(Path.from_uri(file).parent) for file in changes.rows.inputFiles()}
+    assert needed.isdisjoint(table.obsolete_folders(keep_versions=2))
+
+
+def test_a_writer_with_other_columns_is_refused(table, prices):
+    table.extended("note string").append(prices((1, "a", 1.0)).withColumn("note", F.lit("keep")))
+    with pytest.raises(ValueError, match="other columns"):
+        table.upsert(prices((1, "a", 2.0)))
