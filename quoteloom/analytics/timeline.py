@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.assets import CRYPTO, STOCKS, AssetClass
 from quoteloom.functions.utc import DAY, HOUR, ceil_time, seconds_between, shift, utc_date
 from quoteloom.operators.keyed import last_per_key
-from quoteloom.operators.lookback import asof_join
+from quoteloom.operators.lookback import asof_join, asof_self_join
 from quoteloom.plans.silver import first_loaded, newest_loaded, priced
 from quoteloom.session import materialize
 
@@ -92,12 +92,11 @@ def priced_in_coin(
 
 def recomputed_changes(coin_quotes: DataFrame, slack_seconds: int = HOUR) -> DataFrame:
     """Each coin quote's reported 24-hour change beside the change from our own price a day ago."""
-    quotes = coin_quotes.where(F.col("usd") > 0)
-    now = quotes.select(
+    quotes = coin_quotes.where(F.col("usd") > 0).select(
         *CRYPTO.key, "usd", "usd_24h_change", shift("last_updated_at", -DAY).alias("day_ago")
     )
-    then = quotes.selectExpr("crypto", "last_updated_at AS base_time", "usd AS base_usd")
-    return asof_join(now, then, ["crypto"], "day_ago", "base_time", slack_seconds).select(
+    base = {"base_time": "last_updated_at", "base_usd": "usd"}
+    return asof_self_join(quotes, base, ["crypto"], "day_ago", "base_time", slack_seconds).select(
         *CRYPTO.key,
         F.col("usd_24h_change").alias("reported_change"),
         "base_time",

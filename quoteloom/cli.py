@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -17,7 +18,7 @@ from quoteloom.catalog import all_queries
 from quoteloom.plans import bronze, history, packing, publish, refresh, relational
 from quoteloom.plans.lakehouse import Branch, LiveBranch
 from quoteloom.plans.unified import read_raw_tables
-from quoteloom.session import build_session
+from quoteloom.session import build_session, settings_under
 from quoteloom.sources.buckets import Bucket, TableBucket, TreeBucket
 from quoteloom.sources.database import SETTING_PREFIX, Database
 from quoteloom.sources.datasets import OBJECT_SCHEMA, read_raw, stream_messages, stream_polls
@@ -51,14 +52,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("quoteloom").setLevel(logging.INFO)
         args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send poll responses to their topic."""
     asset = _ASSETS[args.asset]
-    polls = stream_polls(spark, args.data, asset)
-    publish.publish(polls, asset, _topic(args, asset), args.progress, args.every).awaitTermination()
+    polls, topic = stream_polls(spark, args.data, asset), _topic(spark, args, asset)
+    publish.publish(polls, asset, topic, args.progress, args.every).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -97,9 +100,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _pack(spark: SparkSession, args: Namespace) -> None:
     """Pack one-record bronze objects into large files."""
-    bucket, packed = _bucket(spark, args), packing.packed_objects(spark, args.target)
-    for asset in ASSET_CLASSES:
-        packing.pack(bucket.read(asset.label), packed)
+    packing.pack_bucket(_bucket(spark, args), packing.packed_objects(spark, args.target))
 
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
@@ -165,35 +166,36 @@ def _start_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
     def append(rows: DataFrame) -> StreamingQuery:
         return append_to_folder(rows, f"{root}/rows", progress, every)
 
+    limit = [args.limit_seconds] if args.limit_seconds else []
     match args.job:
         case "gold" | "cards":
             asset, keep = _ASSETS[args.asset], keep_live if args.job == "gold" else keep_cards
             branch = LiveBranch(spark, root, asset)
             return keep(messages(asset), branch, f"{progress}/{asset.label}", every)
         case "distinct-coins":
-            return append(distinct_coin_quotes(ordered(CRYPTO)))
+            return append(distinct_coin_quotes(ordered(CRYPTO), *limit))
         case "minute-candles":
-            return append(minute_candles(ordered(STOCKS)))
+            return append(minute_candles(ordered(STOCKS), *limit))
         case "silence-alerts":
             topics = {asset: ordered(asset) for asset in ASSET_CLASSES}
-            return watch_silences(topics, f"{root}/rows", progress, every)
+            return watch_silences(topics, f"{root}/rows", progress, every, *limit)
         case "sliding-volatility":
             return SlidingVolatility(spark, root).start(messages(CRYPTO), every)
         case "feed-sessions":
-            return FeedSessions(spark, root).start(messages(STOCKS), every)
+            return FeedSessions(spark, root, *limit).start(messages(STOCKS), every)
         case "ingest-monitor":
             return IngestMonitor(spark, root).start({a: messages(a) for a in ASSET_CLASSES}, every)
         case "move-alerts":
             return MoveAlerts(spark, root).start(messages(STOCKS), every)
         case "delivery-audit" if args.data:
             polls = stream_polls(spark, args.data, STOCKS)
-            return DeliveryAudit(spark, root).start(polls, messages(STOCKS), every)
+            return DeliveryAudit(spark, root, *limit).start(polls, messages(STOCKS), every)
     raise SystemExit(f"{args.job} needs --data for the polls")
 
 
-def _topic(args: Namespace, asset: AssetClass) -> Topic:
+def _topic(spark: SparkSession, args: Namespace, asset: AssetClass) -> Topic:
     if args.kafka:
-        return KafkaTopic(args.kafka, asset.topic)
+        return KafkaTopic(args.kafka, asset.topic, settings_under(spark, "spark.quoteloom.topic."))
     return FolderTopic(f"{args.topics}/{asset.topic}")
 
 
@@ -201,7 +203,7 @@ def _messages(
     spark: SparkSession, args: Namespace, asset: AssetClass, paced: bool = True
 ) -> DataFrame:
     if args.kafka or args.topics:
-        return _topic(args, asset).subscribe(spark, paced)
+        return _topic(spark, args, asset).subscribe(spark, paced)
     if args.data:
         return stream_messages(spark, args.data, asset, paced)
     raise SystemExit("say where the messages are, with --kafka, --topics or --data")
@@ -243,6 +245,7 @@ _OPTIONS = {
     "target": {"help": "folder of the tables to write"},
     "progress": {"help": "folder in which the stream saves its position"},
     "every": {"help": 'keep running at this interval, such as "1 minute"; default: run once'},
+    "limit-seconds": {"type": int, "help": "the job's limit on lateness or pauses, if it has one"},
     "kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
     "topics": {"help": "folder that stands in for the broker"},
     "tree": {"help": "root of a bucket of one-record JSON files"},
@@ -279,7 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "asset target progress", "every", one_of="kafka topics data")
     command("refresh", _refresh, "target", "assets tree objects every")
     command("load", _load, "data target", "assets loaded-since")
-    stream = command("stream", _stream, "target", "asset kafka topics data every")
+    stream = command("stream", _stream, "target", "asset kafka topics data every limit-seconds")
     stream.add_argument("job", choices=STREAM_JOBS)
     command("backfill", _backfill, "data target first-day last-day")
     command("pack", _pack, "target", one_of="tree objects")

@@ -30,7 +30,8 @@ def gap_profile(
         }
     )
     for bits in block_bits:
-        spans = _merge(spans.withColumn("block", F.shiftright("first", bits)), [*key, "block"])
+        block = f"block_of_{bits}_bits"
+        spans = _merge(spans.withColumn(block, F.shiftright("first", bits)), [*key, block])
     widest = {"widest_step": -F.col("widest.minus_step"), "widest_from": F.col("widest.start")}
     return _merge(spans, key).withColumns(widest).drop("widest")
 

@@ -6,7 +6,7 @@ in. Quotes are unique per second, so a day holds a bounded number however busy t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,36 +28,31 @@ def asof_join(
 
     Each side must be unique per key and time. Without a match the right columns are null.
     """
-    kept = [column for column in left.columns if column not in key]
-    attached = [column for column in right.columns if column not in key]
-    days_in_reach = F.sequence(
-        F.unix_date(utc_date(right_time)), F.unix_date(utc_date(shift(right_time, max_age_seconds)))
+    sides = union_all(
+        rows.select(*key, F.struct(*rows.drop(*key).columns).alias(side))
+        for side, rows in {"_left": left, "_right": right}.items()
     )
-    probes = left.select(
-        *key,
-        F.unix_date(utc_date(left_time)).alias("_day"),
-        F.col(left_time).alias("_time"),
-        F.struct(*kept).alias("_left"),
-    )
-    offers = right.select(
+    return _match_latest(sides, key, left_time, right_time, max_age_seconds)
+
+
+def asof_self_join(
+    rows: DataFrame,
+    right: Mapping[str, str],
+    key: Sequence[str],
+    left_time: str,
+    right_time: str,
+    max_age_seconds: int,
+) -> DataFrame:
+    """``asof_join`` of ``rows`` with some of their own columns, working ``rows`` out only once.
+
+    ``right`` gives those columns by the names that they take.
+    """
+    sides = rows.select(
         *key,
-        F.explode(days_in_reach).alias("_day"),
-        F.col(right_time).alias("_time"),
-        F.struct(*attached).alias("_right"),
-    )
-    so_far = (
-        Window.partitionBy(*key, "_day")
-        .orderBy("_time", F.col("_right").isNull())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    recent = F.col("_right")[right_time] >= shift("_time", -max_age_seconds)
-    return (
-        union_all([probes, offers])
-        .withColumn("_right", F.last("_right", ignorenulls=True).over(so_far))
-        .where(F.col("_left").isNotNull())
-        .withColumn("_right", F.when(recent, F.col("_right")))
-        .select(*key, "_left.*", "_right.*")
+        F.struct(*rows.drop(*key).columns).alias("_left"),
+        F.struct(*(F.col(column).alias(name) for name, column in right.items())).alias("_right"),
     )
+    return _match_latest(sides, key, left_time, right_time, max_age_seconds)
 
 
 def trailing_day(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
@@ -88,3 +83,30 @@ def trailing_day(rows: DataFrame, key: Sequence[str], time: str, value: str) ->
     return spans.where("own").select(
         *key, F.col("clock").alias(time), value, "count", "low", "high", mean.alias("mean")
     )
+
+
+def _match_latest(
+    sides: DataFrame, key: Sequence[str], left_time: str, right_time: str, max_age_seconds: int
+) -> DataFrame:
+    """Send each ``_left`` to its day and each ``_right`` to the days in its reach, and match."""
+    asked, offered = F.col("_left")[left_time], F.col("_right")[right_time]
+    asked_day, offered_day, expiry_day = (
+        F.unix_date(utc_date(time)) for time in (asked, offered, shift(offered, max_age_seconds))
+    )
+    days = F.concat(F.array(asked_day), F.coalesce(F.sequence(offered_day, expiry_day), F.array()))
+    asks = F.col("_copy") == 0
+    so_far = (
+        Window.partitionBy(*key, "_day")
+        .orderBy(F.coalesce(asked, offered), asks)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return (
+        sides.select("*", F.posexplode(days).alias("_copy", "_day"))
+        .where(F.col("_day").isNotNull())
+        .withColumn("_left", F.when(asks, F.col("_left")))
+        .withColumn("_right", F.when(~asks, F.col("_right")))
+        .withColumn("_right", F.last("_right", ignorenulls=True).over(so_far))
+        .where(asks)
+        .withColumn("_right", F.when(offered >= shift(asked, -max_age_seconds), F.col("_right")))
+        .select(*key, "_left.*", "_right.*")
+    )

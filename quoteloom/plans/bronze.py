@@ -58,7 +58,7 @@ def store_and_set_aside(store: Callable[[], None], refused: DataFrame, branch: B
 
 
 def records_of(branch: Branch, name: str) -> DataFrame:
-    """A name's bronze records. Files are sorted by key, so the scan skips those of other names."""
+    """A name's bronze records. Files are sorted by key, so the scan can skip most of each."""
     under_name = F.col("object_key").startswith(f"{branch.asset.label}/{name}/")
     return branch.bronze.read().where(under_name & (F.col(branch.asset.name) == name))
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.assets import ASSET_CLASSES
 from quoteloom.functions.utc import utc_date
 from quoteloom.plans.records import record_objects
-from quoteloom.session import materialize
+from quoteloom.session import cached, materialize
+from quoteloom.sources.buckets import Bucket
 from quoteloom.sources.datasets import OBJECT_SCHEMA
 from quoteloom.sources.table import Table
 
@@ -24,13 +26,22 @@ def packed_objects(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, key, F.concat_ws("-", *_DAY), prearranged=True)
 
 
+def pack_bucket(bucket: Bucket, packed: Table) -> None:
+    """Pack what is new in a bucket. Only those objects are fetched, and only once."""
+    for asset in ASSET_CLASSES:
+        listed = _with_day(bucket.listing(asset.label))
+        new = listed.join(packed.read(), packed.key, "left_anti")
+        with cached(bucket.fetch(new)) as objects:
+            pack(objects, packed)
+
+
 def pack(objects: DataFrame, packed: Table, file_bytes: int = FILE_BYTES) -> None:
     """Pack the objects that are not packed yet, leaving the source as it is.
 
     A day that gains objects is packed anew, so that it stays at a few files however many runs
     have added to it.
     """
-    rows = record_objects(objects).withColumn("stored_day", utc_date("last_modified"))
+    rows = _with_day(objects)
     days = None
     if not packed.is_empty():
         rows = rows.join(packed.matching(rows), packed.key, "left_anti")
@@ -65,3 +76,7 @@ def manifest(packed: Table) -> DataFrame:
         F.max("last_key").alias("last_key"),
         F.count("*").alias("file_count"),
     )
+
+
+def _with_day(objects: DataFrame) -> DataFrame:
+    return record_objects(objects).withColumn("stored_day", utc_date("last_modified"))

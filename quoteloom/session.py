@@ -41,6 +41,12 @@ def build_session(
     return spark
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with ``prefix``, by the rest of their names."""
+    found = spark.conf.getAll.items()
+    return {name.removeprefix(prefix): value for name, value in found if name.startswith(prefix)}
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process rather than on a cluster."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

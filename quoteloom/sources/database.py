@@ -15,7 +15,7 @@ from itertools import pairwise
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.session import is_single_process
+from quoteloom.session import is_single_process, settings_under
 
 SETTING_PREFIX = "spark.quoteloom.jdbc."
 
@@ -59,11 +59,7 @@ class Database:
     @classmethod
     def configured(cls, spark: SparkSession) -> Database | None:
         """The database named by the ``spark.quoteloom.jdbc.*`` settings, if they give a ``url``."""
-        settings = {
-            name.removeprefix(SETTING_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTING_PREFIX)
-        }
+        settings = settings_under(spark, SETTING_PREFIX)
         if "url" not in settings:
             return None
         url, connections = settings.pop("url"), settings.pop("connections", cls.connections)

@@ -13,18 +13,19 @@ packs small segments as they pile up, so a stream can write every minute for as
 
 from __future__ import annotations
 
-import json
 import posixpath
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteloom.session import cached
+from quoteloom.sources.commits import Commits, Snapshot, period_of, periods_in, within
 from quoteloom.sources.files import Folder
 
 Precedence = Callable[[Column, Column], Column]
@@ -34,36 +35,12 @@ Precedence = Callable[[Column, Column], Column]
 UNDATED = "undated"
 
 _WHOLE = "all"
-_CARRIED = "write_id string, period string"
 
 # A write packs the segments of a period that are under this size, once there are this many.
 _SMALL_BYTES = 64 * 1024 * 1024
 PILE = 16
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table, as its commit file states it.
-
-    Attributes:
-        segments: the folders that make up the table, with their size in bytes.
-        position: how far the table has followed its source, usually another table's version.
-        added: the segments in which this version brought new rows.
-        revised: the periods in which this version replaced or dropped stored rows.
-    """
-
-    version: int = 0
-    schema: str = ""
-    segments: dict[str, int] = field(default_factory=dict)
-    position: int = 0
-    added: list[str] = field(default_factory=list)
-    revised: list[str] = field(default_factory=list)
-
-    @property
-    def periods(self) -> set[str]:
-        return _periods(self.segments)
-
-
 @dataclass(frozen=True)
 class Changes:
     """What happened to a table since a follower last looked.
@@ -105,7 +82,7 @@ class Table:
         self._period = period
         self._prearranged = prearranged
         self._folder = Folder(spark, path)
-        self._latest = Snapshot()
+        self._commits = Commits(self._folder)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -126,17 +103,7 @@ class Table:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, or else the latest committed one."""
-        if version is not None:
-            return self._load(version)
-        # Versions are consecutive, so a few probes find the last without listing them all.
-        version, stride = self._latest.version, 1
-        while stride:
-            if self._folder.exists(_commit_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        self._latest = self._load(version)
-        return self._latest
+        return self._commits.latest() if version is None else self._commits.load(version)
 
     def exists(self) -> bool:
         return self.snapshot().version > 0
@@ -146,7 +113,7 @@ class Table:
 
     def read(self, periods: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all periods. Later commits do not change the frame returned."""
-        return self._conform(self._scan(_within(self.snapshot(version).segments, periods)))
+        return self._conform(self._scan(within(self.snapshot(version).segments, periods)))
 
     def changes_for(self, follower: Table) -> Changes | None:
         """What ``follower`` has not yet taken from this table; None if it is up to date.
@@ -166,13 +133,13 @@ class Table:
         if since == 0:
             revised, segments = set(), list(latest.segments)
         else:
-            commits = [self._load(version) for version in range(since + 1, latest.version + 1)]
+            commits = [self.snapshot(version) for version in range(since + 1, latest.version + 1)]
             revised = {period for commit in commits for period in commit.revised}
             added = {segment for commit in commits for segment in commit.added}
-            unseen = set(latest.segments) - set(self._load(since).segments)
-            segments = _within(added, _periods(added) - revised) + _within(unseen, revised)
+            unseen = set(latest.segments) - set(self.snapshot(since).segments)
+            segments = within(added, periods_in(added) - revised) + within(unseen, revised)
         rows = self._conform(self._scan(segments))
-        return Changes(latest.version, rows, _periods(segments) | revised, revised)
+        return Changes(latest.version, rows, periods_in(segments) | revised, revised)
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods in which the keys of ``rows`` fall."""
@@ -231,12 +198,19 @@ class Table:
         base, rows = self.snapshot(), self._conform(rows)
         if not base.segments:
             return self._stage(base, rows, [], position)
-        with cached(rows), cached(self._contested(base, rows, precedence, drop)) as contested:
-            beaten, standing = contested.where("beaten"), contested.where("NOT beaten")
-            outdated = [segment for (segment,) in beaten.select("segment").distinct().collect()]
-            winners = rows.join(standing.select(*self.key), self.key, "left_anti")
-            survivors = self._scan(outdated).join(beaten.select(*self.key), self.key, "left_anti")
-            merged = winners.unionByName(self._conform(survivors))
+        claims = self._keyed(rows, "_incoming")
+        if drop is not None:
+            claims = claims.unionByName(drop.select(*self.key), allowMissingColumns=True)
+        gives_way = _gives_way(precedence)
+
+        with (
+            cached(claims.withColumn("_claimed", F.lit(True))) as claims,
+            cached(self._contested(base, claims, gives_way)) as contested,
+        ):
+            beaten = contested.where("_beaten").select("_segment").distinct()
+            outdated = [segment for (segment,) in beaten.collect()]
+            settled = contested.where(~F.col("_segment").isin(outdated)).select(*self.key)
+            merged = self._merged(outdated, claims.join(settled, self.key, "left_anti"), gives_way)
             return self._stage(base, merged, outdated, position)
 
     def replace(
@@ -247,84 +221,68 @@ class Table:
     ) -> None:
         """Make ``rows`` the whole content of some or all periods; others stay as they are."""
         base = self.snapshot()
-        staged = self._stage(base, rows, _within(base.segments, periods), position)
-        if periods is not None and (strays := _periods(staged.added) - set(periods)):
+        staged = self._stage(base, rows, within(base.segments, periods), position)
+        if periods is not None and (strays := periods_in(staged.added) - set(periods)):
             raise ValueError(f"rows fall outside the periods to replace: {sorted(strays)}")
         self.commit(staged)
 
-    def compact(self, pile: int = 2) -> None:
-        """Pack the small segments of each period that has ``pile``. Followers see no change."""
-        base = self.snapshot()
-        if base.version:
-            following = Snapshot(base.version + 1, self.schema, base.segments, base.position)
-            self.commit(self._packed(following, pile))
-
     def obsolete_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the latest ``keep_versions`` needs, so they may be deleted.
 
         Ask between writes: one that is under way looks the same as one that died.
         """
         latest = self.snapshot().version
-        kept = map(self._load, [*range(max(1, latest - keep_versions + 1), latest), latest])
+        kept = map(self.snapshot, [*range(max(1, latest - keep_versions + 1), latest), latest])
         needed = {segment for version in kept for segment in [*version.segments, *version.added]}
         writes = self._folder.names("data") if self._folder.exists("data") else []
         stored = (segment for write in writes for segment in self._segments_of(write))
         return [f"{self.path}/data/{segment}" for segment in stored if segment not in needed]
 
     def commit(self, staged: Snapshot) -> None:
-        """Show a staged version to readers, unless the table exists and it changes nothing.
+        """Show a staged version to readers; raises ``FileExistsError`` if writers overlap."""
+        self._commits.add(staged)
+
+    def _contested(self, base: Snapshot, claims: DataFrame, gives_way: Column) -> DataFrame:
+        """Key and segment of each stored row that is claimed, and whether it is ``_beaten``."""
+        nearby = self._scan(within(base.segments, self.periods_of(claims)))
+        pairs = self._keyed(nearby, "_stored", "_segment").join(claims, self.key)
+        return pairs.select(*self.key, "_segment", gives_way.alias("_beaten"))
 
-        Raises ``FileExistsError`` if another write was committed after it was staged.
+    def _merged(self, segments: Sequence[str], claims: DataFrame, gives_way: Column) -> DataFrame:
+        """The rows of some segments with the claims applied.
+
+        Each key is decided here once and for all. It therefore stays unique even if an executor
+        is lost and the claims are recomputed with other last digits than they had before.
         """
-        base = self._load(staged.version - 1)
-        if base.version and base.schema != staged.schema:
-            raise ValueError(f"{self.path} has other columns: {base.schema}")
-        changed = (staged.segments, staged.position) != (base.segments, base.position)
-        if changed or not base.version:
-            self._folder.create_text(_commit_file(staged.version), json.dumps(asdict(staged)))
-            self._latest = staged
-
-    def _contested(
-        self, base: Snapshot, rows: DataFrame, precedence: Precedence | None, drop: DataFrame | None
-    ) -> DataFrame:
-        """Key and segment of each stored row that an upsert meets, and whether it is ``beaten``."""
-        incoming, stored = F.col("_incoming"), F.struct(*rows.columns)
-        claims = rows.select(*self.key, F.struct(*rows.columns).alias("_incoming"))
-        if drop is not None:
-            claims = claims.unionByName(drop.select(*self.key), allowMissingColumns=True)
-        wins = precedence(incoming, stored) if precedence else ~incoming.eqNullSafe(stored)
-        return (
-            self._scan(_within(base.segments, self.periods_of(claims)))
-            .join(claims, self.key)
-            .select(
-                *self.key,
-                F.format_string("write_id=%s/period=%s", "write_id", "period").alias("segment"),
-                (incoming.isNull() | wins.eqNullSafe(True)).alias("beaten"),
-            )
-        )
+        pairs = self._keyed(self._scan(segments), "_stored").join(claims, self.key, "full")
+        row = F.when(gives_way, F.col("_incoming")).otherwise(F.col("_stored"))
+        return pairs.select(row.alias("row")).where(F.col("row").isNotNull()).select("row.*")
+
+    def _keyed(self, rows: DataFrame, name: str, *others: str) -> DataFrame:
+        """Each row's key, and the whole row as a struct called ``name``."""
+        return rows.select(*self.key, F.struct(*self._fields.names).alias(name), *others)
 
     def _stage(
         self, base: Snapshot, rows: DataFrame, outdated: list[str], position: int | None
     ) -> Snapshot:
         added = self._write(rows, rebalance=not self._prearranged)
-        staged = Snapshot(
+        return Snapshot(
             version=base.version + 1,
             schema=self.schema,
-            segments=_without(base.segments, outdated) | added,
+            segments=self._packed(_without(base.segments, outdated) | added),
             position=base.position if position is None else position,
             added=list(added),
-            revised=sorted(_periods(outdated)),
+            revised=sorted(periods_in(outdated)),
         )
-        return self._packed(staged, PILE)
 
-    def _packed(self, staged: Snapshot, pile: int) -> Snapshot:
-        small = [segment for segment, size in staged.segments.items() if size < _SMALL_BYTES]
-        counts = Counter(map(_period_of, small))
-        piled = [segment for segment in small if counts[_period_of(segment)] >= pile]
+    def _packed(self, segments: dict[str, int]) -> dict[str, int]:
+        """The same rows, with each pile of small segments rewritten as one."""
+        small = [segment for segment, size in segments.items() if size < _SMALL_BYTES]
+        counts = Counter(map(period_of, small))
+        piled = [segment for segment in small if counts[period_of(segment)] >= PILE]
         if not piled:
-            return staged
-        packed = self._write(self._scan(piled), rebalance=True)
-        return replace(staged, segments=_without(staged.segments, piled) | packed)
+            return segments
+        return _without(segments, piled) | self._write(self._scan(piled), rebalance=True)
 
     def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, int]:
         write = f"write_id={uuid.uuid4().hex}"
@@ -341,49 +299,37 @@ class Table:
         return [f"{write}/{name}" for name in names if name.startswith("period=")]
 
     def _scan(self, segments: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_CARRIED}")
-        if segments:
-            reader = reader.option("basePath", f"{self.path}/data")
-            return reader.parquet(*(f"{self.path}/data/{segment}" for segment in segments))
-        fields = StructType.fromDDL(f"{self.schema}, {_CARRIED}")
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in fields]
-        return self.spark.range(1).select(*nulls).limit(0)
+        """The rows of some segments, each with the ``_segment`` that it lies in."""
+        if not segments:
+            nulls = [F.lit(None).cast(c.dataType).alias(c.name) for c in self._fields]
+            return self.spark.range(1).select(*nulls, F.lit("").alias("_segment")).limit(0)
+        reader = self.spark.read.schema(f"{self.schema}, write_id string, period string")
+        reader = reader.option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*(f"{self.path}/data/{segment}" for segment in segments))
+        segment = F.concat(F.lit("write_id="), "write_id", F.lit("/period="), "period")
+        return rows.withColumn("_segment", segment)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bind columns by name, in the table's order and types."""
-        fields = StructType.fromDDL(self.schema)
         return rows.selectExpr(
-            *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in fields)
+            *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self._fields)
         )
 
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def _period_text(self) -> Column:
         if self._period is None:
             return F.lit(_WHOLE)
         return F.coalesce(self._period.cast("string"), F.lit(UNDATED))
 
-    def _load(self, version: int) -> Snapshot:
-        latest = self._latest
-        if version == latest.version:
-            return latest
-        if version == 0:
-            return Snapshot()
-        return Snapshot(**json.loads(self._folder.read_text(_commit_file(version))))
-
-
-def _commit_file(version: int) -> str:
-    return f"commits/{version:010d}.json"
-
-
-def _period_of(segment: str) -> str:
-    return segment.rpartition("period=")[2]
-
-
-def _periods(segments: Iterable[str]) -> set[str]:
-    return {_period_of(segment) for segment in segments}
-
 
-def _within(segments: Iterable[str], periods: Collection[str] | None) -> list[str]:
-    return [segment for segment in segments if periods is None or _period_of(segment) in periods]
+def _gives_way(precedence: Precedence | None) -> Column:
+    """Whether a key's ``_stored`` row makes way for its ``_incoming`` one, or for none if null."""
+    incoming, stored = F.col("_incoming"), F.col("_stored")
+    wins = precedence(incoming, stored) if precedence else ~incoming.eqNullSafe(stored)
+    return stored.isNull() | (F.col("_claimed") & (incoming.isNull() | wins))
 
 
 def _without(sizes: dict[str, int], segments: Iterable[str]) -> dict[str, int]:

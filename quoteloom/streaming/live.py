@@ -29,24 +29,22 @@ from quoteloom.session import cached
 from quoteloom.sources.table import Changes, Table
 from quoteloom.streaming.runner import start_batches
 
-GOLD_DATASETS = ("kpi", "treemap", "candlestick")
-
 
 def keep_live(
     messages: DataFrame,
     branch: LiveBranch,
     progress: str,
     every: str | None = None,
-    datasets: Sequence[str] = GOLD_DATASETS,
+    gold_tables: Sequence[Table] | None = None,
 ) -> StreamingQuery:
-    """Keep silver and the chosen gold ``datasets`` current; invalid messages are set aside."""
+    """Keep silver and all or some ``gold_tables`` current; invalid messages are set aside."""
     asset = branch.asset
     known = {
-        "kpi": (branch.kpi, gold.update_kpi),
-        "treemap": (branch.treemap, _mirror_treemap),
-        "candlestick": (branch.candlestick, _mirror_candles),
+        branch.kpi: gold.update_kpi,
+        branch.treemap: _mirror_treemap,
+        branch.candlestick: _mirror_candles,
     }
-    updates = dict(known[dataset] for dataset in datasets)
+    updates = {t: known[t] for t in (branch.gold_tables if gold_tables is None else gold_tables)}
 
     def store(quotes: DataFrame) -> None:
         earliest = first_per_key(quotes, asset.key, *ARRIVAL)

@@ -16,6 +16,7 @@ from quoteloom.plans.lakehouse import LiveBranch
 from quoteloom.plans.records import ARRIVAL
 from quoteloom.session import run_folder
 from quoteloom.sources.datasets import stream_messages, stream_polls, table_path
+from quoteloom.sources.table import Table
 from quoteloom.streaming.delivery import DeliveryAudit
 from quoteloom.streaming.live import keep_cards, keep_live, live_cards
 from quoteloom.streaming.moves import MoveAlerts
@@ -28,12 +29,14 @@ from quoteloom.streaming.watermarked import distinct_coin_quotes, minute_candles
 
 def stream_stocks_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock messages streamed into silver: each symbol and time once, with no lateness limit."""
-    return _live(spark, data_dir, STOCKS, []).silver.read().drop(*ARRIVAL)
+    branch = _new_branch(spark, STOCKS)
+    _catch_up(branch, data_dir, [])
+    return branch.silver.read().drop(*ARRIVAL)
 
 
 def stream_stocks_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock KPI cards kept live; an older quote that comes later replaces none."""
-    branch = LiveBranch(spark, run_folder(spark, "live-cards"), STOCKS)
+    branch = _new_branch(spark, STOCKS)
     messages = stream_messages(spark, data_dir, STOCKS)
     keep_cards(messages, branch, f"{branch.root}/progress").awaitTermination()
     return live_cards(branch).read().drop(*ARRIVAL)
@@ -41,19 +44,24 @@ def stream_stocks_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stocks_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock treemap kept live as the latest market day moves on."""
-    return _live(spark, data_dir, STOCKS, ["treemap"]).treemap.read().drop("price_day")
+    branch = _new_branch(spark, STOCKS)
+    _catch_up(branch, data_dir, [branch.treemap])
+    return branch.treemap.read().drop("price_day")
 
 
 def stream_stocks_candlestick(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily stock candles kept live; ``shown`` marks each stock's twelve latest."""
-    candles = _live(spark, data_dir, STOCKS, ["candlestick"]).candlestick.read()
+    branch = _new_branch(spark, STOCKS)
+    _catch_up(branch, data_dir, [branch.candlestick])
     recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("candle_time")))
-    return candles.withColumn("shown", recency <= gold.CHART_DAYS)
+    return branch.candlestick.read().withColumn("shown", recency <= gold.CHART_DAYS)
 
 
 def stream_crypto_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coin branch as one stream into silver, cards and treemap; gives cards with tiles."""
-    return gold.dashboard(_live(spark, data_dir, CRYPTO, ["kpi", "treemap"]))
+    branch = _new_branch(spark, CRYPTO)
+    _catch_up(branch, data_dir, branch.gold_tables)
+    return gold.dashboard(branch)
 
 
 def stream_crypto_dedupe_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +124,13 @@ def _both_topics(
     return {asset: stream_messages(spark, data_dir, asset, paced) for asset in ASSET_CLASSES}
 
 
-def _live(
-    spark: SparkSession, data_dir: str, asset: AssetClass, datasets: Sequence[str]
-) -> LiveBranch:
-    branch = LiveBranch(spark, run_folder(spark, f"live-{asset.label}"), asset)
-    messages = stream_messages(spark, data_dir, asset)
-    keep_live(messages, branch, f"{branch.root}/progress", datasets=datasets).awaitTermination()
-    return branch
+def _new_branch(spark: SparkSession, asset: AssetClass) -> LiveBranch:
+    return LiveBranch(spark, run_folder(spark, f"live-{asset.label}"), asset)
+
+
+def _catch_up(branch: LiveBranch, data_dir: str, tables: Sequence[Table]) -> None:
+    messages = stream_messages(branch.spark, data_dir, branch.asset)
+    keep_live(messages, branch, f"{branch.root}/progress", gold_tables=tables).awaitTermination()
 
 
 def _appended(

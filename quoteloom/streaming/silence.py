@@ -26,13 +26,15 @@ from quoteloom.streaming.runner import append_to_folder
 
 ship_with_tasks(__name__)
 
+SILENCE_SECONDS = 15 * MINUTE
+
 _EVENT_SCHEMA = "asset_class string, asset string, event string, last_seen bigint, at bigint"
 _STATE_SCHEMA = "last_seen bigint, alerted boolean"
 
 
 def silence_events(
     topics: Mapping[AssetClass, DataFrame],
-    silence_seconds: float = 15 * MINUTE,
+    silence_seconds: float = SILENCE_SECONDS,
     grace_seconds: float = MINUTE,
 ) -> DataFrame:
     """A stream of ``event`` 'raised' and 'cleared', by turns for each asset.
@@ -71,12 +73,16 @@ def silence_events(
 
 
 def watch_silences(
-    topics: Mapping[AssetClass, DataFrame], path: str, progress: str, every: str | None = None
+    topics: Mapping[AssetClass, DataFrame],
+    path: str,
+    progress: str,
+    every: str | None = None,
+    silence_seconds: float = SILENCE_SECONDS,
 ) -> StreamingQuery:
     """Append the silence events to a folder, at an interval or until the topics are worked off."""
     if every:
-        return append_to_folder(silence_events(topics), path, progress, every)
-    events = silence_events(topics, grace_seconds=0)
+        return append_to_folder(silence_events(topics, silence_seconds), path, progress, every)
+    events = silence_events(topics, silence_seconds, grace_seconds=0)
     return _stop_when_idle(append_to_folder(events, path, progress, "0 seconds"))
 
 

@@ -46,6 +46,13 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     _assert_same_rows(_rows(actual), _rows(expected))
 
 
+def assert_one_message_per_timely_key(coin_quotes: DataFrame, data_dir: str) -> None:
+    """Which of a key's timely messages is kept is open; that there is just one is not."""
+    kept, timely = rows_of(coin_quotes), set(_rows(defined(data_dir, "timely_coin_quotes")))
+    assert sorted(row[:2] for row in kept) == sorted({row[:2] for row in timely})
+    assert set(kept) <= timely
+
+
 def eventually(holds: Callable[[], bool], seconds: float = 120) -> None:
     """Wait for something that a running stream is to bring about."""
     deadline = time.monotonic() + seconds

@@ -9,13 +9,16 @@ import pytest
 
 from quoteloom import build_session
 from quoteloom.sources.database import Database
-from quoteloom.sources.table import Table
 from tests.awkward import awkward_tables
 from tests.samples import write_tables
 
 # On tiny inputs start-up costs are all there is, and these settings cut them.
 _QUICK_START = {
     "spark.sql.shuffle.partitions": "3",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn1g"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
@@ -30,7 +33,6 @@ def spark(tmp_path_factory):
     settings = {
         **_QUICK_START,
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -67,37 +69,6 @@ def database(spark) -> Iterator[Database]:
         yield embedded
 
 
-@pytest.fixture
-def despite_stops(monkeypatch) -> Callable[[Callable[[], object]], int]:
-    """Runs a job that dies once before each of its commits, again and again until it gets through.
-
-    Gives the number of times that it died.
-    """
-    commit, attempted = Table.commit, set()
-
-    def commit_at_second_attempt(table, staged):
-        if (table.path, staged.version) not in attempted:
-            attempted.add((table.path, staged.version))
-            raise InterruptedError("stopped before the commit")
-        commit(table, staged)
-
-    def run(job: Callable[[], object]) -> int:
-        stops = 0
-        with monkeypatch.context() as patch:
-            patch.setattr(Table, "commit", commit_at_second_attempt)
-            while True:
-                known = len(attempted)
-                try:
-                    job()
-                    return stops
-                except Exception:
-                    if len(attempted) == known:
-                        raise
-                    stops += 1
-
-    return run
-
-
 @pytest.fixture
 def settings(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Sets session settings that the session does not have, for one test."""

@@ -76,7 +76,7 @@ def test_only_replaced_folders_are_listed_as_obsolete(spark, tmp_path, run, caps
         ("stream gold --asset crypto --data @/data", "gold_crypto_kpi", 1),
         ("stream cards --data @/data", "gold_stocks_kpi", 1),
         ("stream sliding-volatility --data @/data", "windows", 8),
-        ("stream feed-sessions --data @/data", "sessions", 2),
+        ("stream feed-sessions --data @/data --limit-seconds 86400", "sessions", 1),
         ("stream ingest-monitor --data @/data", "hours", 4),
         ("stream move-alerts --data @/data", "alerts", 2),
         ("stream delivery-audit --data @/data", "verdicts", 2),

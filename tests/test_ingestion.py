@@ -25,6 +25,7 @@ from quoteloom.sources.datasets import (
 from quoteloom.sources.topics import FolderTopic, KafkaTopic, to_kafka_records
 from tests.compare import assert_rows, rows_of
 from tests.samples import at, bucket, epoch, frame, stock_json, stock_object, write_tables
+from tests.stops import stops_before_every_commit
 
 NOON = at(hours=12)
 SECOND = epoch(NOON)
@@ -89,9 +90,7 @@ def test_defaults_enter_the_bronze_key_but_not_the_body(spark, branch):
     assert_rows(branch.bronze.read().select("object_key", "body"), zip(keys, bodies))
 
 
-def test_the_last_message_holds_a_key_and_bad_ones_are_set_aside_once(
-    spark, tmp_path, branch, despite_stops
-):
+def test_the_last_message_holds_a_key_and_bad_ones_are_set_aside_once(spark, tmp_path, branch):
     first, middle, last = ((n, 0, at(1, seconds=n), stock_json("A", NOON, n)) for n in (1, 2, 3))
     other, broken = (1, 1, NOON, stock_json("B", NOON)), (2, 1, NOON, '{"c": ')
 
@@ -101,7 +100,8 @@ def test_the_last_message_holds_a_key_and_bad_ones_are_set_aside_once(
 
     for batch in ([first, other, broken, broken], [last, broken], [middle, first]):
         write_tables(tmp_path, stock_messages=batch)
-        despite_stops(consume)
+        with stops_before_every_commit() as persist:
+            assert persist(consume, tmp_path)
 
     assert_rows(branch.bronze.read().select("body"), [(last[3],), (other[3],)])
     assert_rows(records_of(branch, "A").select("body"), [(last[3],)])

@@ -1,4 +1,4 @@
-"""Whole runs: repeated, stopped midway, failing in one branch, and on a schedule."""
+"""Whole runs: repeated, failing in one branch, and on a schedule."""
 
 from __future__ import annotations
 
@@ -9,31 +9,14 @@ from pathlib import Path
 import pytest
 
 from quoteloom import CRYPTO, STOCKS
-from quoteloom.plans import gold, refresh
+from quoteloom.plans import refresh
 from quoteloom.plans.lakehouse import Branch
 from quoteloom.sources.buckets import TableBucket
 from quoteloom.sources.datasets import stream_polls
-from tests.awkward import awkward_tables
-from tests.compare import assert_rows, assert_same, defined, eventually, rows_of
+from tests.compare import assert_rows, eventually, rows_of
 from tests.samples import at, bucket, coin_object, epoch, stock_object, write_tables
 
 
-def test_runs_that_stop_before_every_commit_end_like_one_clean_run(
-    spark, tmp_path, awkward_dir, despite_stops
-):
-    objects = sorted(awkward_tables()["bronze_objects"], key=lambda row: (row[1], row[0]))
-
-    def run(seen):
-        refresh.refresh(Branch(spark, str(tmp_path), CRYPTO), bucket(spark, seen))
-
-    assert despite_stops(lambda: run(objects[: len(objects) // 2])) >= 5
-    assert despite_stops(lambda: run(objects)) >= 5
-
-    branch = Branch(spark, str(tmp_path), CRYPTO)
-    assert_same(branch.raw.read().drop("last_modified"), defined(awkward_dir, "crypto_raw_load"))
-    assert_same(gold.dashboard(branch), defined(awkward_dir, "crypto_refresh"))
-
-
 def test_a_run_with_nothing_new_writes_nothing(spark, tmp_path):
     branches = refresh.market_branches(spark, str(tmp_path))
     objects = bucket(spark, [stock_object("A", at()), stock_object("B", at(), price=0)])

@@ -1,29 +1,27 @@
-"""Batch borders, the order of reading, stops and replays change no streaming result."""
+"""Streams at their edges: messages out of order, the lateness limit, and the wall clock."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from itertools import batched
 
 import pytest
 
-from quoteloom import ASSET_CLASSES, CRYPTO, STOCKS
-from quoteloom.definitions import sql_for
+from quoteloom import CRYPTO, STOCKS
 from quoteloom.plans import gold
 from quoteloom.plans.lakehouse import LiveBranch
-from quoteloom.plans.records import ARRIVAL
-from quoteloom.sources.datasets import stream_messages, stream_polls, table_path
+from quoteloom.sources.datasets import stream_messages
 from quoteloom.streaming import queries
-from quoteloom.streaming.delivery import DeliveryAudit
-from quoteloom.streaming.live import keep_cards, keep_live, live_cards
-from quoteloom.streaming.moves import MoveAlerts
-from quoteloom.streaming.replay import replay_in_order
+from quoteloom.streaming.live import keep_live
 from quoteloom.streaming.runner import append_to_folder
 from quoteloom.streaming.silence import silence_events
-from quoteloom.streaming.tallies import FeedSessions, IngestMonitor, SlidingVolatility
-from quoteloom.streaming.watermarked import distinct_coin_quotes, minute_candles
-from tests.awkward import awkward_tables
-from tests.compare import assert_rows, assert_same, defined, eventually, rows_of, run_sql
+from tests.compare import (
+    assert_one_message_per_timely_key,
+    assert_rows,
+    assert_same,
+    defined,
+    eventually,
+    rows_of,
+)
 from tests.samples import at, coin_json, epoch, stock_json, write_tables
 
 
@@ -37,41 +35,6 @@ def topic(spark, tmp_path):
     return lambda asset: stream_messages(spark, str(tmp_path), asset)
 
 
-@pytest.fixture
-def in_instalments(tmp_path, despite_stops):
-    """Runs a job on the awkward tables in two halves, in no order of time, dying at each commit."""
-
-    def run(start, *tables: str) -> None:
-        everything = awkward_tables()
-        halves = [batched(everything[table], len(everything[table]) // 2 + 1) for table in tables]
-        for parts in zip(*halves):
-            write_tables(tmp_path, **dict(zip(tables, parts)))
-            assert despite_stops(lambda: start().awaitTermination())
-
-    return run
-
-
-def test_live_stock_tables(spark, root, topic, in_instalments, awkward_dir):
-    branch = LiveBranch(spark, root, STOCKS)
-    in_instalments(lambda: keep_live(topic(STOCKS), branch, f"{root}/progress"), "stock_messages")
-
-    assert_same(branch.silver.read().drop(*ARRIVAL), defined(awkward_dir, "stream_stocks_silver"))
-    assert_same(branch.kpi.read(), defined(awkward_dir, "stream_stocks_kpi"))
-    tiles = defined(awkward_dir, "stream_stocks_treemap")
-    assert_same(branch.treemap.read().drop("price_day"), tiles)
-    candles = defined(awkward_dir, "stream_stocks_candlestick")
-    assert_same(branch.candlestick.read(), candles.drop_columns("shown"))
-    refused = f"""
-        SELECT DISTINCT msg_offset, msg_partition, broker_time, payload, reason
-        FROM ({sql_for("decoded_messages")}) WHERE asset_class = 'stocks' AND reason IS NOT NULL
-    """
-    assert_same(branch.dead_letters.read(), run_sql(awkward_dir, refused))
-
-    versions = [table.snapshot().version for table in branch.tables]
-    keep_live(topic(STOCKS), branch, f"{root}/progress-from-scratch").awaitTermination()
-    assert [table.snapshot().version for table in branch.tables] == versions
-
-
 def test_an_earlier_message_read_later_takes_its_quote_back_to_another_day(
     spark, tmp_path, root, topic
 ):
@@ -84,73 +47,11 @@ def test_an_earlier_message_read_later_takes_its_quote_back_to_another_day(
     assert_rows(shown, [(at().date(), 5.0, 5.0)])
 
 
-def test_live_cards(spark, root, topic, in_instalments, awkward_dir):
-    branch = LiveBranch(spark, root, STOCKS)
-    in_instalments(lambda: keep_cards(topic(STOCKS), branch, f"{root}/progress"), "stock_messages")
-    assert_same(live_cards(branch).read().drop(*ARRIVAL), defined(awkward_dir, "stream_stocks_kpi"))
-
-
-@pytest.mark.parametrize(
-    "job, asset, name",
-    [
-        (SlidingVolatility, CRYPTO, "stream_sliding_volatility"),
-        (FeedSessions, STOCKS, "stream_feed_sessions"),
-        (MoveAlerts, STOCKS, "stream_move_alerts"),
-    ],
-)
-def test_jobs_on_one_topic(spark, root, topic, in_instalments, awkward_dir, job, asset, name):
-    in_instalments(lambda: job(spark, root).start(topic(asset)), asset.messages)
-    assert_same(job(spark, root).read(), defined(awkward_dir, name))
-
-
-def test_ingest_monitor(spark, root, topic, in_instalments, awkward_dir):
-    job, tables = IngestMonitor(spark, root), [asset.messages for asset in ASSET_CLASSES]
-    in_instalments(lambda: job.start({asset: topic(asset) for asset in ASSET_CLASSES}), *tables)
-    assert_same(job.read(), defined(awkward_dir, "stream_ingest_monitor"))
-
-
-def test_delivery_audit(spark, tmp_path, root, topic, in_instalments, awkward_dir):
-    job = DeliveryAudit(spark, root)
-
-    def start():
-        return job.start(stream_polls(spark, str(tmp_path), STOCKS), topic(STOCKS))
-
-    in_instalments(start, "stock_polls", "stock_messages")
-    assert_same(job.verdicts.read(), defined(awkward_dir, "stream_delivery_audit"))
-
-
-def replayed(spark, data_dir, root, asset, transform):
-    """What a stream appends over several restarts, and how many keys it remembers at the end."""
-    runs = []
-
-    def consume(messages):
-        runs.append(append_to_folder(transform(messages), f"{root}/rows", f"{root}/progress"))
-        return runs[-1]
-
-    replay_in_order(spark, table_path(data_dir, asset.messages), consume, slice_rows=400)
-    assert len(runs) >= 3
-    remembered = sum(state.numRowsTotal for state in runs[-1].lastProgress.stateOperators)
-    return spark.read.parquet(f"{root}/rows"), remembered
-
-
-def test_minute_candles_are_final_and_forgotten(spark, root, awkward_dir):
-    candles, remembered = replayed(spark, awkward_dir, root, STOCKS, minute_candles)
-    assert_same(candles, defined(awkward_dir, "stream_minute_candles"))
-    assert remembered < 20
-
-
-def assert_one_message_per_timely_key(quotes, data_dir):
-    columns = ["crypto", "last_updated_at", "usd", "usd_market_cap"]
-    timely = {tuple(row.values()) for row in defined(data_dir, "timely_coin_quotes").to_pylist()}
-    kept = rows_of(quotes, *columns)
-    assert sorted(row[:2] for row in kept) == sorted({row[:2] for row in timely})
-    assert set(kept) <= timely
-
-
-def test_coin_quotes_come_once_although_old_keys_are_forgotten(spark, root, awkward_dir):
-    quotes, remembered = replayed(spark, awkward_dir, root, CRYPTO, distinct_coin_quotes)
-    assert_one_message_per_timely_key(quotes, awkward_dir)
-    assert remembered < 20
+def test_a_minute_closes_exactly_twenty_minutes_after_its_end(spark, tmp_path):
+    times = [at(seconds=59), at(seconds=60), at(minutes=21)]
+    messages = [(offset, 0, time, stock_json("A", time)) for offset, time in enumerate(times)]
+    candles = queries.stream_minute_candles(spark, write_tables(tmp_path, stock_messages=messages))
+    assert_rows(candles.select("minute_start"), [(at(),)])
 
 
 def test_coin_quotes_come_once_from_a_single_batch(spark, market_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -100,6 +101,17 @@ def test_the_second_of_two_writers_fails_rather_than_undo_the_first(table, price
     assert_rows(table.read(), [(1, "a", 1.0)])
 
 
+def test_a_run_that_overlaps_another_fails_rather_than_repeat_its_rows(spark, table, prices):
+    row, rival = prices((1, "a", 1.0)), Table(spark, table.path, SCHEMA, table.key, F.col("day"))
+    assert table.matching(row).isEmpty()
+    rival.append(row)
+    with pytest.raises(FileExistsError):
+        table.append(row)
+
+    table.insert_absent(prices((1, "a", 1.0), (1, "b", 2.0)))
+    assert_rows(table.read(), [(1, "a", 1.0), (1, "b", 2.0)])
+
+
 def test_replace_empties_its_periods_and_refuses_rows_outside_them(table, prices):
     table.append(prices((1, "a", 1.0), (2, "a", 2.0), (3, "a", 3.0)))
     table.replace(prices((2, "b", 4.0)), {"2", "3"})
@@ -108,10 +120,10 @@ def test_replace_empties_its_periods_and_refuses_rows_outside_them(table, prices
     assert_rows(table.read(), [(1, "a", 1.0), (2, "b", 4.0)])
 
 
-def test_changes_give_each_row_once_even_across_a_compaction(table, prices):
+def test_changes_give_each_row_once_even_after_packing(table, prices, monkeypatch):
+    monkeypatch.setattr("quoteloom.sources.table.PILE", 2)
     table.append(prices((1, "a", 1.0), (2, "a", 2.0)))
     table.append(prices((1, "b", 3.0)))
-    table.compact()
     table.upsert(prices((1, "c", 4.0), (2, "a", 5.0)))
 
     changes = table.changes_since(1)
@@ -122,17 +134,12 @@ def test_changes_give_each_row_once_even_across_a_compaction(table, prices):
         table.changes_since(changes.version + 1)
 
 
-def test_compaction_packs_scattered_periods_and_frees_their_folders(table, prices):
+def test_a_folder_is_obsolete_once_no_kept_version_needs_it(table, prices):
     table.append(prices((1, "a", 1.0), (2, "a", 2.0)))
-    table.append(prices((1, "b", 3.0)))
-    scattered, whole = files(table, 1), files(table, 2)
-    table.compact()
-
-    assert_rows(table.read(), [(1, "a", 1.0), (1, "b", 3.0), (2, "a", 2.0)])
-    assert (len(files(table, 1)), files(table, 2)) == (1, whole)
+    replaced = {Path.from_uri(file).parent for file in files(table, 1)}
+    table.upsert(prices((1, "a", 3.0)))
     assert table.obsolete_folders(keep_versions=2) == []
-    freed = {Path.from_uri(file).parent for file in scattered}
-    assert set(map(Path, table.obsolete_folders(keep_versions=1))) == freed
+    assert set(map(Path, table.obsolete_folders(keep_versions=1))) == replaced
 
 
 def test_small_writes_are_packed_as_they_pile_up_and_still_reach_followers(table, prices):
@@ -152,3 +159,13 @@ def test_a_writer_with_other_columns_is_refused(table, prices):
     table.extended("note string").append(prices((1, "a", 1.0)).withColumn("note", F.lit("keep")))
     with pytest.raises(ValueError, match="other columns"):
         table.upsert(prices((1, "a", 2.0)))
+
+
+def test_keys_stay_unique_if_lost_rows_are_recomputed_with_other_values(spark, table, monkeypatch):
+    """As if every executor were lost after every step, and sums came out in another order."""
+    monkeypatch.setattr("quoteloom.sources.table.cached", nullcontext)
+    keys = spark.range(30).selectExpr("id AS day", "'a' AS name")
+    unsteady = F.expr("rint(double(reflect('java.lang.Math', 'random')))")
+    table.upsert(keys.withColumn("price", F.lit(0.0)))
+    table.upsert(keys.withColumn("price", unsteady))
+    assert_rows(table.read().select("day"), [(day,) for day in range(30)])
