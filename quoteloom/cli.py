@@ -82,13 +82,16 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Carry the rows of existing raw tables to the silver and gold tables."""
+    """Carry the raw tables in --data, or else newly imported rows, to silver and gold."""
     for branch in _branches(spark, args):
-        refresh.refresh_from_raw(branch, _raw(spark, args, branch.asset))
+        if args.data:
+            refresh.refresh_from_raw(branch, _raw(spark, args, branch.asset))
+        else:
+            refresh.refresh_from_imports(branch)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on the topics."""
+    """Run a streaming job on the topics; give each job its own target."""
     _start_stream(spark, args).awaitTermination()
 
 
@@ -130,9 +133,8 @@ def _export_raw(spark: SparkSession, args: Namespace) -> None:
 
 def _import_raw(spark: SparkSession, args: Namespace) -> None:
     """Copy the new raw quotes of the configured database to files."""
-    asset = _ASSETS[args.asset]
-    copy = relational.imported_quotes(spark, args.target, asset)
-    relational.import_new_quotes(_database(spark), asset, copy)
+    for branch in _branches(spark, args):
+        relational.import_new_quotes(_database(spark), branch)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -281,7 +283,7 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "asset data progress", "every", one_of="kafka topics")
     command("ingest", _ingest, "asset target progress", "every", one_of="kafka topics data")
     command("refresh", _refresh, "target", "assets tree objects every")
-    command("load", _load, "data target", "assets loaded-since")
+    command("load", _load, "target", "assets data loaded-since")
     stream = command("stream", _stream, "target", "asset kafka topics data every limit-seconds")
     stream.add_argument("job", choices=STREAM_JOBS)
     command("backfill", _backfill, "data target first-day last-day")
@@ -290,7 +292,7 @@ def _parser() -> argparse.ArgumentParser:
     command("sync-gold", _sync_gold, "target", "assets")
     command("sync-prices", _sync_prices, "data")
     command("export-raw", _export_raw, "asset data", "loaded-since")
-    command("import-raw", _import_raw, "asset target")
+    command("import-raw", _import_raw, "target", "assets")
     command("sql", _sql, "target", "assets output").add_argument("statement")
     query = command("query", _query, "data", "output")
     query.add_argument("name", choices=list(all_queries()), metavar="name")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteloom.assets import CRYPTO, STOCKS, AssetClass
 from quoteloom.functions.utc import from_epoch, utc_date
 from quoteloom.operators.moments import MOMENTS_SCHEMA
-from quoteloom.sources.datasets import MESSAGE_SCHEMA, OBJECT_SCHEMA
+from quoteloom.sources.datasets import MESSAGE_SCHEMA, OBJECT_SCHEMA, raw_table_schema
 from quoteloom.sources.table import Table
 
 ARRIVAL_SCHEMA = "broker_time timestamp, msg_partition bigint, msg_offset bigint"
@@ -66,6 +66,13 @@ class Branch:
         schema = f"object_key string, {self.asset.raw_schema}, last_modified timestamp"
         return self._table(self.asset.raw, schema, ["object_key"], _day_in_key())
 
+    @cached_property
+    def imported(self) -> Table:
+        """The copy of a raw table that lives in a database; ``import_run`` numbers the imports."""
+        schema = f"{raw_table_schema(self.asset)}, import_run int"
+        path = f"{self.root}/imported/{self.asset.raw}"
+        return Table(self.spark, path, schema, ["quote_id"], prearranged=True)
+
     @cached_property
     def silver(self) -> Table:
         """One conformed row per name and time."""
@@ -122,7 +129,7 @@ class Branch:
 
     @property
     def tables(self) -> list[Table]:
-        internal = [self.bronze, self.dead_letters, self.quarantine, self.digest]
+        internal = [self.bronze, self.dead_letters, self.quarantine, self.imported, self.digest]
         return internal + self.published_tables
 
     def register_views(self) -> None:

@@ -204,13 +204,13 @@ def raw_database_transfer(
     spark: SparkSession, data_dir: str, first_run_until: datetime = FIRST_RUN_UNTIL
 ) -> DataFrame:
     """Append raw coin quotes to the database in two parts, importing what is new after each."""
-    copy = relational.imported_quotes(spark, run_folder(spark, "imported-coins"), CRYPTO)
+    branch = _new_branch(spark, CRYPTO)
     raw, early = read_raw(spark, data_dir, CRYPTO), F.col("loaded_at") < first_run_until
     with Database.configured_or_embedded(spark) as database:
         for run, part in enumerate([early, ~early], start=1):
             database.append(raw.where(part), relational.raw_relation(CRYPTO))
-            relational.import_new_quotes(database, CRYPTO, copy, run)
-    return copy.read()
+            relational.import_new_quotes(database, branch, run)
+    return branch.imported.read()
 
 
 def quotes_iso_export(spark: SparkSession, data_dir: str) -> DataFrame:

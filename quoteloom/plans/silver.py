@@ -12,6 +12,7 @@ from quoteloom.functions.numeric import is_finite, round_decimal
 from quoteloom.operators.keyed import first_per_key
 from quoteloom.plans.lakehouse import Branch
 from quoteloom.sources.datasets import read_raw
+from quoteloom.sources.table import Table
 
 # What says which of two raw rows came first: an insertion number, or the bronze object's age.
 BY_INSERTION = ("quote_id",)
@@ -72,9 +73,9 @@ def load_silver(raw: DataFrame, branch: Branch) -> None:
     branch.silver.insert_absent(silver_quotes(raw, branch.asset))
 
 
-def advance_silver(branch: Branch) -> None:
-    """Insert the absent quotes among the rows that the branch's raw table has gained."""
-    changes = branch.raw.changes_for(branch.silver)
+def advance_silver(branch: Branch, raw: Table, load_order: Sequence[str]) -> None:
+    """Insert the absent quotes among the rows that ``raw`` has gained since the last run."""
+    changes = raw.changes_for(branch.silver)
     if changes:
-        quotes = silver_quotes(changes.rows, branch.asset, BY_OBJECT)
+        quotes = silver_quotes(changes.rows, branch.asset, load_order)
         branch.silver.insert_absent(quotes, changes.version)

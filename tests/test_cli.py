@@ -109,12 +109,12 @@ def test_database_commands_use_the_configured_database(spark, tmp_path, run, set
     settings({f"{SETTING_PREFIX}url": database.url})
 
     run("export-raw --asset stocks --data @/data")
-    run("import-raw --asset stocks --target @/copy")
+    run("import-raw --target @/lake")
     run("sync-prices --data @/data")
-    run("load --assets stocks --data @/data --target @/lake")
+    run("load --target @/lake")
     run("sync-gold --target @/lake")
 
     cards = relational.gold_relation(Branch(spark, f"{tmp_path}/lake", STOCKS).kpi, STOCKS)
-    assert Table.open(spark, f"{tmp_path}/copy").read().count() == 2
+    assert Table.open(spark, f"{tmp_path}/lake/silver_stocks").read().count() == 2
     for relation in (relational.LATEST_PRICES, cards):
         assert database.read(relation, relational.NAME_HASH).count() == 1

@@ -47,13 +47,14 @@ def test_address_and_credentials_come_from_settings_and_are_not_printed(spark, s
 
 
 def test_imports_fetch_each_raw_row_once_and_unchanged(spark, tmp_path, database):
-    copy = relational.imported_quotes(spark, str(tmp_path), STOCKS)
+    branch = Branch(spark, str(tmp_path), STOCKS)
     raw = raw_frame(spark, STOCKS, [stock_row(name, at(), 0.1 + 0.2) for name in [None, *NAMES]])
-    relational.import_new_quotes(database, STOCKS, copy)
+    relational.import_new_quotes(database, branch)
     for rows in (raw.where("quote_id <= 4"), raw, raw):
         database.append(rows, relational.raw_relation(STOCKS))
-        relational.import_new_quotes(database, STOCKS, copy)
+        relational.import_new_quotes(database, branch)
 
+    copy = branch.imported
     assert_same(copy.read().drop("import_run"), raw)
     assert_rows(copy.read().groupBy("import_run").count(), [(1, 4), (2, len(NAMES) - 3)])
 
