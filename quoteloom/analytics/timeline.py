@@ -67,7 +67,8 @@ def priced_in_coin(
 ) -> DataFrame:
     """Each stock quote in units of ``coin``, at the coin's latest positive price by then.
 
-    The rate is looked up once per distinct poll time, not once per quote.
+    The rate is looked up once per distinct poll time, not once per quote. Repeats are removed
+    before the join on that time, so it meets at most one quote per stock.
     """
     rates = (
         first_loaded(raw_coins.where(F.col("crypto") == coin), CRYPTO)

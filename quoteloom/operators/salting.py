@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.session import task_count
+
 # Up to this many narrow rows, a few tens of megabytes, are sent to every executor.
 BROADCAST_ROWS = 200_000
 
@@ -20,10 +22,10 @@ def salted_join(
 ) -> DataFrame:
     """Join ``per_key``, which has one row per key, to ``rows``, which are read twice.
 
-    A key's rows are dealt into one shard per core by a hash of the column ``spread``. Its row in
+    A key's rows are dealt into one shard per task by a hash of the column ``spread``. Its row in
     ``per_key`` is copied only to the shards in which the key occurs, so rare keys cost no copies.
     """
-    shards = rows.sparkSession.sparkContext.defaultParallelism
+    shards = task_count(rows.sparkSession)
     sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(spread), F.lit(shards)))
     copies = sharded.select(*key, "_shard").distinct().join(per_key, list(key))
     return sharded.join(copies, [*key, "_shard"], how).drop("_shard")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.assets import ASSET_CLASSES
 from quoteloom.functions.utc import utc_date
+from quoteloom.operators.salting import join_per_key
 from quoteloom.plans.records import record_objects
 from quoteloom.session import cached, materialize
 from quoteloom.sources.buckets import Bucket
@@ -53,7 +54,8 @@ def pack(objects: DataFrame, packed: Table, file_bytes: int = FILE_BYTES) -> Non
     files = F.floor(F.sum(F.octet_length("body")) / file_bytes) + 1
     plan = materialize(rows.groupBy(*_DAY).agg(files.alias("files")), "packing-plan")
     file_number = F.pmod(F.xxhash64("object_key"), F.col("files"))
-    packed.replace(rows.join(plan, _DAY).repartition(*_DAY, file_number), days)
+    planned = join_per_key(rows, plan, _DAY, "object_key", plan.count())
+    packed.replace(planned.repartition(*_DAY, file_number), days)
 
 
 def manifest(packed: Table) -> DataFrame:

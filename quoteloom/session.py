@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -21,12 +22,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_PERSISTING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,6 +50,12 @@ def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {name.removeprefix(prefix): value for name, value in found if name.startswith(prefix)}
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over. A cluster that grows on demand starts with few cores."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process rather than on a cluster."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
@@ -90,7 +99,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     if frame.is_cached:
         yield frame
         return
-    frame.persist()
+    _persist_coalesced(frame)
     try:
         yield frame
     finally:
@@ -113,6 +122,20 @@ def run_side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
         raise ExceptionGroup(f"{len(failures)} of {len(steps)} steps failed", failures)
 
 
+def _persist_coalesced(frame: DataFrame) -> None:
+    """By default even a tiny cached frame keeps every shuffle partition, each a task per use."""
+    settings = frame.sparkSession.conf
+    with _PERSISTING:
+        if settings.get(_COALESCE_CACHED, None) is not None:
+            frame.persist()
+            return
+        settings.set(_COALESCE_CACHED, True)
+        try:
+            frame.persist()
+        finally:
+            settings.unset(_COALESCE_CACHED)
+
+
 def _fit_to_one_machine(spark: SparkSession) -> None:
     """Replace those of Spark's defaults that assume a cluster; what the user set is left alone."""
     chosen = spark.sparkContext.getConf()

@@ -17,6 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.session import task_count
 from quoteloom.sources.datasets import OBJECT_SCHEMA
 
 _LISTING_SCHEMA = "object_key string, last_modified timestamp"
@@ -121,7 +122,7 @@ class TreeBucket(Bucket):
                     yield batch.append_column("body", pa.array(bodies, pa.string()))
 
         # Spread by key, so that the folder of a busy name is not read by one task.
-        spread = listing.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
+        spread = listing.repartition(task_count(self.spark), "object_key")
         return spread.select("object_key", "last_modified").mapInArrow(download, OBJECT_SCHEMA)
 
     def _open(self) -> tuple[fs.FileSystem, str]:

@@ -6,8 +6,9 @@ from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from quoteloom.session import materialize, run_side_by_side, shared_folder
+from quoteloom.session import cached, materialize, run_side_by_side, shared_folder
 from quoteloom.sources.database import Database
 
 
@@ -23,6 +24,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_small_cached_frame_is_one_partition_and_leaves_nothing_behind(spark):
+    before = spark.conf.getAll
+    with cached(spark.range(100).groupBy(F.col("id") % 10).count()) as counts:
+        assert len(counts.select(F.spark_partition_id()).distinct().collect()) == 1
+    assert not counts.is_cached and spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_local_folder_and_no_embedded_database(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
