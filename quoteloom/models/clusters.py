@@ -32,8 +32,8 @@ def risk_profiles(returns: DataFrame, clusters: int = 4, min_days: int = 12) ->
     mean, volatility = F.col("point")[0], F.col("point")[1]
     for seed in range(_STARTS):
         # K-means can end with an empty cluster; that is rare, and another start mends it.
-        model = KMeans(k=clusters, initSteps=clusters, maxIter=200, tol=0.0, seed=seed).fit(points)
-        assigned = model.transform(points)
+        kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=200, tol=1e-9, seed=seed)
+        assigned = kmeans.fit(points).transform(points)
         found = assigned.groupBy("prediction").agg(F.avg(volatility), F.avg(mean)).collect()
         if len(found) == clusters:
             break

@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ _WHOLE = "all"
 _SMALL_BYTES = 64 * 1024 * 1024
 PILE = 16
 
+# Periods of this size are spared a shuffle by broadcasting keys, up to this many bytes in all.
+_LARGE_BYTES = 64 * 1024 * 1024
+_BROADCAST_KEY_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -148,8 +153,8 @@ class Table:
         return {period for (period,) in rows.select(self._period_text()).distinct().collect()}
 
     def around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods in which ``rows`` fall."""
-        return self.read([] if self.is_empty() else self.periods_of(rows))
+        """Stored rows that include all with the key of one of ``rows``, for use in a join."""
+        return self._conform(self._near(self.snapshot(), rows))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``.
@@ -242,10 +247,27 @@ class Table:
         """Show a staged version to readers; raises ``FileExistsError`` if writers overlap."""
         self._commits.add(staged)
 
+    def _near(self, base: Snapshot, rows: DataFrame) -> DataFrame:
+        """Scan the periods in which ``rows`` fall.
+
+        Late rows are few, but fall in many large periods. Those periods are sifted with the
+        broadcast keys of their rows, so that a join that follows has next to nothing to shuffle.
+        """
+        if self._period is None or not base.segments:
+            return self._scan(list(base.segments))
+        size = F.sum(F.octet_length(F.concat_ws(" ", *self.key)))
+        key_bytes = dict(rows.groupBy(self._period_text()).agg(size).collect())
+        sparse = _worth_sifting(base, key_bytes)
+        whole = self._scan(within(base.segments, key_bytes.keys() - sparse))
+        if not sparse:
+            return whole
+        keys = F.broadcast(rows.where(self._period_text().isin(sparse)).select(*self.key))
+        sifted = self._scan(within(base.segments, sparse)).join(keys, self.key, "left_semi")
+        return whole.unionByName(sifted)
+
     def _contested(self, base: Snapshot, claims: DataFrame, gives_way: Column) -> DataFrame:
         """Key and segment of each stored row that is claimed, and whether it is ``_beaten``."""
-        nearby = self._scan(within(base.segments, self.periods_of(claims)))
-        pairs = self._keyed(nearby, "_stored", "_segment").join(claims, self.key)
+        pairs = self._keyed(self._near(base, claims), "_stored", "_segment").join(claims, self.key)
         return pairs.select(*self.key, "_segment", gives_way.alias("_beaten"))
 
     def _merged(self, segments: Sequence[str], claims: DataFrame, gives_way: Column) -> DataFrame:
@@ -332,6 +354,16 @@ def _gives_way(precedence: Precedence | None) -> Column:
     return stored.isNull() | (F.col("_claimed") & (incoming.isNull() | wins))
 
 
+def _worth_sifting(base: Snapshot, key_bytes: dict[str, int]) -> set[str]:
+    """As many large periods as have keys that fit one broadcast, those with the fewest first."""
+    stored = Counter()
+    for segment, size in base.segments.items():
+        stored[period_of(segment)] += size
+    large = sorted((p for p in key_bytes if stored[p] >= _LARGE_BYTES), key=key_bytes.get)
+    totals = accumulate(map(key_bytes.get, large))
+    return {period for period, total in zip(large, totals) if total <= _BROADCAST_KEY_BYTES}
+
+
 def _without(sizes: dict[str, int], segments: Iterable[str]) -> dict[str, int]:
     gone = set(segments)
     return {segment: size for segment, size in sizes.items() if segment not in gone}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from contextlib import nullcontext
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quoteloom.sources.table import PILE, Table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.samples import frame
 
 SCHEMA = "day int, name string, price double"
@@ -169,3 +170,39 @@ def test_keys_stay_unique_if_lost_rows_are_recomputed_with_other_values(spark, t
     table.upsert(keys.withColumn("price", F.lit(0.0)))
     table.upsert(keys.withColumn("price", unsteady))
     assert_rows(table.read().select("day"), [(day,) for day in range(30)])
+
+
+def test_large_periods_are_sifted_only_while_their_keys_fit_a_broadcast(table, prices, monkeypatch):
+    monkeypatch.setattr("quoteloom.sources.table._LARGE_BYTES", 1)
+    monkeypatch.setattr("quoteloom.sources.table._BROADCAST_KEY_BYTES", len("1 a"))
+    table.append(prices(*((day, name, 1.0) for day in (1, 2, 3) for name in "abc")))
+    near = table.around(prices((1, "a", 2.0), (2, "a", 2.0), (2, "b", 2.0)))
+    assert_rows(near.drop("price"), [(1, "a"), (2, "a"), (2, "b"), (2, "c")])
+
+
+def test_random_writes_leave_what_a_dictionary_holds_and_a_follower_sees_it(
+    table, prices, monkeypatch
+):
+    """The limits are lowered so that packing and sifting set in on a handful of rows."""
+    for limit, value in {"PILE": 3, "_LARGE_BYTES": 1, "_BROADCAST_KEY_BYTES": 9}.items():
+        monkeypatch.setattr(f"quoteloom.sources.table.{limit}", value)
+    random, keys = Random(8), [(day, name) for day in range(3) for name in "abcdefghij"]
+    stored, followed, position = {}, {}, 0
+
+    for step in range(12):
+        batch = {key: random.choice([1.0, 2.0, None]) for key in random.sample(keys, 5)}
+        rows = prices(*((*key, price) for key, price in batch.items()))
+        if random.random() < 0.5:
+            table.upsert(rows)
+            stored = stored | batch
+        else:
+            table.insert_absent(rows)
+            stored = batch | stored
+        assert_rows(table.read(), [(*key, price) for key, price in stored.items()])
+
+        if step % 3 == 2 and (changes := table.changes_since(position)):
+            news = rows_of(changes.rows)
+            repeated = {str(day) for day, name, _ in news if (day, name) in followed}
+            followed, position = followed | {row[:2]: row[2] for row in news}, changes.version
+            assert len(news) == len({row[:2] for row in news}) and repeated <= changes.revised
+            assert followed == stored
