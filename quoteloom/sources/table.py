@@ -329,7 +329,7 @@ class Table:
         reader = reader.option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(f"{self.path}/data/{segment}" for segment in segments))
         segment = F.concat(F.lit("write_id="), "write_id", F.lit("/period="), "period")
-        return rows.withColumn("_segment", segment)
+        return rows.select(*self._fields.names, segment.alias("_segment"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bind columns by name, in the table's order and types."""

@@ -159,6 +159,16 @@ def test_an_inventory_takes_the_place_of_listing_the_tree(spark, tmp_path, branc
     assert_rows(branch.raw.read().select("symbol", "last_modified"), [("listed", NOON)])
 
 
+def test_a_day_too_large_for_one_file_is_packed_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    objects = [stock_object("A", at(minutes=minute)) for minute in range(200)]
+    packed = packing.packed_objects(spark, str(tmp_path))
+    packing.pack(frame(spark, objects, OBJECT_SCHEMA), packed, file_bytes=2000)
+
+    (day,) = packing.manifest(packed).collect()
+    assert day.object_count == 200 and 1 < day.file_count <= 1 + day.body_bytes / 2000
+
+
 def test_packing_keeps_each_object_once_and_each_day_in_few_files(spark, tmp_path):
     objects = [stock_object("A", at(hours=hour)) for hour in range(48)]
     objects += [("crypto/None/0.json", NOON, "")]
