@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.utc import utc_date
+from quoteloom.session import task_count
 
 
 def with_neighbours(
@@ -32,6 +33,9 @@ def with_neighbours(
         {"_unsettled": near_border(reach), "_kept": near_border(2 * reach)}
     )
     settled = marked.withColumns(dict(columns(day))).where("NOT _unsettled")
-    thinned = Window.partitionBy(*key).orderBy(time)
-    borders = marked.where("_kept").withColumns(dict(columns(thinned))).where("_unsettled")
+
+    # The count is fixed because Spark would give the smaller half of a union a single task.
+    thinned = marked.where("_kept").repartition(task_count(rows.sparkSession), *key)
+    history = Window.partitionBy(*key).orderBy(time)
+    borders = thinned.withColumns(dict(columns(history))).where("_unsettled")
     return settled.unionByName(borders).drop("_day", "_unsettled", "_kept")
