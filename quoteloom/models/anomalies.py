@@ -1,8 +1,8 @@
 """How odd a quote is, measured against what is normal for its own stock or coin.
 
 The model is a profile: for each trait of a quote, its median and the range that holds nine tenths
-of the training quotes. Quantiles are not thrown by the bad quotes in the training data. Assets
-with little history borrow the profile of their asset class.
+of the training quotes. Quantiles are not thrown by the bad quotes in the training data. An asset's
+profile is blended with that of its asset class, the more so the less history it has.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ _LEAST_WIDTH = {
 }
 _LEVELS = [0.05, 0.5, 0.95]
 _ACCURACY = 1_000
-_MIN_QUOTES = 50
+# With this many quotes, an asset's own profile weighs as much as that of its class.
+_EVEN_QUOTES = 60
 
 # A quote is flagged from this many widths of the normal range away from the median.
 ANOMALY_SCORE = 8.0
@@ -80,25 +81,32 @@ class QuoteProfiles:
         groups = traits.groupingSets([ASSET, ["asset_class"]], *ASSET).agg(
             F.count("*").alias("quote_count"), F.struct(*ranges).alias("profile")
         )
-        known = F.col("asset").isNull() | (F.col("quote_count") >= _MIN_QUOTES)
-        groups.where(known).write.parquet(path)
+        groups.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> QuoteProfiles:
         return cls(spark.read.parquet(path))
 
     def score(self, traits: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
-        """Each quote's ``anomaly_score``, the ``oddest_trait`` behind it, and ``is_anomaly``."""
+        """Each quote's ``anomaly_score``, the ``oddest_trait`` behind it, and ``is_anomaly``.
+
+        ``own_weight`` is the share of the asset's own profile in the blend. Where nothing was
+        learned about a quote's asset class, the other three are null.
+        """
         general = F.col("asset").isNull()
-        classes = self.rows.where(general).selectExpr("asset_class", "profile AS class_profile")
-        assets = self.rows.where(~general).select(*ASSET, "profile")
+        weight = 1 / (1 + (_EVEN_QUOTES / F.col("quote_count")) ** 2)
+        classes = self.rows.where(general).select(
+            "asset_class", F.col("profile").alias("class_profile"), weight.alias("class_weight")
+        )
+        assets = self.rows.where(~general).select(*ASSET, "profile", weight.alias("own_weight"))
         profiled = (
             join_per_key(traits, assets, ASSET, "quote_time", self.rows.count(), "left")
             .join(F.broadcast(classes), "asset_class", "left")  # one row per asset class
-            .withColumn("profile", F.coalesce("profile", "class_profile"))
+            .fillna({"own_weight": 0.0})
             .withColumns({trait: _oddness(trait) for trait in _LEAST_WIDTH})
         )
-        score = F.sqrt(sum(F.col(trait) * F.col(trait) for trait in _LEAST_WIDTH))
+        squares = sum(F.col(trait) * F.col(trait) for trait in _LEAST_WIDTH)
+        score = F.when(F.col("class_profile").isNotNull(), F.sqrt(squares))
         oddest = F.greatest(
             *(F.struct(F.col(t).alias("size"), F.lit(t).alias("trait")) for t in _LEAST_WIDTH)
         )
@@ -108,6 +116,7 @@ class QuoteProfiles:
             score.alias("anomaly_score"),
             F.when(score > 0, oddest["trait"]).alias("oddest_trait"),
             (score >= threshold).alias("is_anomaly"),
+            "own_weight",
         )
 
 
@@ -116,10 +125,18 @@ def _contrast(value: Column, other: Column) -> Column:
     return F.try_divide(2 * (value - other), F.abs(value) + F.abs(other))
 
 
+def _blended(trait: str, index: int) -> Column:
+    own, general = (F.get(F.col(profile)[trait], index) for profile in ("profile", "class_profile"))
+    return general + F.coalesce(F.col("own_weight") * (own - general), F.lit(0.0))
+
+
 def _oddness(trait: str) -> Column:
-    """A trait's distance from its median, in widths of the normal range on that side."""
+    """A trait's distance from its median, in widths of the normal range on that side.
+
+    Among few quotes one odd one can set the width, so a small class's widths count only in part.
+    """
     value = F.col(trait)
-    low, median, high = (F.col("profile")[trait][index] for index in range(len(_LEVELS)))
-    width = F.when(value > median, high - median).otherwise(median - low)
+    low, median, high = (_blended(trait, index) for index in range(len(_LEVELS)))
+    width = F.when(value > median, high - median).otherwise(median - low) * F.col("class_weight")
     oddness = F.abs(value - median) / F.greatest(width, F.lit(_LEAST_WIDTH[trait]))
     return F.coalesce(oddness, F.lit(0.0))

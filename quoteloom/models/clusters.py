@@ -37,6 +37,8 @@ def risk_profiles(returns: DataFrame, clusters: int = 4, min_days: int = 12) ->
         found = assigned.groupBy("prediction").agg(F.avg(volatility), F.avg(mean)).collect()
         if len(found) == clusters:
             break
+    else:
+        raise RuntimeError(f"k-means left a cluster empty in each of {_STARTS} starts")
     calmest_first = [row.prediction for row in sorted(found, key=lambda row: row[1:])]
     number = F.array_position(F.lit(calmest_first), F.col("prediction")) - 1
     return assigned.select(*stocks.columns, number.cast("int").alias("cluster_id"))

@@ -5,28 +5,27 @@ Every feature of a day is taken from the stock's earlier days, so nothing leaks
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
+import sys
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.assets import STOCKS
-from quoteloom.functions.numeric import array_median, clamp, is_finite
+from quoteloom.functions.numeric import array_median, is_finite
 from quoteloom.functions.utc import utc_date
 from quoteloom.models.linear import LinearModel
 from quoteloom.operators.ticks import closing
 
-# Ranges are modelled as log(range + offset): nearly linear when narrow, damped when wild.
+# Ranges are modelled as log(log(high / low) + offset): nearly linear when narrow, and so damped
+# when wild that not even the worst high or low can pull the fit far.
 _RANGE_OFFSET = 0.01
-# Wider ones come from a bad high or low, and would pull the fit however much they were damped.
-_WILDEST_RANGE = 10.0
 # Returns are squashed at about this size, so that a split or a bad close is just a big move.
 _BIG_RETURN = 0.03
 
-# What is forecast until there is history to learn from: the usual range, and even odds.
-_UNTRAINED_RANGE = LinearModel(0.0, {"last_range": 0.0, "week_range": 0.0, "month_range": 1.0})
-_UNTRAINED_DIRECTION = LinearModel(
-    0.0, {"last_move": 0.0, "week_move": 0.0, "month_balance": 0.0, "month_stillness": 0.0}
+# What is presumed before any history is seen: a day is like the one before.
+_PRESUMED_RANGE = LinearModel(0.0, {"last_range": 1.0, "week_range": 0.0, "month_range": 0.0})
+_PRESUMED_DIRECTION = LinearModel(
+    0.0, {"last_move": 1.0, "week_move": 0.0, "month_balance": 0.0, "month_stillness": 0.0}
 )
 
 
@@ -37,23 +36,21 @@ def range_examples(quotes: DataFrame) -> DataFrame:
     days = (
         quotes.where(sound)
         .groupBy("symbol", utc_date("market_timestamp").alias("market_day"))
-        .agg(closing(STOCKS, high / low - 1).alias("actual_range"))
+        .agg(
+            closing(STOCKS, high / low - 1).alias("actual_range"),
+            F.log(closing(STOCKS, F.log(high) - F.log(low)) + _RANGE_OFFSET).alias("label"),
+        )
     )
 
-    def damped(width: Column) -> Column:
-        return F.log(clamp(width, 0.0, _WILDEST_RANGE) + _RANGE_OFFSET)
-
     def usual(span: int) -> Column:
-        return damped(array_median(F.collect_list("actual_range").over(_days_before(span))))
+        return array_median(F.collect_list("label").over(_days_before(span)))
 
-    previous = F.last("actual_range").over(_days_before(1))
     examples = days.withColumns(
         {
-            "previous_range": previous,
-            "last_range": damped(previous),
+            "previous_range": F.last("actual_range").over(_days_before(1)),
+            "last_range": usual(1),
             "week_range": usual(5),
             "month_range": usual(20),
-            "label": damped(F.col("actual_range")),
         }
     )
     return examples.where(F.col("previous_range").isNotNull())
@@ -61,12 +58,13 @@ def range_examples(quotes: DataFrame) -> DataFrame:
 
 def train_range_model(examples: DataFrame) -> LinearModel:
     """Least squares on the damped scale, where the mean is close to the median range."""
-    return _UNTRAINED_RANGE.refit(LinearRegression(solver="normal", regParam=1e-3), examples)
+    return _PRESUMED_RANGE.fit_least_squares(examples)
 
 
 def forecast_ranges(examples: DataFrame, model: LinearModel) -> DataFrame:
     """Each day's ``predicted_range``, finite and not negative, beside the actual one."""
-    predicted = F.greatest(F.exp(clamp(model.score(), -50.0, 50.0)) - _RANGE_OFFSET, F.lit(0.0))
+    width = F.expm1(F.greatest(F.exp(model.score()) - _RANGE_OFFSET, F.lit(0.0)))
+    predicted = F.least(width, F.lit(sys.float_info.max))
     return examples.select(
         "symbol", "market_day", "previous_range", "actual_range", predicted.alias("predicted_range")
     )
@@ -91,16 +89,14 @@ def direction_examples(returns: DataFrame) -> DataFrame:
 
 
 def train_direction_model(examples: DataFrame) -> LinearModel:
-    """A lightly regularised logistic regression."""
-    return _UNTRAINED_DIRECTION.refit(LogisticRegression(regParam=0.02, tol=1e-4), examples)
+    """A logistic regression that follows the last return until the examples say otherwise."""
+    return _PRESUMED_DIRECTION.fit_logistic(examples)
 
 
 def forecast_directions(examples: DataFrame, model: LinearModel) -> DataFrame:
     """Each day's ``up_probability`` beside what happened."""
-    probability = 1 / (1 + F.exp(-model.score()))
-    return examples.select(
-        "symbol", "market_day", "previous_return", "went_up", probability.alias("up_probability")
-    )
+    probability = model.probability().alias("up_probability")
+    return examples.select("symbol", "market_day", "previous_return", "went_up", probability)
 
 
 def _days_before(span: int) -> WindowSpec:

@@ -1,4 +1,8 @@
-"""Linear models that MLlib fits, a JSON file keeps, and a plain column expression scores."""
+"""Linear models that Spark aggregates fit, a JSON file keeps, and a column expression scores.
+
+A fit starts from a presumed model and moves away from it as far as the examples warrant, so a
+handful of them and a billion are treated alike.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,17 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.sources.files import Folder
 
 _FILE = "model.json"
-_MIN_ROWS_PER_WEIGHT = 10
+
+# The variance of each weight around its presumed value, before any example is seen.
+_PRIOR_VARIANCE = 0.1
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -25,23 +31,52 @@ class LinearModel:
     weights: Mapping[str, float]
     rows: int = 0
 
-    def refit(self, estimator: Estimator, examples: DataFrame) -> LinearModel:
-        """The same features fitted to ``label``; this model itself if there is little to learn."""
-        features = array_to_vector(F.array(*self.weights)).alias("features")
-        rows, varied = examples.select(F.count("*"), F.min("label") < F.max("label")).first()
-        if rows < _MIN_ROWS_PER_WEIGHT * len(self.weights) or not varied:
-            return self
-        fitted = estimator.fit(examples.select(features, "label"))
-        weights = dict(zip(self.weights, fitted.coefficients.toArray().tolist()))
-        return LinearModel(fitted.intercept, weights, rows)
+    def fit_least_squares(self, examples: DataFrame) -> LinearModel:
+        """Ridge regression of ``label`` towards this model, whose error stands in for the noise."""
+        rows, noise, slope, curvature = self._sums(examples, self.score(), F.lit(1.0))
+        stiffness = curvature + noise / _PRIOR_VARIANCE * np.eye(len(slope))
+        return self._moved(np.linalg.lstsq(stiffness, slope)[0], rows)
+
+    def fit_logistic(self, examples: DataFrame) -> LinearModel:
+        """Logistic regression of ``label`` towards this model, by damped Newton steps."""
+        shift = np.zeros(len(self.weights) + 1)
+        while True:
+            chance = self._moved(shift, 0).probability()
+            rows, _, slope, curvature = self._sums(examples, chance, chance * (1 - chance))
+            stiffness = curvature + np.eye(len(slope)) / _PRIOR_VARIANCE
+            step = np.linalg.solve(stiffness, slope - shift / _PRIOR_VARIANCE)
+            length = np.linalg.norm(step)
+            shift += step / max(length, 1)
+            if not length > _TOLERANCE:
+                return self._moved(shift, rows)
 
     def score(self) -> Column:
         terms = (weight * F.col(feature) for feature, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 
+    def probability(self) -> Column:
+        return 1 / (1 + F.exp(-self.score()))
+
     def save(self, spark: SparkSession, path: str) -> None:
         Folder(spark, path).create_text(_FILE, json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         return cls(**json.loads(Folder(spark, path).read_text(_FILE)))
+
+    def _sums(
+        self, examples: DataFrame, predicted: Column, weight: Column
+    ) -> tuple[int, float, np.ndarray, np.ndarray]:
+        """The number of examples, their mean squared error, and the loss's two derivatives."""
+        terms = ["1", *self.weights]
+        sums = [f"error * {a}" for a in terms]
+        sums += [f"weight * {a} * {b}" for a in terms for b in terms]
+        scored = examples.withColumns({"error": F.col("label") - predicted, "weight": weight})
+        totals = scored.selectExpr("count(*)", "avg(error * error)", *(f"sum({x})" for x in sums))
+        rows, noise, *found = (total or 0 for total in totals.first())
+        slope, *curvature = np.reshape(found, (-1, len(terms)))
+        return rows, noise, slope, np.array(curvature)
+
+    def _moved(self, shift: np.ndarray, rows: int) -> LinearModel:
+        intercept, *weights = (shift + [self.intercept, *self.weights.values()]).tolist()
+        return LinearModel(intercept, dict(zip(self.weights, weights)), rows)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.closes import daily_closes, read_stock_returns
 from quoteloom.assets import ASSET_CLASSES, CRYPTO, STOCKS
-from quoteloom.functions.utc import day_start
 from quoteloom.models import forecasts
 from quoteloom.models.anomalies import QuoteProfiles, quote_traits
 from quoteloom.models.autoregression import coin_autoregressions
@@ -74,14 +73,12 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_regimes(closes)
 
 
-def quote_anomaly_scores(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
-) -> DataFrame:
-    """How odd each stock and coin quote from ``cutoff`` on is in price, range, volume or timing."""
+def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How odd each stock and coin quote is in price, range, volume or timing, among all of them."""
     traits = materialize(quote_traits(across_assets(read_raw_tables(spark, data_dir))), "traits")
-    past, path = F.col("quote_time") < day_start(F.lit(cutoff)), run_folder(spark, "quote-profiles")
-    QuoteProfiles.train(traits.where(past), path)
-    return QuoteProfiles.load(spark, path).score(traits.where(~past))
+    path = run_folder(spark, "quote-profiles")
+    QuoteProfiles.train(traits, path)
+    return QuoteProfiles.load(spark, path).score(traits)
 
 
 def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

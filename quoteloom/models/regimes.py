@@ -1,84 +1,95 @@
 """Calm and turbulent regimes, from a two-state hidden Markov model per asset.
 
-In each state the size of a day's log return is exponentially distributed, which takes fat tails
-better than a normal law. The states' mean sizes and their persistence are learned by expectation
-maximisation. A task sees an asset's daily closes only, never its quotes.
+In each state the size of a day's log return follows a Lomax law, whose tail is heavy enough for
+one bad close not to set a state's scale. The scales and the states' persistence are learned by
+expectation maximisation. A task sees an asset's daily closes only, never its quotes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.plans.unified import ASSET
-from quoteloom.session import ship_with_tasks
+from quoteloom.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MIN_MOVES = 12
-_MAX_ITERATIONS = 100
-# Moves count as at most this many times the median, so one bad close is not a regime of its own.
-_LARGEST_MOVE = 15
+_TAIL = 6.0
+_MAX_ITERATIONS = 500
 # An asset whose two states differ by less than this factor has a single, calm regime.
 _MIN_CONTRAST = 1.5
 # Made-up days per state that stay in it and that leave it; they keep regimes from flickering.
 _PRIOR_STAYS, _PRIOR_SWITCHES = 9.0, 1.0
+# Made-up moves of the size that is usual in the asset's class; they matter while its own are few.
+_PRIOR_MOVES = 3
+
+_FIT = "chances array<double>, calm double, turbulent double, converged boolean"
 
 
 def label_regimes(closes: DataFrame) -> DataFrame:
     """Label each daily close of each asset 'calm' or 'turbulent', in the light of all its days.
 
-    ``regime_volatility`` is the daily standard deviation that the model gives the regime.
+    ``regime_volatility`` is the root mean square of the asset's daily log returns in that regime.
+    ``converged`` tells whether the asset's model settled.
     """
-    fit = F.pandas_udf(_fit_assets, "chances array<double>, calm double, turbulent double")
-    day = F.struct("market_day", "close_price")
-    assets = closes.groupBy(*ASSET).agg(F.sort_array(F.collect_list(day)).alias("days"))
-    days = assets.withColumn("fit", fit("days.close_price")).select(
-        *ASSET, "fit.calm", "fit.turbulent", F.inline(F.arrays_zip("days", "fit.chances"))
+    level = F.log("close_price")
+    size = F.abs(level - F.lag(level).over(Window.partitionBy(*ASSET).orderBy("market_day")))
+    moves = materialize(closes.withColumn("size", size), "daily-moves")
+    usual = F.percentile_approx("size", 0.5).alias("usual")
+    classes = moves.where("size > 0").groupBy("asset_class").agg(usual)
+
+    day, fit = F.struct("market_day", "close_price"), F.pandas_udf(_fit_assets, _FIT)
+    days = (
+        moves.groupBy(*ASSET)
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .join(F.broadcast(classes), "asset_class", "left")  # one row per asset class
+        .select(*ASSET, "days", F.inline(F.array(fit("days.close_price", "usual"))))
+        .select(*ASSET, "calm", "turbulent", "converged", F.inline(F.arrays_zip("days", "chances")))
     )
     turbulent = F.col("chances") > 0.5
-    mean_size = F.when(turbulent, F.col("turbulent")).otherwise(F.col("calm"))
     return days.select(
         *ASSET,
         "days.*",
         F.when(turbulent, "turbulent").otherwise("calm").alias("regime"),
         F.col("chances").alias("turbulent_probability"),
-        (2**0.5 * mean_size).alias("regime_volatility"),
+        F.when(turbulent, F.col("turbulent")).otherwise(F.col("calm")).alias("regime_volatility"),
+        "converged",
     )
 
 
-def _fit_assets(closes: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_fit, closes), columns=["chances", "calm", "turbulent"])
+def _fit_assets(closes: pd.Series, usual: pd.Series) -> pd.DataFrame:
+    columns = ["chances", "calm", "turbulent", "converged"]
+    return pd.DataFrame(map(_fit, closes, usual), columns=columns)
 
 
-def _fit(closes: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """Each day's chance of turbulence, and the mean size of a move in the two states."""
+def _fit(closes: np.ndarray, usual: float) -> tuple[np.ndarray, float, float, bool]:
+    """Each day's chance of turbulence, the volatility in the two states, and convergence."""
     sizes = np.abs(np.diff(np.log(closes)))
-    overall = sizes.mean() if len(sizes) else 0.0
-    always_calm = np.zeros(len(closes)), overall, overall
-    if np.count_nonzero(sizes) < _MIN_MOVES:
-        return always_calm
-
-    typical = np.median(sizes[sizes > 0])
-    sizes = np.minimum(sizes, _LARGEST_MOVE * typical)
-    means, stay = typical * np.array([0.8, 3.0]), np.array([0.9, 0.9])
+    if not sizes.any():
+        return np.zeros(len(closes)), 0.0, 0.0, True
+
+    typical = np.median([*sizes[sizes > 0], *[usual] * _PRIOR_MOVES])
+    scales, stay = typical * np.array([[0.8], [3.0]]), np.array([0.9, 0.9])
     for _ in range(_MAX_ITERATIONS):
-        evidence = np.log(means[0] / means[1]) + sizes * (1 / means[0] - 1 / means[1])
-        chances, stays = _smooth(np.exp(evidence.clip(-30, 30)), *stay.tolist())
-        weights, before = np.stack([1 - chances, chances]), means
-        means = (weights @ sizes + typical) / (weights.sum(axis=1) + 1)
+        calm, wild = -np.log(scales) - (_TAIL + 1) * np.log1p(sizes / (_TAIL * scales))
+        chances, stays = _smooth(np.exp((wild - calm).clip(-30, 30)), *stay.tolist())
+        weights, before = np.stack([1 - chances, chances]), scales
+        pull = weights * sizes * (_TAIL + 1) / (_TAIL + sizes / scales)
+        scales = ((pull.sum(axis=1) + typical) / (weights.sum(axis=1) + 1))[:, None]
         days = weights[:, :-1].sum(axis=1)
         stay = (stays + _PRIOR_STAYS) / (days + _PRIOR_STAYS + _PRIOR_SWITCHES)
-        if np.abs(means / before - 1).max() < 1e-3:
+        if converged := bool(np.abs(scales / before - 1).max() < 1e-3):
             break
 
-    if means[0] > means[1]:
-        means, chances = means[::-1], 1 - chances
-    if means[1] < _MIN_CONTRAST * means[0]:
-        return always_calm
-    return np.concatenate([chances[:1], chances]).clip(0, 1), *means
+    if scales.max() < _MIN_CONTRAST * scales.min():
+        overall = np.sqrt(np.mean(sizes**2))
+        return np.zeros(len(closes)), overall, overall, converged
+    weights = weights[np.argsort(scales[:, 0])].clip(np.finfo(float).eps, 1)
+    volatilities = np.sqrt(weights @ sizes**2 / weights.sum(axis=1))
+    return np.concatenate([weights[1, :1], weights[1]]), *volatilities, converged
 
 
 def _smooth(odds: np.ndarray, stay_calm: float, stay_wild: float) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from quoteloom.models.factors import principal_factors
 from quoteloom.models.regimes import label_regimes
 from quoteloom.plans.unified import across_assets
 from tests.compare import assert_rows, assert_same, defined, rows_of
-from tests.samples import at, coin_row, frame, raw_frame, stock_row
+from tests.samples import at, coin_row, frame, numbered, raw_frame, stock_row, write_tables
 
 RETURNS = "symbol string, market_day date, daily_return double"
 
@@ -182,9 +182,53 @@ def test_anomaly_scores_flag_planted_faults_and_name_their_trait(spark, tmp_path
     )
 
 
-def test_every_later_quote_is_scored_and_few_are_flagged(spark, market_dir):
+def test_every_quote_is_scored_and_few_are_flagged(spark, market_dir):
     scores = queries.quote_anomaly_scores(spark, market_dir).toArrow().to_pandas()
     quotes = defined(market_dir, "unified_quotes").to_pandas()
-    assert len(scores) == (quotes.quote_time.dt.date >= queries.TRAINING_CUTOFF).sum()
+    assert len(scores) == len(quotes)
     assert np.isfinite(scores.anomaly_score).all()
     assert 0 < scores.is_anomaly.mean() < 0.05
+
+
+def test_both_forecasts_hold_up_with_hardly_any_history(spark):
+    random, rows = Random(3), []
+    for name in range(12):
+        price, width, drift = 50.0, random.uniform(0.01, 0.03), random.choice([-1, 1])
+        for day in range(40):
+            drift *= -1 if random.random() < 0.15 else 1
+            price *= 1 + drift * random.uniform(0.001, 0.02)
+            width *= random.gauss(1.03, 0.01)
+            rows.append(stock_row(f"s{name}", at(day), price, day_low=1.0, day_high=1 + width))
+    quotes, day = raw_frame(spark, STOCKS, rows), F.col("market_day")
+
+    examples, past = forecasts.range_examples(quotes), day < at(3).date()
+    model = forecasts.train_range_model(examples.where(past))
+    found = forecasts.forecast_ranges(examples.where(~past), model).toArrow().to_pandas()
+    errors = found[["predicted_range", "previous_range"]].sub(found.actual_range, axis=0).abs()
+    assert model.rows == 24 and len(found) > 400
+    assert errors.predicted_range.mean() < errors.previous_range.mean()
+
+    examples = forecasts.direction_examples(daily_returns(daily_closes(quotes, STOCKS)))
+    past = day < at(4).date()
+    model = forecasts.train_direction_model(examples.where(past))
+    found = forecasts.forecast_directions(examples.where(~past), model).toArrow().to_pandas()
+    momentum = area_under_curve(found.previous_return, found.went_up)
+    assert model.rows == 24 and len(found) > 400
+    assert area_under_curve(found.up_probability, found.went_up) >= momentum - 0.03
+
+
+def test_a_storm_in_a_short_history_is_found_at_its_full_size(spark):
+    moves = [0, 0.002, -0.001, 0.002, 0.4, -0.4, 0.4, -0.4, 0.001, -0.002, 0.001, 0.002]
+    closes = np.exp(np.cumsum(moves)).tolist()
+    rows = [("crypto", "c", at(day).date(), close) for day, close in enumerate(closes)]
+    schema = "asset_class string, asset string, market_day date, close_price double"
+    storm = label_regimes(frame(spark, rows, schema)).where("regime = 'turbulent' AND converged")
+    volatility = F.round("regime_volatility", 1)
+    assert_rows(storm.select("market_day", volatility), [(at(n).date(), 0.4) for n in range(4, 8)])
+
+
+def test_a_spike_is_flagged_whatever_dates_the_quotes_cover(spark, tmp_path):
+    coins = [coin_row("c", at(400, minutes=n), 50.0 if n == 9 else 5.0) for n in range(15)]
+    data_dir = write_tables(tmp_path, crypto_quotes=numbered(coins))
+    flags = queries.quote_anomaly_scores(spark, data_dir).select("quote_time", "is_anomaly")
+    assert_rows(flags, [(at(400, minutes=n), n == 9) for n in range(15)])
