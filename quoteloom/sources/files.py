@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,14 +49,23 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole; raises ``FileExistsError`` if the name is taken."""
+        """Make a file appear whole; raises ``FileExistsError`` if the name is taken.
+
+        Of two writers at once exactly one succeeds on a local or mounted disk and on HDFS. An
+        object store renames by copying, so there both may, and writers must take turns.
+        """
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        if self._root.toUri().getScheme() == "file":
+            # A rename would replace the target; a link is refused if there is one.
+            os.link(*(self._path(file).toUri().getPath() for file in (draft, name)))
+            self._system.delete(self._path(draft), False)
+        else:
+            self.move(draft, name)
 
     def move(self, source: str, target: str) -> None:
         """Rename without replacing anything; raises ``FileExistsError`` if the name is taken."""

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteloom.session import cached
+from quoteloom.session import cached, task_count
 from quoteloom.sources.commits import Commits, Snapshot, period_of, periods_in, within
 from quoteloom.sources.files import Folder
 
@@ -41,6 +41,9 @@ _WHOLE = "all"
 _SMALL_BYTES = 64 * 1024 * 1024
 PILE = 16
 
+# Compaction aims at files of about this many rows.
+ROWS_PER_FILE = 4_000_000
+
 # Periods of this size are spared a shuffle by broadcasting keys, up to this many bytes in all.
 _LARGE_BYTES = 64 * 1024 * 1024
 _BROADCAST_KEY_BYTES = 16 * 1024 * 1024
@@ -69,6 +72,7 @@ class Table:
     ``period`` splits the rows into folders, usually by day. It must follow from the key columns
     alone: keyed writes then read only the periods that their rows fall in. Before a write, rows
     are shuffled into a few large files per period, unless ``prearranged`` says they come that way.
+    When small segments are packed, ``merge`` may reduce their rows to fewer that mean the same.
     """
 
     def __init__(
@@ -79,6 +83,7 @@ class Table:
         key: Sequence[str] = (),
         period: Column | None = None,
         prearranged: bool = False,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -86,6 +91,7 @@ class Table:
         self.key = list(key)
         self._period = period
         self._prearranged = prearranged
+        self._merge = merge
         self._folder = Folder(spark, path)
         self._commits = Commits(self._folder)
 
@@ -146,11 +152,17 @@ class Table:
         rows = self._conform(self._scan(segments))
         return Changes(latest.version, rows, periods_in(segments) | revised, revised)
 
+    def period(self) -> Column:
+        """The period of a row, as text."""
+        if self._period is None:
+            return F.lit(_WHOLE)
+        return F.coalesce(self._period.cast("string"), F.lit(UNDATED))
+
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods in which the keys of ``rows`` fall."""
         if self._period is None:
             return {_WHOLE}
-        return {period for (period,) in rows.select(self._period_text()).distinct().collect()}
+        return {period for (period,) in rows.select(self.period()).distinct().collect()}
 
     def around(self, rows: DataFrame) -> DataFrame:
         """Stored rows that include all with the key of one of ``rows``, for use in a join."""
@@ -231,6 +243,30 @@ class Table:
             raise ValueError(f"rows fall outside the periods to replace: {sorted(strays)}")
         self.commit(staged)
 
+    def layout(self) -> DataFrame:
+        """Each ``period`` with how many ``rows`` and ``files`` it has."""
+        placed = self.read().select(self.period(), F.input_file_name()).toDF("period", "file")
+        return placed.groupBy("period").agg(
+            F.count("*").alias("rows"), F.count_distinct("file").alias("files")
+        )
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite the periods with more files than their rows need. Followers see no change."""
+        base = self.snapshot()
+        layout = self.layout().withColumn("needed", F.ceil(F.col("rows") / rows_per_file))
+        needed = dict(layout.where("files > needed").select("period", "needed").collect())
+        if not needed:
+            return
+        files = F.map_from_arrays(F.lit(list(needed)), F.lit(list(needed.values())))[self.period()]
+        scattered = within(base.segments, needed)
+        rows = self._scan(scattered).repartition(
+            min(sum(needed.values()), task_count(self.spark)),
+            self.period(),
+            F.pmod(F.xxhash64(*self.key), files),
+        )
+        segments = _without(base.segments, scattered) | self._write(rows, rebalance=False)
+        self.commit(Snapshot(base.version + 1, self.schema, segments, base.position))
+
     def obsolete_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the latest ``keep_versions`` needs, so they may be deleted.
 
@@ -256,12 +292,12 @@ class Table:
         if self._period is None or not base.segments:
             return self._scan(list(base.segments))
         size = F.sum(F.octet_length(F.concat_ws(" ", *self.key)))
-        key_bytes = dict(rows.groupBy(self._period_text()).agg(size).collect())
+        key_bytes = dict(rows.groupBy(self.period()).agg(size).collect())
         sparse = _worth_sifting(base, key_bytes)
         whole = self._scan(within(base.segments, key_bytes.keys() - sparse))
         if not sparse:
             return whole
-        keys = F.broadcast(rows.where(self._period_text().isin(sparse)).select(*self.key))
+        keys = F.broadcast(rows.where(self.period().isin(sparse)).select(*self.key))
         sifted = self._scan(within(base.segments, sparse)).join(keys, self.key, "left_semi")
         return whole.unionByName(sifted)
 
@@ -304,11 +340,12 @@ class Table:
         piled = [segment for segment in small if counts[period_of(segment)] >= PILE]
         if not piled:
             return segments
-        return _without(segments, piled) | self._write(self._scan(piled), rebalance=True)
+        rows = self._merge(self._conform(self._scan(piled)))
+        return _without(segments, piled) | self._write(rows, rebalance=True)
 
     def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, int]:
         write = f"write_id={uuid.uuid4().hex}"
-        rows = self._conform(rows).withColumn("period", self._period_text())
+        rows = self._conform(rows).withColumn("period", self.period())
         if rebalance:
             # Unlike a repartition, this splits a busy period over as many tasks as it needs.
             rows = rows.hint("rebalance", *([] if self._period is None else ["period"]))
@@ -341,16 +378,16 @@ class Table:
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _period_text(self) -> Column:
-        if self._period is None:
-            return F.lit(_WHOLE)
-        return F.coalesce(self._period.cast("string"), F.lit(UNDATED))
+
+def differs(incoming: Column, stored: Column) -> Column:
+    """The usual precedence: any change takes the key."""
+    return ~incoming.eqNullSafe(stored)
 
 
 def _gives_way(precedence: Precedence | None) -> Column:
     """Whether a key's ``_stored`` row makes way for its ``_incoming`` one, or for none if null."""
     incoming, stored = F.col("_incoming"), F.col("_stored")
-    wins = precedence(incoming, stored) if precedence else ~incoming.eqNullSafe(stored)
+    wins = (precedence or differs)(incoming, stored)
     return stored.isNull() | (F.col("_claimed") & (incoming.isNull() | wins))
 
 

@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quoteloom.sources.files import Folder
+from quoteloom.sources.layered import LayeredTable
 from quoteloom.sources.table import PILE, Table
 from tests.compare import assert_rows, rows_of
 from tests.samples import frame
@@ -206,3 +208,43 @@ def test_random_writes_leave_what_a_dictionary_holds_and_a_follower_sees_it(
             followed, position = followed | {row[:2]: row[2] for row in news}, changes.version
             assert len(news) == len({row[:2] for row in news}) and repeated <= changes.revised
             assert followed == stored
+
+
+def test_of_two_writers_that_both_find_a_name_free_one_gets_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "exists", lambda *_: False)
+    folder = Folder(spark, str(tmp_path))
+    folder.create_text("commit.json", "first")
+    with pytest.raises(FileExistsError):
+        folder.create_text("commit.json", "second")
+    assert folder.read_text("commit.json") == "first"
+
+
+def test_compaction_changes_files_but_no_row_and_nothing_the_second_time(table, prices):
+    rows = [(1, name, 1.0) for name in "abc"] + [(2, "a", 2.0)]
+    for row in rows:
+        table.append(prices(row))
+    untouched = files(table, 2)
+    table.compact()
+    table.compact()
+
+    assert_rows(table.layout(), [("1", 3, 1), ("2", 1, 1)])
+    assert table.snapshot().version == 5 and files(table, 2) == untouched
+    assert table.changes_since(4).rows.isEmpty()
+    table.insert_absent(prices((1, "a", 9.0), (1, "d", 4.0)))
+    assert_rows(table.read(), [*rows, (1, "d", 4.0)])
+
+
+def test_a_layered_table_passes_on_just_the_winners_and_packs_away_the_rest(
+    spark, tmp_path, prices, monkeypatch
+):
+    monkeypatch.setattr("quoteloom.sources.table.PILE", 3)
+    table = LayeredTable(spark, str(tmp_path), SCHEMA, ["day", "name"], F.col("day"))
+    table.upsert(prices(*((1, name, 1.0) for name in "abc")))
+    table.upsert(prices((1, "a", 1.0), (1, "b", None)), drop=prices((1, "c", None)))
+    assert_rows(table.read(), [(1, "a", 1.0), (1, "b", None)])
+    assert_rows(table.changes_since(1).rows, [(1, "b", None)])
+
+    table.upsert(prices((1, "b", 2.0), (1, "c", 3.0)))
+    assert_rows(table.read(), [(1, "a", 1.0), (1, "b", 2.0), (1, "c", 3.0)])
+    assert_rows(table.changes_since(1).rows, [(1, "b", 2.0), (1, "c", 3.0)])
+    assert Table.open(spark, table.path).read().count() == 3
