@@ -6,7 +6,7 @@ leaves the previous close as it was, which is how the two are told apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.closes import checked_closes
@@ -14,16 +14,18 @@ from quoteloom.assets import STOCKS
 from quoteloom.operators.ticks import opening
 
 _PRICES = ["candle_open", "candle_high", "candle_low", "candle_close"]
-# Ratios of two prices that are nearer to 1 than to the smallest split, up or down.
+# Ratios of two prices that are nearer to 1 than to a split in two, up or down.
 _SAME_LEVEL = (0.75, 1.5)
+# A split trades p shares for q. The smaller number is one of these; unless it is 1, both are small.
+_SMALLER_SIDES, _LARGEST_SIDE = (1, 2, 3, 4), 7
 
 
 def adjusted_candles(quotes: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Each stock's daily candle times ``price_factor``, the product of all its later splits.
 
-    A day is a split if its restated close is within ``tolerance`` of a whole multiple or a whole
-    fraction of the recorded one, and if the day before also opened at the old level, which a bad
-    last tick would not. ``split_factor`` is 0.5 for two new shares per old one.
+    A day is a split if its restated close is to the recorded one as two small numbers are, such as
+    10 to 1 or 2 to 3, and if the day before also opened at the old level, which a bad last tick
+    would not. ``split_factor`` is 0.5 for two new shares per old one.
     """
     days = checked_closes(
         quotes,
@@ -32,17 +34,23 @@ def adjusted_candles(quotes: DataFrame, tolerance: float = 0.05) -> DataFrame:
         F.min("current_price").alias("candle_low"),
     ).withColumnRenamed("close_price", "candle_close")
 
-    ratio = F.col("close_ratio")
-    whole = F.rint(F.greatest(ratio, F.try_divide(F.lit(1), ratio), F.lit(1.0)))
-    factor = F.when(ratio > 1, whole).otherwise(1 / whole)
-    fits = (whole >= 2) & (F.abs(ratio - factor) <= tolerance * factor)
-
+    factor = F.coalesce(*(_fitting_factor(shares, tolerance) for shares in _SMALLER_SIDES))
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("market_day"))
     opened = F.lead("candle_open").over(newest_first) / F.col("recorded_close")
     later = F.product("split_factor").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    at_old_level = opened.between(*_SAME_LEVEL) & (F.abs(opened - 1) < F.abs(opened - factor))
     return (
-        days.withColumn("split_factor", F.when(fits & opened.between(*_SAME_LEVEL), factor))
+        days.withColumn("split_factor", F.when(at_old_level, factor))
         .withColumn("price_factor", F.coalesce(later, F.lit(1.0)))
         .withColumns({price: F.col(price) * F.col("price_factor") for price in _PRICES})
         .select("symbol", "market_day", *_PRICES, "split_factor", "price_factor")
     )
+
+
+def _fitting_factor(smaller: int, tolerance: float) -> Column:
+    """The factor with this smaller side that ``close_ratio`` fits; finer ones must fit better."""
+    ratio = F.col("close_ratio")
+    larger = F.rint(smaller * F.greatest(ratio, F.try_divide(F.lit(1), ratio), F.lit(1.0)))
+    factor = F.when(ratio > 1, larger / smaller).otherwise(smaller / larger)
+    usual = (larger > smaller) & ((larger <= _LARGEST_SIDE) | F.lit(smaller == 1))
+    return F.when(usual & (F.abs(ratio - factor) <= tolerance / smaller * factor), factor)

@@ -7,15 +7,24 @@ WITH days AS (
     WHERE current_price > 0 AND market_day IS NOT NULL
     GROUP BY symbol, market_day
 ),
-splits AS (
-    SELECT *, reported / lag(closed) OVER history AS ratio,
-           CASE WHEN ratio > 1 THEN round(ratio) ELSE 1 / round(1 / ratio) END AS nearest,
-           CASE WHEN nearest <> 1 AND abs(ratio - nearest) <= 0.05::DOUBLE * nearest
-                 AND lag(opened / closed) OVER history BETWEEN 0.75 AND 1.5
-                THEN nearest END AS split_factor
+ratios AS (
+    SELECT *, reported / lag(closed) OVER history AS ratio, lag(opened / closed) OVER history AS level
     FROM days
     WINDOW history AS (PARTITION BY symbol ORDER BY market_day)
 ),
+fits AS (
+    SELECT symbol, market_day, round(smaller * greatest(ratio, 1 / ratio)) AS larger,
+           CASE WHEN ratio > 1 THEN larger / smaller ELSE smaller / larger END AS nearest
+    FROM ratios, range(1, 5) AS sides(smaller)
+    WHERE larger > smaller AND (larger <= 7 OR smaller = 1)
+      AND abs(ratio - nearest) <= 0.05::DOUBLE / smaller * nearest
+    QUALIFY smaller = min(smaller) OVER (PARTITION BY symbol, market_day)
+),
+splits AS (
+    SELECT *, CASE WHEN level BETWEEN 0.75 AND 1.5 AND abs(level - 1) < abs(level - nearest)
+                   THEN nearest END AS split_factor
+    FROM ratios LEFT JOIN fits USING (symbol, market_day)
+),
 factors AS (
     SELECT *, (
         SELECT coalesce(product(split_factor), 1) FROM splits AS later

@@ -77,15 +77,17 @@ def outages(rows: DataFrame, longer_than_seconds: int = HOUR) -> DataFrame:
     """The pauses in which no name of an asset class was quoted, which point to the poller.
 
     A pause that long cannot lie within one period of the same length, so each period is first
-    reduced to its first and last quote.
+    reduced to its first and last quote. A pause that is still going on has no ``back_at``, and is
+    measured up to the latest quote of any asset class.
     """
     periods = rows.groupBy("asset_class", floor_time("quote_time", longer_than_seconds)).agg(
         F.min("quote_time").alias("first"), F.max("quote_time").alias("last")
     )
     resumed = F.lead("first").over(Window.partitionBy("asset_class").orderBy("first"))
+    until = F.coalesce("back_at", periods.select(F.max("last")).scalar())
     return (
         periods.select("asset_class", F.col("last").alias("silent_from"), resumed.alias("back_at"))
-        .withColumn("silent_seconds", seconds_between("silent_from", "back_at"))
+        .withColumn("silent_seconds", seconds_between("silent_from", until))
         .where(F.col("silent_seconds") > longer_than_seconds)
     )
 
