@@ -15,9 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.assets import ASSET_CLASSES, CRYPTO, STOCKS, AssetClass
 from quoteloom.catalog import all_queries
-from quoteloom.plans import bronze, history, packing, publish, refresh, relational
+from quoteloom.plans import bronze, history, legacy, packing, publish, refresh, relational
 from quoteloom.plans.lakehouse import Branch, LiveBranch
+from quoteloom.plans.retraction import withdraw
 from quoteloom.plans.unified import read_raw_tables
+from quoteloom.quality.repairs import load_repairs
 from quoteloom.session import build_session, settings_under
 from quoteloom.sources.buckets import Bucket, TableBucket, TreeBucket
 from quoteloom.sources.database import SETTING_PREFIX, Database
@@ -72,13 +74,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Carry what is new in bronze to the raw, silver and gold tables."""
+    """Carry what is new in bronze to raw, silver, gold and any configured database."""
     branches, bucket = _branches(spark, args), _bucket(spark, args)
     if args.every:
         clock = f"{args.target}/progress/clock"
         refresh.keep_refreshed(branches, bucket, clock, args.every).awaitTermination()
     else:
-        refresh.refresh_all(branches, bucket)
+        refresh.refresh_all(branches, bucket, Database.configured(spark))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -106,6 +108,33 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
     packing.pack_bucket(_bucket(spark, args), packing.packed_objects(spark, args.target))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Pack each silver day into a few files. Run it between refreshes."""
+    for branch in _branches(spark, args):
+        branch.silver.compact()
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Mend and load the quarantined records whose price or time was only spelled wrongly."""
+    for branch in _branches(spark, args):
+        load_repairs(branch)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take quotes out of silver for good, and correct gold."""
+    withdraw(spark.read.parquet(args.keys), Branch(spark, args.target, _ASSETS[args.asset]))
+
+
+def _import_legacy(spark: SparkSession, args: Namespace) -> None:
+    """Bring over old raw tables without ids, from --data or else the configured database."""
+    for branch in _branches(spark, args):
+        if args.data:
+            old = spark.read.parquet(f"{args.data}/{branch.asset.raw}.parquet")
+        else:
+            old = legacy.read_legacy_table(_database(spark), branch.asset)
+        legacy.import_legacy(old, branch)
+
+
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
     """List the data folders that no recent table version needs. Run it between refreshes."""
     for branch in _branches(spark, args):
@@ -252,6 +281,7 @@ _OPTIONS = {
     "topics": {"help": "folder that stands in for the broker"},
     "tree": {"help": "root of a bucket of one-record JSON files"},
     "objects": {"help": "Parquet table of the objects; beside --tree, of their keys and times"},
+    "keys": {"help": "Parquet table of the names and times of quotes"},
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
     "loaded-since": {"type": _instant, "help": "take only raw rows loaded from this UTC time on"},
@@ -288,6 +318,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     command("backfill", _backfill, "data target first-day last-day")
     command("pack", _pack, "target", one_of="tree objects")
+    command("compact", _compact, "target", "assets")
+    command("repair", _repair, "target", "assets")
+    command("withdraw", _withdraw, "asset keys target")
+    command("import-legacy", _import_legacy, "target", "assets data")
     command("obsolete", _obsolete, "target", "assets keep-versions")
     command("sync-gold", _sync_gold, "target", "assets")
     command("sync-prices", _sync_prices, "data")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from quoteloom.assets import AssetClass
 from quoteloom.functions.utc import utc_date
 from quoteloom.operators.moments import combine_moments, price_moments
 from quoteloom.operators.ticks import closing, opening, tick_order
-from quoteloom.plans.lakehouse import Branch
 from quoteloom.session import cached
 
+if TYPE_CHECKING:
+    from quoteloom.plans.lakehouse import Branch
+
 
 def summarize(silver: DataFrame, asset: AssetClass) -> DataFrame:
     """The digest of silver quotes. Those without a market time have a null ``market_day``."""
@@ -44,7 +47,9 @@ def summarize(silver: DataFrame, asset: AssetClass) -> DataFrame:
     )
 
 
-def combine(digest: DataFrame, asset: AssetClass, days: Sequence[str]) -> DataFrame:
+def combine(
+    digest: DataFrame, asset: AssetClass, days: Sequence[str] = ("quote_day", "market_day")
+) -> DataFrame:
     """Combine digest rows of different quotes into one per name and value of ``days``."""
     return combine_moments(
         digest,
@@ -60,8 +65,8 @@ def combine(digest: DataFrame, asset: AssetClass, days: Sequence[str]) -> DataFr
 def advance_digest(branch: Branch) -> None:
     """Fold what changed in silver into the stored digest.
 
-    New quotes are added to their day's row. Only a day in which a quote was replaced is summed
-    up again from silver.
+    New quotes are appended as rows of their own, which packing later combines with their day's.
+    Only a day in which a quote was replaced is summed up again from silver.
     """
     changes = branch.silver.changes_for(branch.digest)
     if not changes:
@@ -70,7 +75,7 @@ def advance_digest(branch: Branch) -> None:
     revised = [date.fromisoformat(day) for day in changes.revised]
     added = changes.rows.where(~utc_date(asset.time).isin(revised))
     quotes = added.unionByName(branch.silver.read(changes.revised, changes.version))
-    if digest.is_empty():
+    if digest.is_empty() or not revised:
         digest.append(summarize(quotes, asset), changes.version)
         return
 
@@ -78,4 +83,4 @@ def advance_digest(branch: Branch) -> None:
     with cached(summarize(quotes, asset)) as fresh:
         months = digest.periods_of(fresh.unionByName(digest.read().where(outdated)))
         parts = fresh.unionByName(digest.read(months).where(~outdated))
-        digest.replace(combine(parts, asset, ["quote_day", "market_day"]), months, changes.version)
+        digest.replace(combine(parts, asset), months, changes.version)

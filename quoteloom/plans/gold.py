@@ -142,6 +142,12 @@ def advance_gold(branch: Branch, updates: Mapping[Table, GoldUpdate] | None = No
         run_side_by_side(branch.spark, *steps)
 
 
+def mirror(rows: DataFrame, table: Table, position: int, periods: set[str] | None = None) -> None:
+    """Upsert what changed, and drop what is gone from some or all periods."""
+    gone = table.read(periods).join(rows, table.key, "left_anti")
+    table.upsert(rows, drop=gone, position=position)
+
+
 def served(table: Table) -> DataFrame:
     """A gold table in the order of its key."""
     return table.read().orderBy(*table.key)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from quoteloom.assets import CRYPTO, STOCKS, AssetClass
 from quoteloom.functions.utc import from_epoch, utc_date
 from quoteloom.operators.moments import MOMENTS_SCHEMA
+from quoteloom.plans.digest import combine
 from quoteloom.sources.datasets import MESSAGE_SCHEMA, OBJECT_SCHEMA, raw_table_schema
+from quoteloom.sources.layered import LayeredTable
 from quoteloom.sources.table import Table
 
 ARRIVAL_SCHEMA = "broker_time timestamp, msg_partition bigint, msg_offset bigint"
@@ -45,7 +47,8 @@ class Branch:
         schema = (
             f"object_key string, {self.asset.name} string, ts bigint, {ARRIVAL_SCHEMA}, body string"
         )
-        return self._table(f"bronze/{self.asset.label}", schema, ["object_key"], _day_in_key())
+        path = f"{self.root}/bronze/{self.asset.label}"
+        return LayeredTable(self.spark, path, schema, ["object_key"], _day_in_key())
 
     @cached_property
     def dead_letters(self) -> Table:
@@ -80,6 +83,13 @@ class Branch:
         name = f"silver_{asset.label}"
         return self._table(name, asset.silver_schema, asset.key, utc_date(asset.time))
 
+    @cached_property
+    def withdrawn(self) -> Table:
+        """The names and times of quotes that were taken out of silver and may not return."""
+        asset = self.asset
+        name, schema = f"withdrawn/{asset.label}", f"{asset.name} string, {asset.time} timestamp"
+        return self._table(name, schema, asset.key, month_of(utc_date(asset.time)))
+
     @cached_property
     def digest(self) -> Table:
         """Silver summed up per name and day; all that the gold tables need."""
@@ -89,7 +99,8 @@ class Branch:
             f"low double, high double, opening {_TICK}, closing {_TICK}, "
             f"latest struct<{asset.silver_schema}>"
         )
-        return self._table(f"digest_{asset.label}", schema, [], month_of("market_day"))
+        path, merge = f"{self.root}/digest_{asset.label}", partial(combine, asset=asset)
+        return Table(self.spark, path, schema, [], month_of("market_day"), merge=merge)
 
     @cached_property
     def kpi(self) -> Table:
@@ -130,7 +141,7 @@ class Branch:
     @property
     def tables(self) -> list[Table]:
         internal = [self.bronze, self.dead_letters, self.quarantine, self.imported, self.digest]
-        return internal + self.published_tables
+        return [*internal, self.withdrawn, *self.published_tables]
 
     def register_views(self) -> None:
         """Let Spark SQL see the published tables, as they are now, under their names."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.assets import CRYPTO, STOCKS, AssetClass
 from quoteloom.functions.json_text import with_record
+from quoteloom.functions.utc import DAY
 from quoteloom.operators.keyed import union_all
 from quoteloom.plans import exports, gold, history, packing, refresh, relational, unified
 from quoteloom.plans.bronze import ingest
@@ -20,7 +21,8 @@ from quoteloom.plans.digest import summarize
 from quoteloom.plans.lakehouse import Branch
 from quoteloom.plans.publish import publish
 from quoteloom.plans.raw import load_raw
-from quoteloom.plans.silver import first_loaded, load_silver, silver_quotes
+from quoteloom.plans.retraction import implausible_stock_quotes, withdraw
+from quoteloom.plans.silver import day_totals, first_loaded, load_silver, silver_quotes
 from quoteloom.session import cached, materialize, run_folder, run_side_by_side
 from quoteloom.sources.buckets import TableBucket
 from quoteloom.sources.database import Database
@@ -31,6 +33,13 @@ from quoteloom.sources.topics import FolderTopic
 # Queries that show what successive runs leave behind give the first run what came before this.
 FIRST_RUN_UNTIL = datetime(2026, 2, 18, tzinfo=UTC)
 
+_WRITES_PER_DAY = 8
+_GOLD_FIGURES = """
+    current_price change_amount change_percent market_cap trading_volume_24h market_cap_ratio
+    avg_price volatility relative_volatility candle_low candle_high candle_open candle_close
+    trend_line
+""".split()
+
 
 def stocks_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each answered stock poll to the topic, tagged with its symbol and poll time."""
@@ -200,6 +209,45 @@ def gold_database_sync(
         return materialize(stored.drop(relational.NAME_HASH), "synced-prices")
 
 
+def gold_tables_database_sync(
+    spark: SparkSession, data_dir: str, first_run_until: datetime = FIRST_RUN_UNTIL
+) -> DataFrame:
+    """Refresh all five gold tables and sync them, twice; gives what the database then holds."""
+    branches = refresh.market_branches(spark, run_folder(spark, "market"))
+    raw = unified.read_raw_tables(spark, data_dir)
+    with Database.configured_or_embedded(spark) as database:
+        for run, visible in enumerate(_two_runs("loaded_at", first_run_until), start=1):
+            seen = {branch: raw[branch.asset].where(visible) for branch in branches}
+            run_side_by_side(spark, *(partial(refresh.refresh_from_raw, *x) for x in seen.items()))
+            for branch in branches:
+                relational.sync_gold(branch, database, run)
+        stored = union_all(relational.synced_gold(branch, database) for branch in branches)
+        day = F.coalesce(F.col("candle_time").cast("string"), F.lit("")).alias("candle_day")
+        columns = ["table_name", "asset", day, *_GOLD_FIGURES, F.col("last_sync").cast("int")]
+        return materialize(stored.select(*columns), "synced-gold")
+
+
+def stocks_quote_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stocks, withdraw the implausible quotes and load again; gives the corrected gold."""
+    branch, raw = _new_branch(spark, STOCKS), read_raw(spark, data_dir, STOCKS)
+    refresh.refresh_from_raw(branch, raw)
+    withdraw(implausible_stock_quotes(first_loaded(raw, STOCKS)), branch)
+    refresh.refresh_from_raw(branch, raw)
+    unused = ["change_amount", "change_percent", "avg_price", "relative_volatility"]
+    return gold.dashboard(branch).drop(*unused)
+
+
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill silver in eight writes and pack it; gives each day's totals and numbers of files."""
+    branches, reports = refresh.market_branches(spark, run_folder(spark, "market")), []
+
+    def run(branch: Branch) -> None:
+        reports.append(_compacted(read_raw(spark, data_dir, branch.asset), branch))
+
+    run_side_by_side(spark, *(partial(run, branch) for branch in branches))
+    return union_all(reports)
+
+
 def raw_database_transfer(
     spark: SparkSession, data_dir: str, first_run_until: datetime = FIRST_RUN_UNTIL
 ) -> DataFrame:
@@ -238,6 +286,24 @@ def _new_branch(spark: SparkSession, asset: AssetClass) -> Branch:
     return Branch(spark, run_folder(spark, asset.label), asset)
 
 
+def _compacted(raw: DataFrame, branch: Branch) -> DataFrame:
+    def files(name: str) -> DataFrame:
+        return branch.silver.layout().select("period", F.col("files").alias(name))
+
+    shift = F.floor(F.pmod(F.unix_seconds("loaded_at"), F.lit(DAY)) * _WRITES_PER_DAY / DAY)
+    with cached(silver_quotes(raw, branch.asset)) as quotes:
+        for write in range(_WRITES_PER_DAY):
+            if write == _WRITES_PER_DAY - 1:
+                gold.advance_gold(branch)
+            branch.silver.append(quotes.where(shift == write))
+    before = files("files_before")
+    branch.silver.compact()
+    gold.advance_gold(branch)
+    days = day_totals(branch).join(before, "period").join(files("files_after"), "period")
+    label, day = F.lit(branch.asset.label), F.col("period").cast("date")
+    return days.select(label.alias("asset_class"), day.alias("silver_day"), "*").drop("period")
+
+
 def _digest(raw: DataFrame, asset: AssetClass) -> DataFrame:
     return summarize(silver_quotes(raw, asset), asset)
 

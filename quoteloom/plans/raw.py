@@ -1,11 +1,14 @@
 """Bronze to raw: each object is decoded once, into the raw table or the quarantine.
 
 Those two tables are themselves the record of what was loaded, by whole object key. There is no
-separate ledger that a stop could leave out of step with them.
+separate ledger that a stop could leave out of step with them. The note of each day's keys that a
+load leaves only saves work, and holds just for the versions of the tables that it is named after.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +17,45 @@ from quoteloom.plans.lakehouse import Branch
 from quoteloom.plans.records import accepted, decode, holds_record, keep_rejected_text, rejected
 from quoteloom.session import cached
 from quoteloom.sources.buckets import Bucket
+from quoteloom.sources.files import Folder
 
 
 def load_raw(branch: Branch, bucket: Bucket | None = None) -> None:
     """Load the objects not seen before, from a bucket or else the branch's own bronze store."""
     if bucket is None:
         _load_from_store(branch)
-    elif branch.raw.exists() or branch.quarantine.exists():
-        _load_from_bucket(branch, bucket)
     else:
-        _load(bucket.read(branch.asset.label), branch)
+        _load_from_bucket(branch, bucket)
 
 
 def _load_from_bucket(branch: Branch, bucket: Bucket) -> None:
-    listing = bucket.listing(branch.asset.label).where(holds_record(branch.asset))
-    with cached(listing), cached(_unseen(listing, branch)) as unseen:
-        if unseen.count():
-            _load(bucket.fetch(unseen), branch)
+    """Only the days whose keys differ from those of the last complete load are compared."""
+    label, notes = branch.asset.label, Folder(branch.spark, f"{branch.raw.path}/listings")
+    listing = bucket.listing(label).where(holds_record(branch.asset))
+    if branch.raw.exists() or branch.quarantine.exists():
+        note = _note_name(branch)
+        loaded = json.loads(notes.read_text(note)) if notes.exists(note) else {}
+        with cached(listing):
+            days = _fingerprints(listing, branch)
+            changed = [day for day, fingerprint in days.items() if fingerprint != loaded.get(day)]
+            with cached(_unseen(listing.where(branch.raw.period().isin(changed)), branch)) as new:
+                if new.count():
+                    _load(bucket.fetch(new), branch)
+    else:
+        days = _fingerprints(listing, branch)
+        _load(bucket.read(label), branch)
+    if not notes.exists(note := _note_name(branch)):
+        notes.create_text(note, json.dumps(days))
+
+
+def _fingerprints(listing: DataFrame, branch: Branch) -> dict[str, list[int]]:
+    """Per day that objects are named after, their number and a checksum of their keys."""
+    fingerprint = F.array(F.count("*"), F.bit_xor(F.xxhash64("object_key")))
+    return dict(listing.groupBy(branch.raw.period()).agg(fingerprint).collect())
+
+
+def _note_name(branch: Branch) -> str:
+    return f"{branch.raw.snapshot().version}-{branch.quarantine.snapshot().version}.json"
 
 
 def _load_from_store(branch: Branch) -> None:
@@ -43,7 +68,7 @@ def _load_from_store(branch: Branch) -> None:
 
 def _unseen(objects: DataFrame, branch: Branch) -> DataFrame:
     """Only the keys of the days that the objects are named after are read to compare with."""
-    seen = union_all([branch.raw.around(objects), branch.quarantine.read()])
+    seen = union_all([branch.raw.around(objects), branch.quarantine.around(objects)])
     return objects.join(seen, "object_key", "left_anti")
 
 

@@ -68,9 +68,16 @@ def silver_quotes(
     return conform(first_loaded(raw, asset, load_order), asset)
 
 
+def not_withdrawn(quotes: DataFrame, branch: Branch) -> DataFrame:
+    """The quotes that may enter silver."""
+    if branch.withdrawn.is_empty():
+        return quotes
+    return quotes.join(branch.withdrawn.read(), branch.withdrawn.key, "left_anti")
+
+
 def load_silver(raw: DataFrame, branch: Branch) -> None:
     """Insert the absent quotes from rows of an outside raw table, which have a ``quote_id``."""
-    branch.silver.insert_absent(silver_quotes(raw, branch.asset))
+    branch.silver.insert_absent(not_withdrawn(silver_quotes(raw, branch.asset), branch))
 
 
 def advance_silver(branch: Branch, raw: Table, load_order: Sequence[str]) -> None:
@@ -78,4 +85,17 @@ def advance_silver(branch: Branch, raw: Table, load_order: Sequence[str]) -> Non
     changes = raw.changes_for(branch.silver)
     if changes:
         quotes = silver_quotes(changes.rows, branch.asset, load_order)
-        branch.silver.insert_absent(quotes, changes.version)
+        branch.silver.insert_absent(not_withdrawn(quotes, branch), changes.version)
+
+
+def day_totals(branch: Branch) -> DataFrame:
+    """What silver holds for each ``period``: quotes, names, mean price, first and last time."""
+    asset = branch.asset
+    days = branch.silver.read().groupBy(branch.silver.period().alias("period"))
+    return days.agg(
+        F.count("*").alias("quote_count"),
+        F.count_distinct(asset.name).alias("asset_count"),
+        F.avg(asset.silver_price).alias("mean_price"),
+        F.min(asset.time).alias("first_time"),
+        F.max(asset.time).alias("last_time"),
+    )

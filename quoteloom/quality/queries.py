@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from quoteloom.assets import ASSET_CLASSES, STOCKS
 from quoteloom.operators.keyed import union_all
+from quoteloom.plans.lakehouse import Branch
+from quoteloom.plans.raw import load_raw
 from quoteloom.plans.refresh import market_branches
 from quoteloom.plans.silver import priced, read_quotes
 from quoteloom.plans.unified import across_assets, read_raw_tables
 from quoteloom.quality import bronze, feeds, prices, raw, repairs
 from quoteloom.session import run_folder, run_side_by_side
+from quoteloom.sources.buckets import TableBucket
 from quoteloom.sources.datasets import read_messages, read_objects, read_polls, read_raw
 
 
@@ -40,10 +43,17 @@ def text_price_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes won back from refused records whose price or time was only spelled wrongly."""
-    objects = read_objects(spark, data_dir)
-    mended = (repairs.repair(bronze.refused_objects(objects, a), a) for a in ASSET_CLASSES)
-    return union_all(mended).drop("last_modified", "body")
+    """Load bronze, then mend and load the records whose price or time was only spelled wrongly."""
+    bucket, loaded = TableBucket(partial(read_objects, spark, data_dir)), []
+
+    def run(branch: Branch) -> None:
+        load_raw(branch, bucket)
+        mended = repairs.load_repairs(branch)
+        loaded.append(mended.join(branch.raw.read(), "object_key", "left_semi"))
+
+    branches = market_branches(spark, run_folder(spark, "repairs"))
+    run_side_by_side(spark, *(partial(run, branch) for branch in branches))
+    return union_all(loaded).drop("last_modified", "body")
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Quarantined records whose meaning is beyond doubt, rewritten so that the raw load takes them."""
+"""Quarantined records whose meaning is beyond doubt, mended and loaded after all."""
 
 from __future__ import annotations
 
@@ -10,34 +10,49 @@ from pyspark.sql import functions as F
 from quoteloom.assets import AssetClass
 from quoteloom.functions.json_text import set_fields, with_record
 from quoteloom.functions.numeric import spelled_number
-from quoteloom.functions.utc import MAX_EPOCH_SECONDS
+from quoteloom.functions.utc import DAY, MAX_EPOCH_SECONDS
+from quoteloom.plans.lakehouse import Branch
+from quoteloom.plans.records import accepted, decode
+from quoteloom.plans.refresh import refresh_from_own_raw
+from quoteloom.session import materialize
+
+# A mended time is believed only this long before, and after, its object was written.
+_LONGEST_DELAY, _LONGEST_LEAD = 90 * DAY, DAY
+
+
+def load_repairs(branch: Branch) -> DataFrame:
+    """Carry what can be mended from the quarantine to raw and gold; gives the ``repair`` rows.
+
+    A record enters raw under its own key, so only once. The quarantine keeps it as it came, and
+    silver keeps a quote that it already has for the same name and time.
+    """
+    mended = materialize(repair(branch.quarantine.read(), branch.asset), "repairs")
+    objects = mended.select("object_key", "last_modified", "body")
+    branch.raw.insert_absent(accepted(decode(objects, "body", branch.asset)))
+    refresh_from_own_raw(branch)
+    return mended
 
 
 def repair(refused: DataFrame, asset: AssetClass) -> DataFrame:
     """The refused objects that can be mended, each with a loadable ``body``.
 
-    A price may have come as text or in a field called ``price``, a time as text or in
-    milliseconds. ``price_from`` and ``time_from`` say which; nothing that is missing is guessed.
+    A price may have come as text or in a field called ``price``, a time as text, in milliseconds
+    or both. ``price_from`` and ``time_from`` say which; nothing that is missing is guessed.
     """
     price, time = asset.wire_price, asset.time
-    numbers = {asset.name: "string", price: "double", "price": "double", time: "bigint"}
-    typed = with_record(refused.select("object_key", "last_modified", "body"), "body", numbers)
-    records = with_record(
-        typed.withColumnRenamed("record", "typed"), "body", {price: "string", time: "string"}
-    )
+    numbers = {asset.name: "string", price: "double", "price": "double"}
+    objects = refused.select("object_key", "last_modified", "body")
+    typed = with_record(objects, "body", numbers | dict.fromkeys(asset.times, "bigint"))
+    texts = dict.fromkeys([price, *asset.times], "string")
+    records = with_record(typed.withColumnRenamed("record", "typed"), "body", texts)
 
     value, text = F.col("typed"), F.col("record")
     prices = {"number": value[price], "text": spelled_number(text[price]), "alias": value["price"]}
-    times = {
-        "milliseconds": F.when(value[time] > MAX_EPOCH_SECONDS, F.floor(value[time] / 1000)),
-        "seconds": value[time],
-        "text": F.when(text[time].rlike(r"\A[0-9]+\z"), text[time].try_cast("bigint")),
-    }
+    readings = {field: _time_readings(value[field], text[field]) for field in asset.times}
+    times = {field: F.coalesce(*own.values()) for field, own in readings.items()}
     return (
-        records.withColumn("price", F.coalesce(*prices.values()))
-        .withColumn("ts", F.coalesce(*times.values()))
-        .where(value[asset.name].isNotNull())
-        .where((F.col("price") != 0) & F.col("ts").between(1, MAX_EPOCH_SECONDS))
+        records.withColumns({"price": F.coalesce(*prices.values()), "ts": times[time]})
+        .where(value[asset.name].isNotNull() & (F.col("price") != 0) & (F.col("ts") > 0))
         .select(
             "object_key",
             F.lit(asset.label).alias("asset_class"),
@@ -45,12 +60,27 @@ def repair(refused: DataFrame, asset: AssetClass) -> DataFrame:
             F.timestamp_seconds("ts").alias("quote_time"),
             "price",
             _first_present(prices).alias("price_from"),
-            _first_present(times).alias("time_from"),
+            _first_present(readings[time]).alias("time_from"),
             "last_modified",
-            set_fields(F.col("body"), {price: F.col("price"), time: F.col("ts")}).alias("body"),
+            set_fields(F.col("body"), {price: F.col("price"), **times}).alias("body"),
         )
     )
 
 
+def _time_readings(number: Column, text: Column) -> dict[str, Column]:
+    """The epoch seconds that a field may mean, by how it would have been written."""
+    written = F.unix_seconds("last_modified")
+
+    def believed(seconds: Column) -> Column:
+        return F.when(seconds.between(written - _LONGEST_DELAY, written + _LONGEST_LEAD), seconds)
+
+    digits = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
+    return {
+        "seconds": F.when(number <= MAX_EPOCH_SECONDS, number),
+        "text": believed(digits),
+        "milliseconds": believed(F.floor(F.coalesce(number, digits) / 1000)),
+    }
+
+
 def _first_present(readings: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(value.isNotNull(), name) for name, value in readings.items()))

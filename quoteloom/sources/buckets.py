@@ -6,10 +6,10 @@ Listing and fetching are separate, so that a load pays for the bodies of new obj
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -17,10 +17,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.session import task_count
+from quoteloom.session import ship_with_tasks, task_count
 from quoteloom.sources.datasets import OBJECT_SCHEMA
 
+ship_with_tasks(__name__)
+
 _LISTING_SCHEMA = "object_key string, last_modified timestamp"
+_PAGE_ENTRIES = 10_000
 # Fetching a tiny object is mostly waiting, so each task keeps several requests under way.
 _REQUESTS_PER_TASK = 16
 
@@ -59,20 +62,6 @@ class TableBucket(Bucket):
         return self.objects().where(F.col("object_key").startswith(f"{prefix}/"))
 
 
-@dataclass(frozen=True)
-class RecentObjects(Bucket):
-    """The objects of a bucket that were written from ``since`` on."""
-
-    bucket: Bucket
-    since: datetime
-
-    def listing(self, prefix: str) -> DataFrame:
-        return self.bucket.listing(prefix).where(F.col("last_modified") >= self.since)
-
-    def fetch(self, listing: DataFrame) -> DataFrame:
-        return self.bucket.fetch(listing)
-
-
 @dataclass(frozen=True)
 class TreeBucket(Bucket):
     """Objects that are files under ``root``: a path, or a URI such as ``s3://`` or ``hdfs://``.
@@ -80,8 +69,8 @@ class TreeBucket(Bucket):
     Executors do the listing as well as the reading. Spark's file sources would hold the name of
     every object on one machine, and pass over empty files and folders such as ``.DJI``.
 
-    A file system lists a folder in one piece, so each name's folder goes to one task. Once those
-    hold millions of files, give the store's ``inventory`` table as the listing instead.
+    The folders of a mounted disk are streamed in pages. PyArrow lists a folder of any other store
+    in one piece; once those hold millions of files, give the store's ``inventory`` table instead.
     """
 
     spark: SparkSession
@@ -93,20 +82,20 @@ class TreeBucket(Bucket):
             return self.inventory.listing(prefix)
         system, base = self._open()
 
+        def children(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for page in batched(_entries(system, f"{base}/{prefix}"), _PAGE_ENTRIES):
+                yield pa.record_batch({"path": [entry.path for entry in page]})
+
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for entry in system.get_file_info(batch["path"].to_pylist()):
-                    below = fs.FileSelector(entry.path, recursive=True)
-                    found = [entry] if entry.is_file else system.get_file_info(below)
-                    files = [file for file in found if file.is_file]
-                    keys = pa.array([file.path[len(base) + 1 :] for file in files], pa.string())
-                    times = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
-                    table = pa.table({"object_key": keys, "last_modified": times})
-                    yield from table.to_batches(max_chunksize=10_000)
-
-        names = system.get_file_info(fs.FileSelector(f"{base}/{prefix}", allow_not_found=True))
-        folders = self.spark.createDataFrame([(name.path,) for name in names], "path string")
-        return folders.mapInArrow(walk, _LISTING_SCHEMA)
+                files = _files(system, system.get_file_info(batch["path"].to_pylist()))
+                for page in batched(files, _PAGE_ENTRIES):
+                    keys = [file.path[len(base) + 1 :] for file in page]
+                    times = pa.array([file.mtime for file in page], pa.timestamp("us", "UTC"))
+                    yield pa.record_batch({"object_key": keys, "last_modified": times})
+
+        names = self.spark.range(1, numPartitions=1).mapInArrow(children, "path string")
+        return names.repartition(task_count(self.spark), "path").mapInArrow(walk, _LISTING_SCHEMA)
 
     def fetch(self, listing: DataFrame) -> DataFrame:
         system, base = self._open()
@@ -129,3 +118,21 @@ class TreeBucket(Bucket):
         uri = self.root if "://" in self.root else os.path.abspath(self.root)
         system, base = fs.FileSystem.from_uri(uri)
         return system, base.rstrip("/")
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in a folder; nothing if there is no such folder."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as found:
+            yield from (system.get_file_info(entry.path) for entry in found)
+
+
+def _files(system: fs.FileSystem, entries: Iterable[fs.FileInfo]) -> Iterator[fs.FileInfo]:
+    """The files among some entries and at any depth below them."""
+    for entry in entries:
+        if entry.is_file:
+            yield entry
+        else:
+            yield from _files(system, _entries(system, entry.path))

@@ -2,10 +2,14 @@
 
 Spark commits a JDBC write task by task, and a task that is retried may write its rows twice. Rows
 therefore go to a staging table first, from which one transaction moves them to their place.
+
+Instants are stored as microseconds since the epoch. JDBC passes a timestamp as the wall time of
+the JVM, in which the hour that repeats each autumn cannot be told from the one before.
 """
 
 from __future__ import annotations
 
+import string
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
@@ -14,6 +18,7 @@ from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.session import is_single_process, settings_under
 
@@ -26,12 +31,11 @@ _STANDARD_TYPES = {
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
     "date": "DATE",
-    "timestamp": "TIMESTAMP",
+    "timestamp": "BIGINT",
 }
 _VENDOR_TYPES = {
     "derby": {"string": "VARCHAR(32672)"},
-    "mysql": {"string": "TEXT CHARACTER SET utf8mb4", "timestamp": "DATETIME(6)"},
-    "postgresql": {"timestamp": "TIMESTAMP WITH TIME ZONE"},
+    "mysql": {"string": "TEXT CHARACTER SET utf8mb4"},
 }
 # Spark binds a null string for Derby as a CLOB, which no other column type takes.
 _STAGING_TYPES = {"derby": {"string": "CLOB"}}
@@ -46,6 +50,10 @@ class Relation:
     columns: Mapping[str, str]
     key: Sequence[str]
 
+    @property
+    def instants(self) -> list[str]:
+        return [column for column, kind in self.columns.items() if kind == "timestamp"]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -84,6 +92,12 @@ class Database:
         configured = cls.configured(spark)
         return nullcontext(configured) if configured else cls.embedded(spark)
 
+    def create(self, table: Relation) -> None:
+        """Create the table if it is absent."""
+        if not self._exists(table.name):
+            columns, key = _column_list(table, self._types), ", ".join(table.key)
+            self._transact(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({key}))")
+
     def append(self, rows: DataFrame, table: Relation) -> None:
         """Insert the rows whose key is absent, creating the table if need be."""
         with self._staged(rows, table) as staging:
@@ -125,19 +139,33 @@ class Database:
             numPartitions=self.connections,
         )
 
+    def read_zoneless(self, name: str, columns: Sequence[str], times: Sequence[str]) -> DataFrame:
+        """Another program's table, with its ``times`` as text so that no time zone touches them.
+
+        Such a table need have no id, so connections split it by the last digit of a time's seconds.
+        """
+        texts = [f"CAST({time} AS CHAR(29)) AS {time}" for time in times]
+        digit = f"COALESCE(SUBSTR({times[-1]}, 19, 1), ' ')"
+        parts = [f"{digit} = '{value}'" for value in string.digits[1:]]
+        query = f"SELECT {', '.join([*columns, *texts])} FROM {name}"
+        rows = self._query(query, predicates=[*parts, f"NOT ({' OR '.join(parts)})"])
+        return rows.coalesce(self.connections).toDF(*columns, *times)
+
     def _select(self, table: Relation, condition: str, **partitioning) -> DataFrame:
-        query = f"(SELECT {', '.join(table.columns)} FROM {table.name} WHERE {condition}) selected"
-        properties = {"fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, query, properties=properties, **partitioning)
-        return rows.toDF(*table.columns)
+        query = f"SELECT {', '.join(table.columns)} FROM {table.name} WHERE {condition}"
+        rows = self._query(query, **partitioning).toDF(*table.columns)
+        return rows.withColumns({column: F.timestamp_micros(column) for column in table.instants})
+
+    def _query(self, query: str, **partitioning) -> DataFrame:
+        options = {"properties": {"fetchsize": "10000", **self.properties}, **partitioning}
+        return self.spark.read.jdbc(self.url, f"({query}) selected", **options)
 
     @contextmanager
     def _staged(self, rows: DataFrame, table: Relation) -> Iterator[str]:
         """Create the table if absent, and hold ``rows`` in a staging table during the block."""
-        staging, key = f"{table.name}_{uuid.uuid4().hex[:16]}", ", ".join(table.key)
-        if not self._exists(table.name):
-            columns = _column_list(table, self._types)
-            self._transact(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({key}))")
+        staging = f"{table.name}_{uuid.uuid4().hex[:16]}"
+        rows = rows.withColumns({column: F.unix_micros(column) for column in table.instants})
+        self.create(table)
         self._transact(f"CREATE TABLE {staging} ({_column_list(table, self._staging_types)})")
         try:
             writer = rows.select(*table.columns).write.mode("append")

@@ -19,6 +19,7 @@ from quoteloom.plans.lakehouse import ARRIVAL_SCHEMA
 from quoteloom.plans.publish import readable_polls
 from quoteloom.plans.records import ARRIVAL
 from quoteloom.session import cached
+from quoteloom.sources.layered import LayeredTable
 from quoteloom.sources.table import Table
 from quoteloom.streaming.runner import start_batches
 
@@ -43,7 +44,7 @@ class DeliveryAudit:
             [*_QUOTE, *ARRIVAL],
             utc_date("fetched_at"),
         )
-        self.verdicts = Table(
+        self.verdicts = LayeredTable(
             spark,
             f"{root}/verdicts",
             "poll_id bigint, symbol string, polled_at timestamp, message_count bigint, "
@@ -77,7 +78,8 @@ class DeliveryAudit:
                 reopened = earlier.join(arrived.select(*_QUOTE).distinct(), _QUOTE, "left_semi")
                 polls = polls.unionByName(reopened).distinct()
             with cached(polls):
-                known = self.arrivals.read(self.arrivals.periods_of(polls))
+                days = self.arrivals.read(self.arrivals.periods_of(polls))
+                known = days.join(polls.select(*_QUOTE), _QUOTE, "left_semi")
                 self.verdicts.upsert(self._match(polls, known))
 
     def _match(self, polls: DataFrame, arrivals: DataFrame) -> DataFrame:

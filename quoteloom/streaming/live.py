@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.operators.keyed import first_per_key
@@ -24,7 +25,7 @@ from quoteloom.plans.records import (
     keep_rejected_text,
     rejected,
 )
-from quoteloom.plans.silver import conform, newest_first
+from quoteloom.plans.silver import conform, newest_first, not_withdrawn
 from quoteloom.session import cached
 from quoteloom.sources.table import Changes, Table
 from quoteloom.streaming.runner import start_batches
@@ -47,7 +48,7 @@ def keep_live(
     updates = {t: known[t] for t in (branch.gold_tables if gold_tables is None else gold_tables)}
 
     def store(quotes: DataFrame) -> None:
-        earliest = first_per_key(quotes, asset.key, *ARRIVAL)
+        earliest = not_withdrawn(first_per_key(quotes, asset.key, *ARRIVAL), branch)
         branch.silver.upsert(conform(earliest, asset), precedence=arrived_earlier)
         if updates:
             gold.advance_gold(branch, updates)
@@ -77,6 +78,13 @@ def keep_cards(
     return start_batches(messages, lambda batch: _triage(batch, branch, store), progress, every)
 
 
+def dead_letters(branch: Branch) -> DataFrame:
+    """The messages that the branch's streams have set aside, under the name of their topic."""
+    topic = F.lit(branch.asset.topic).alias("topic")
+    columns = ["msg_partition", "msg_offset", "broker_time", "reason", "payload"]
+    return branch.dead_letters.read().select(topic, *columns)
+
+
 def _triage(batch: DataFrame, branch: LiveBranch, store: Callable[[DataFrame], None]) -> None:
     with cached(keep_rejected_text(decode(batch, "payload", branch.asset), "payload")) as decoded:
         store_and_set_aside(lambda: store(accepted(decoded)), rejected(decoded), branch)
@@ -85,16 +93,10 @@ def _triage(batch: DataFrame, branch: LiveBranch, store: Callable[[DataFrame], N
 def _mirror_treemap(branch: Branch, changes: Changes) -> None:
     digest = branch.digest.read(version=changes.version)
     with cached(gold.treemap_tiles(digest, branch.asset)) as tiles:
-        _mirror(gold.on_latest_day(tiles), branch.treemap, None, changes.version)
+        gold.mirror(gold.on_latest_day(tiles), branch.treemap, changes.version)
 
 
 def _mirror_candles(branch: Branch, changes: Changes) -> None:
     digest = branch.digest.read(changes.periods, changes.version)
     with cached(gold.daily_candles(digest, branch.asset)) as candles:
-        _mirror(candles, branch.candlestick, changes.periods, changes.version)
-
-
-def _mirror(rows: DataFrame, table: Table, periods: set[str] | None, position: int) -> None:
-    """Upsert what changed and drop what is gone: a replaced quote may leave its day empty."""
-    gone = table.read(periods).join(rows, table.key, "left_anti")
-    table.upsert(rows, drop=gone, position=position)
+        gold.mirror(candles, branch.candlestick, changes.version, changes.periods)

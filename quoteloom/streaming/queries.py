@@ -6,19 +6,21 @@ Each reads the stored messages as a stream until it has caught up, and returns w
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.assets import ASSET_CLASSES, CRYPTO, STOCKS, AssetClass
+from quoteloom.operators.keyed import union_all
 from quoteloom.plans import gold
 from quoteloom.plans.lakehouse import LiveBranch
 from quoteloom.plans.records import ARRIVAL
-from quoteloom.session import run_folder
+from quoteloom.session import run_folder, run_side_by_side
 from quoteloom.sources.datasets import stream_messages, stream_polls, table_path
 from quoteloom.sources.table import Table
 from quoteloom.streaming.delivery import DeliveryAudit
-from quoteloom.streaming.live import keep_cards, keep_live, live_cards
+from quoteloom.streaming.live import dead_letters, keep_cards, keep_live, live_cards
 from quoteloom.streaming.moves import MoveAlerts
 from quoteloom.streaming.replay import replay_in_order
 from quoteloom.streaming.runner import append_to_folder
@@ -118,6 +120,13 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/rows")
 
 
+def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the streams of both topics set aside, with partition, offset and reason."""
+    branches = [_new_branch(spark, asset) for asset in ASSET_CLASSES]
+    run_side_by_side(spark, *(partial(_catch_up, branch, data_dir, []) for branch in branches))
+    return union_all(map(dead_letters, branches))
+
+
 def _both_topics(
     spark: SparkSession, data_dir: str, paced: bool = True
 ) -> dict[AssetClass, DataFrame]:

@@ -27,9 +27,12 @@ from quoteloom.operators.moments import (
 from quoteloom.plans.lakehouse import ARRIVAL_SCHEMA, month_of
 from quoteloom.plans.records import ARRIVAL, decode, valid_messages
 from quoteloom.session import cached
+from quoteloom.sources.layered import LayeredTable
 from quoteloom.sources.table import Table
 from quoteloom.streaming.runner import start_batches
 
+_STOCK_DAY = ["symbol", "poll_day"]
+
 
 class _Tally(ABC):
     """A stream that writes events to ``ledger`` and folds the new ones into ``figures``."""
@@ -69,12 +72,12 @@ class SlidingVolatility(_Tally):
             [*CRYPTO.key, "usd"],
             utc_date("last_updated_at"),
         )
-        self.figures = Table(
+        self.figures = LayeredTable(
             spark,
             f"{root}/windows",
             f"crypto string, window_start timestamp, {MOMENTS_SCHEMA}",
             ["crypto", "window_start"],
-            month_of(utc_date("window_start")),
+            utc_date("window_start"),
         )
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -156,6 +159,8 @@ class FeedSessions(_Tally):
     """Each stock's stretches of polls that follow one another within ``gap_seconds``.
 
     A late poll may extend a session or join two; the sessions that it replaces are dropped.
+    Sessions are stored day by day and joined across midnight when read, so a batch touches only
+    the days of its own stocks' polls.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = 5 * MINUTE) -> None:
@@ -168,29 +173,37 @@ class FeedSessions(_Tally):
             STOCKS.key,
             utc_date("fetched_at"),
         )
-        self.figures = Table(
+        self.figures = LayeredTable(
             spark,
-            f"{root}/sessions",
+            f"{root}/daily-sessions",
             "symbol string, start timestamp, end timestamp, events bigint",
             ["symbol", "start"],
-            month_of(utc_date("start")),
+            utc_date("start"),
         )
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         return self._start(valid_messages(messages, STOCKS).select(*STOCKS.key), every)
 
     def read(self) -> DataFrame:
-        return self.figures.read().toDF("symbol", "session_start", "session_end", "poll_count")
+        sessions = merge_intervals(self.figures.read(), ["symbol"], self.gap_seconds)
+        return sessions.toDF("symbol", "session_start", "session_end", "poll_count")
 
     def _summarize(self, events: DataFrame) -> DataFrame:
         time = F.col("fetched_at")
         polls = events.withColumns({"start": time, "end": time, "events": F.lit(1)})
-        return merge_intervals(polls, ["symbol"], self.gap_seconds)
+        return merge_intervals(_with_day(polls), _STOCK_DAY, self.gap_seconds)
 
     def _fold(self, fresh: DataFrame, position: int) -> None:
-        reach = fresh.select(shift(F.min("start"), -self.gap_seconds)).scalar()
-        nearby = self.figures.read().where(F.col("end") >= reach)
-        sessions = merge_intervals(fresh.unionByName(nearby), ["symbol"], self.gap_seconds)
-        with cached(sessions):
-            absorbed = nearby.join(sessions, self.figures.key, "left_anti")
-            self.figures.upsert(sessions, drop=absorbed, position=position)
+        if self.figures.is_empty():
+            self.figures.upsert(fresh, position=position)
+            return
+        days = _with_day(self.figures.read(self.figures.periods_of(fresh)))
+        with cached(days.join(fresh, _STOCK_DAY, "left_semi")) as nearby:
+            sessions = merge_intervals(fresh.unionByName(nearby), _STOCK_DAY, self.gap_seconds)
+            with cached(sessions):
+                absorbed = nearby.join(sessions, self.figures.key, "left_anti")
+                self.figures.upsert(sessions, drop=absorbed, position=position)
+
+
+def _with_day(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("poll_day", utc_date("start"))

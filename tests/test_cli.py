@@ -13,6 +13,7 @@ from quoteloom.plans import relational
 from quoteloom.plans.lakehouse import Branch
 from quoteloom.sources.database import SETTING_PREFIX
 from quoteloom.sources.table import Table
+from quoteloom.streaming.tallies import FeedSessions
 from tests.compare import assert_rows
 from tests.samples import (
     at,
@@ -76,7 +77,6 @@ def test_only_replaced_folders_are_listed_as_obsolete(spark, tmp_path, run, caps
         ("stream gold --asset crypto --data @/data", "gold_crypto_kpi", 1),
         ("stream cards --data @/data", "gold_stocks_kpi", 1),
         ("stream sliding-volatility --data @/data", "windows", 8),
-        ("stream feed-sessions --data @/data --limit-seconds 86400", "sessions", 1),
         ("stream ingest-monitor --data @/data", "hours", 4),
         ("stream move-alerts --data @/data", "alerts", 2),
         ("stream delivery-audit --data @/data", "verdicts", 2),
@@ -118,3 +118,9 @@ def test_database_commands_use_the_configured_database(spark, tmp_path, run, set
     assert Table.open(spark, f"{tmp_path}/lake/silver_stocks").read().count() == 2
     for relation in (relational.LATEST_PRICES, cards):
         assert database.read(relation, relational.NAME_HASH).count() == 1
+
+
+def test_a_session_across_midnight_is_read_as_one(spark, tmp_path, run):
+    command = "stream feed-sessions --data @/data --limit-seconds 86400"
+    run(f"{command} --target @/out")
+    assert FeedSessions(spark, f"{tmp_path}/out", 86400).read().count() == 1

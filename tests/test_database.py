@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from quoteloom import CRYPTO, STOCKS
-from quoteloom.plans import relational
+from quoteloom.plans import legacy, relational
 from quoteloom.plans.lakehouse import Branch
-from quoteloom.plans.refresh import refresh_from_raw
+from quoteloom.plans.refresh import latest_prices, refresh, refresh_from_raw
 from quoteloom.sources.database import SETTING_PREFIX, Database, Relation
 from tests.awkward import NAMES
 from tests.compare import assert_rows, assert_same
-from tests.samples import at, frame, raw_frame, stock_row
+from tests.samples import at, bucket, coin_object, coin_row, frame, raw_frame, stock_row
 
 PRICES = Relation("prices", {"code": "label", "price": "double"}, ["code"])
 
@@ -59,15 +61,53 @@ def test_imports_fetch_each_raw_row_once_and_unchanged(spark, tmp_path, database
     assert_rows(copy.read().groupBy("import_run").count(), [(1, 4), (2, len(NAMES) - 3)])
 
 
-def test_the_database_follows_the_gold_tables(spark, tmp_path, database):
-    branch = Branch(spark, str(tmp_path), STOCKS)
-    relational.sync_gold(Branch(spark, str(tmp_path), CRYPTO), database)
-    first_run = [stock_row(name, at(-30), 1.0) for name in NAMES]
-    for rows in (first_run, [stock_row("AAA", at(), 2.0)]):
-        refresh_from_raw(branch, raw_frame(spark, STOCKS, rows))
-        relational.sync_gold(branch, database)
-
-    for table in branch.gold_tables:
-        synced = database.read(relational.gold_relation(table, STOCKS), relational.NAME_HASH)
-        assert_same(synced.select(*table.read().columns), table.read())
-    assert_rows(synced.groupBy("gold_version").count(), [(1, len(NAMES)), (2, 1)])
+def test_the_database_follows_all_gold_tables_and_gets_only_changes(spark, tmp_path, database):
+    for asset, row in ((STOCKS, stock_row), (CRYPTO, coin_row)):
+        branch, sent = Branch(spark, str(tmp_path), asset), []
+        assert relational.sync_gold(branch, database) == 0
+        for rows in ([row(name, at(-1), 1.0) for name in NAMES], [row("AAA", at(), 2.0)]):
+            refresh_from_raw(branch, raw_frame(spark, asset, rows))
+            sent.append(relational.sync_gold(branch, database) / len(branch.gold_tables))
+        assert [*sent, relational.sync_gold(branch, database)] == [len(NAMES), 1, 0]
+
+        for table in branch.gold_tables:
+            lake = table.read().drop("price_day")
+            synced = database.read(relational.gold_relation(table, asset), relational.NAME_HASH)
+            assert_same(synced.select(*lake.columns), lake)
+            assert_rows(synced.where("last_sync = 2").select(asset.name), [("AAA",)])
+
+
+@pytest.fixture
+def daylight_saving_jvm(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(usual)
+
+
+def test_instants_survive_the_repeated_and_the_skipped_hour(spark, database, daylight_saving_jvm):
+    moments = ["2025-11-02T05:30Z", "2025-11-02T06:30Z", "2026-03-08T02:30Z"]
+    rows = [coin_row("c", datetime.fromisoformat(moment), 1.0) for moment in moments]
+    raw, relation = raw_frame(spark, CRYPTO, rows), relational.raw_relation(CRYPTO)
+    database.append(raw, relation)
+    assert_same(database.read_range(relation, "quote_id", range(1, 4)), raw)
+
+
+def test_an_old_table_is_imported_once_with_its_copies(spark, tmp_path, database):
+    numbers = ", ".join(f"{column} DOUBLE" for column in CRYPTO.numbers)
+    insert = "INSERT INTO crypto_quotes (crypto, usd, last_updated_at) VALUES"
+    first, second = "('c', 1.000005, '2026-02-02 00:00:00')", "('c', 2, '2026-02-02 00:00:07')"
+    database._transact(
+        f"CREATE TABLE crypto_quotes (crypto VARCHAR(9), {numbers}, last_updated_at TIMESTAMP)",
+        f"{insert} {first}, {first}, {second}",
+    )
+    branch = Branch(spark, str(tmp_path), CRYPTO)
+    for _ in range(2):
+        legacy.import_legacy(legacy.read_legacy_table(database, CRYPTO), branch)
+    report = legacy.import_report(branch).select("quote_time", "row_count", "silver_price")
+    assert_rows(report, [(at(), 2, 1.00001), (at(seconds=7), 1, 2.0)])
+    assert branch.raw.snapshot().version == 1
+
+    refresh(branch, bucket(spark, [coin_object("c", at(1), 3.0)]))
+    assert_rows(latest_prices(branch), [("crypto", "c", 3, at(1), 3.0)])

@@ -82,6 +82,18 @@ def test_kafka_records_carry_the_payload_there_and_back(spark):
     assert reader.options.call_args.kwargs["subscribe"] == "stocks-quotes"
 
 
+def test_the_kafka_sink_names_its_topic_and_servers(spark):
+    messages = MagicMock()
+    KafkaTopic("broker:9092", CRYPTO.topic, {"kafka.acks": "all"}).sink(messages)
+    choose_format = messages.select.return_value.writeStream.format
+    choose_format.assert_called_once_with("kafka")
+    assert choose_format.return_value.options.call_args.kwargs == {
+        "topic": "crypto-quotes",
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.acks": "all",
+    }
+
+
 def test_defaults_enter_the_bronze_key_but_not_the_body(spark, branch):
     bodies = ["{}", '{"symbol": 5, "fetched_at": 0}', '{"symbol": "A", "fetched_at": "7"}']
     messages = [(offset, 0, NOON, body) for offset, body in enumerate(bodies)]

@@ -12,11 +12,12 @@ from tests.compare import assert_same, defined
 
 QUERIES = all_queries()
 
-# For these, SQL states all but the column named: a JSON text's spelling, or a number of files.
+# For these, SQL states all but the columns named: a JSON text's spelling, or numbers of files.
 PARTLY_STATED = {
     "stocks_publish": ("published_stock_fields", "payload"),
     "crypto_publish": ("published_coin_fields", "payload"),
     "bronze_compaction": ("bronze_day_totals", "file_count"),
+    "silver_compaction": ("silver_day_totals", ["files_before", "files_after"]),
 }
 STATED = [name for name in QUERIES if has_sql(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED and name not in PARTLY_STATED]

@@ -11,6 +11,7 @@ import pytest
 from quoteloom import CRYPTO, STOCKS
 from quoteloom.plans import refresh
 from quoteloom.plans.lakehouse import Branch
+from quoteloom.plans.raw import load_raw
 from quoteloom.sources.buckets import TableBucket
 from quoteloom.sources.datasets import stream_polls
 from tests.compare import assert_rows, eventually, rows_of
@@ -51,7 +52,7 @@ def test_a_failing_branch_does_not_stop_the_other(spark, tmp_path):
     assert_rows(coins.kpi.read().select("crypto", "current_price"), [("c", 2.0)])
 
 
-def test_the_schedule_outlives_a_failure_and_leaves_old_objects_to_a_sweep(spark, tmp_path, caplog):
+def test_the_schedule_outlives_a_failure_and_takes_old_objects_at_once(spark, tmp_path, caplog):
     branch, objects = Branch(spark, str(tmp_path), CRYPTO), [("crypto/1.json", "no time", "")]
 
     def cards() -> set[str]:
@@ -63,10 +64,9 @@ def test_the_schedule_outlives_a_failure_and_leaves_old_objects_to_a_sweep(spark
         objects[:] = [coin_object("first", at(-400))]
         eventually(lambda: cards() == {"first"})
         objects += [coin_object("backdated", at(-400)), coin_object("new", datetime.now(UTC))]
-        eventually(lambda: cards() == {"first", "new"} and branch.treemap.snapshot().version == 2)
+        eventually(lambda: "new" in cards() and branch.treemap.snapshot().version >= 2)
     finally:
         clock.stop()
-    refresh.refresh(branch, bucket(spark, objects))
     assert cards() == {"first", "new", "backdated"}
 
 
@@ -82,3 +82,13 @@ def test_the_whole_chain_resumes_and_silver_keeps_what_it_loaded_first(spark, tm
 
     assert_rows(branch.silver.read().select("usd_price"), [(2.0,), (4.0,)])
     assert_rows(refresh.latest_prices(branch), [("crypto", "c", 2, at(hours=2), 4.0)])
+
+
+def test_a_run_reads_no_loaded_keys_of_days_whose_listing_is_unchanged(spark, tmp_path):
+    branch, objects = Branch(spark, str(tmp_path), STOCKS), [stock_object("A", at())]
+    load_raw(branch, bucket(spark, objects))
+    for file in branch.raw.read().inputFiles():
+        Path.from_uri(file).write_text("spoilt on purpose, so that reading it would fail")
+
+    load_raw(branch, bucket(spark, [*objects, stock_object("B", at(-30))]))
+    assert_rows(branch.raw.changes_since(1).rows.select("symbol"), [("B",)])

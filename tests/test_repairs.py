@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from quoteloom import STOCKS
 from quoteloom.analytics.splits import adjusted_candles
+from quoteloom.plans.lakehouse import Branch
+from quoteloom.plans.raw import load_raw
 from quoteloom.plans.records import accepted, decode
+from quoteloom.plans.refresh import refresh_from_raw
+from quoteloom.plans.retraction import implausible_stock_quotes, withdraw
 from quoteloom.quality.bronze import refused_objects
-from quoteloom.quality.repairs import repair
+from quoteloom.quality.repairs import load_repairs, repair
 from quoteloom.sources.datasets import OBJECT_SCHEMA
 from tests.compare import assert_rows, rows_of
-from tests.samples import at, epoch, frame, raw_frame, stock_object, stock_row
+from tests.samples import at, bucket, epoch, frame, raw_frame, stock_object, stock_row
 
 
 def test_repaired_records_pass_the_raw_load_and_nothing_is_guessed(spark):
@@ -48,3 +52,39 @@ def test_splits_and_reverse_splits_restate_all_earlier_days(spark):
 def test_neither_a_crash_nor_a_bad_last_tick_is_a_split(spark):
     days = [(99, 100), (100, 50), (50, 50, 500), (50, 51)]
     assert closes_after_adjusting(spark, *days) == [100, 50, 500, 51]
+
+
+def test_splits_of_three_and_of_five_for_two_leave_no_jump(spark):
+    closes = closes_after_adjusting(spark, (90, 90), (60, 60), (60, 60), (24, 24))
+    assert [round(close, 9) for close in closes] == [24] * 4
+
+
+def test_mended_quotes_reach_gold_once_and_junk_times_stay_refused(spark, tmp_path):
+    branch, millis = Branch(spark, str(tmp_path), STOCKS), epoch(at()) * 1000
+    # These records are spoilt on purpose.
+    objects = [
+        stock_object("A", at(), "2.5", fetched_at=str(millis), t=millis),
+        stock_object("junk", at(), fetched_at=10_000_000_000),
+    ]
+    load_raw(branch, bucket(spark, objects))
+    load_repairs(branch)
+    load_repairs(branch)
+    assert_rows(branch.raw.read().select(*STOCKS.key, "market_timestamp"), [("A", at(), at())])
+    assert_rows(branch.digest.read().select("quote_count"), [(1,)])
+    assert_rows(branch.candlestick.read(), [("A", at().date(), None, None, 2.5, 2.5, 2.5)])
+
+
+def test_withdrawn_quotes_leave_gold_and_never_return(spark, tmp_path):
+    branch = Branch(spark, str(tmp_path), STOCKS)
+    rows = [stock_row("A", at(), 2.0), stock_row("A", at(1), -5.0), stock_row("B", at(1), 0.0)]
+    raw = raw_frame(spark, STOCKS, rows)
+    refresh_from_raw(branch, raw)
+    withdraw(implausible_stock_quotes(raw), branch)
+    versions = [table.snapshot().version for table in branch.tables]
+    withdraw(implausible_stock_quotes(raw), branch)
+    refresh_from_raw(branch, raw_frame(spark, STOCKS, [stock_row("A", at(1), 3.0)]))
+
+    assert [table.snapshot().version for table in branch.tables] == versions
+    assert_rows(branch.kpi.read(), [("A", at(), 2.0, None, None)])
+    assert_rows(branch.treemap.read(), [("A", 2.0, 0.0, 0.0, at().date())])
+    assert_rows(branch.candlestick.read().select("symbol", "candle_time"), [("A", at().date())])
