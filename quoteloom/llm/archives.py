@@ -20,10 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quoteloom.llm import warc
 from quoteloom.llm.arc import ArcReader, ArcRecord
 from quoteloom.llm.archive_files import reading, writing
 from quoteloom.llm.frames import join_summary
+from quoteloom.llm.warc import (
+    HTTP_RESPONSE,
+    IDENTICAL_PAYLOAD,
+    digest,
+    parse,
+    serialise,
+    split_http,
+)
 from quoteloom.session import materialize, ship_with_tasks
 from quoteloom.sources.files import Folder
 
@@ -109,9 +116,9 @@ def _index(path: str, name: str) -> Iterator[tuple]:
     """A row for each whole response of an ARC file."""
     with reading(path) as stream:
         for record in ArcReader(stream):
-            head, payload = warc.split_http(record.block)
+            head, payload = split_http(record.block)
             if head and not record.truncated:
-                content = warc.digest(payload)
+                content = digest(payload)
                 identity = _identity(name, record, content)
                 yield path, record.number, *identity, head.decode("latin-1"), content, len(payload)
 
@@ -145,34 +152,34 @@ def _convert(plan: pa.Table, root: str) -> pa.Table:
 
 
 def _as_warc(name: str, record: ArcRecord, original: dict | None) -> bytes:
-    head, payload = warc.split_http(record.block)
-    content = warc.digest(payload)
+    head, payload = split_http(record.block)
+    content = digest(payload)
     record_id, uri, date = _identity(name, record, content)
     headers = {
         "WARC-Type": "response" if head else "resource",
         "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "WARC-Truncated": "unspecified" if record.truncated else None,
-        "Content-Type": warc.HTTP_RESPONSE if head else _media_type(record.content_type),
+        "Content-Type": HTTP_RESPONSE if head else _media_type(record.content_type),
     }
     if record.describes_file:
         headers |= {"WARC-Type": "warcinfo", "WARC-Filename": posixpath.basename(_warc_name(name))}
-        return warc.serialise(headers, record.block)
+        return serialise(headers, record.block)
     headers |= {
         "WARC-Target-URI": uri,
         "WARC-IP-Address": _address(record.ip),
         "WARC-Payload-Digest": content,
     }
     if not original:
-        return warc.serialise(headers, record.block)
+        return serialise(headers, record.block)
     headers |= {
         "WARC-Type": "revisit",
-        "WARC-Profile": warc.IDENTICAL_PAYLOAD,
+        "WARC-Profile": IDENTICAL_PAYLOAD,
         "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": original["target_uri"],
         "WARC-Refers-To-Date": original["date"],
     }
-    return warc.serialise(headers, head)
+    return serialise(headers, head)
 
 
 def _identity(name: str, record: ArcRecord, content: str) -> tuple[str, str, str]:
@@ -201,9 +208,9 @@ def _address(declared: bytes) -> str | None:
 
 def _warc_records(path: str) -> Iterator[tuple]:
     with reading(path) as stream:
-        for headers, block in warc.parse(stream):
+        for headers, block in parse(stream):
             is_http = headers.get("content-type", "").startswith("application/http")
-            head, payload = warc.split_http(block) if is_http else (b"", block)
+            head, payload = split_http(block) if is_http else (b"", block)
             named = (headers.get(f"warc-{name}") for name in _RECORD_HEADERS)
             yield path, *named, head.decode("latin-1"), payload
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 import gzip
 import io
 import random
+import subprocess
+import sys
 from datetime import datetime
 
 import pytest
+from pyspark import cloudpickle
 
 from quoteloom.llm import warc
 from quoteloom.llm.arc import ArcReader
 from quoteloom.llm.archive_files import list_archives
-from quoteloom.llm.archives import convert_archives, list_captures, read_warc
+from quoteloom.llm.archives import _convert, convert_archives, list_captures, read_warc
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import with_clashes
 from tests.samples import frame
@@ -124,3 +127,8 @@ def test_no_archives_convert_to_none(spark, tmp_path):
     target = str(tmp_path / "new")
     assert convert_archives(list_archives(spark, str(tmp_path), "arc"), target).isEmpty()
     assert list_captures(list_archives(spark, target, "warc")).isEmpty()
+
+
+def test_the_conversion_task_loads_where_the_package_is_absent():
+    script = "import pickle, sys; sys.modules['quoteloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(_convert), check=True)
