@@ -100,6 +100,12 @@ class MinHash:
         return [(a.tobytes(), b.tobytes()) for a, b in zip(sets, self.signatures(sets))]
 
 
+def unpacked_shingles(packed: pa.Array) -> pa.Array:
+    """The ``shingles`` of each ``PROFILE`` as a list of hashes."""
+    sets = [np.frombuffer(shingles, np.int64) for shingles in packed.to_pylist()]
+    return pa.array(sets, pa.list_(pa.int64()))
+
+
 def tile_links(tile: pa.Table, percent: int, least_agreement: int) -> pa.Table:
     """``LINKS`` that connect a tile's nodes just as all its alike pairs would.
 

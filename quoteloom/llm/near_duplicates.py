@@ -8,7 +8,8 @@ row is made per pair and no bucket meets in one task:
    meets most often, and with the others in its cell, a bounded part of that leader's followers.
    This connects a group of near copies, however large, at a cost in proportion to its size.
 3. Buckets that still span several cells and components are worked off exhaustively, block
-   against block. Blocks that lie within one component need not meet.
+   against block. Blocks that lie within one component need not meet, nor need blocks of texts
+   that have too many shingles of their own to be alike, such as pages that share a template.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.frames import join_summary, one_row_per_id, sift
-from quoteloom.llm.minhash import LINKS, PROFILE, SKETCH, MinHash, tile_links
+from quoteloom.llm.minhash import LINKS, PROFILE, SKETCH, MinHash, tile_links, unpacked_shingles
 from quoteloom.llm.words import per_text
 from quoteloom.operators.components import component_roots
 from quoteloom.session import materialize
@@ -29,6 +30,12 @@ BLOCK_LOAD = 2_000_000
 # A leader's weight counts a follower once per shared bucket, so it overstates the followers' load.
 _CELL_BLOCKS = 4
 
+# From this many blocks in a bucket, counting its shingles costs less than comparing the blocks.
+_LARGE_BUCKET_BLOCKS = 3
+
+# A document's prospect of a link. Two documents can be alike only if theirs add up to _UNCOUNTED.
+_NONE, _SLIM, _GOOD, _UNCOUNTED = range(4)
+
 
 def near_duplicate_groups(
     docs: DataFrame, method: MinHash = MinHash(), block_load: int = BLOCK_LOAD
@@ -62,9 +69,10 @@ def _groups(texts: DataFrame, method: MinHash, block_load: int) -> DataFrame:
 
     roots = _roots(_cell_seats(crowded), profiles, method)
     groups = _relabelled(sketches, roots)
-    unsettled = _unsettled(_relabelled(crowded, roots))
+    unsettled = _unsettled(_relabelled(crowded, roots), block_load)
     if not unsettled.isEmpty():
-        groups = _relabelled(groups, _roots(_block_seats(unsettled, block_load), profiles, method))
+        seats = _block_seats(_with_prospects(unsettled, profiles, method.percent), block_load)
+        groups = _relabelled(groups, _roots(seats, profiles, method))
     return groups.select(
         "doc_id",
         "n_shingles",
@@ -132,27 +140,56 @@ def _cell_seats(crowded: DataFrame) -> DataFrame:
     return seats.distinct().withColumns({"node": F.col("doc_id"), "side": F.col("doc_id")})
 
 
-def _unsettled(crowded: DataFrame) -> DataFrame:
+def _unsettled(crowded: DataFrame, block_load: int) -> DataFrame:
     """The documents, and those of their buckets, that may still hold a link between components."""
     members = _members(crowded)
     mixed = (F.min("component") < F.max("component")) & (F.min("cell") < F.max("cell"))
-    buckets = members.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed")
+    large = F.sum("load") > _LARGE_BUCKET_BLOCKS * block_load
+    buckets = members.groupBy("bucket").agg(mixed.alias("mixed"), large.alias("large"))
     unsettled = (
-        join_summary(members, buckets, "bucket")
+        join_summary(members, buckets.where("mixed"), "bucket")
         .groupBy("doc_id", "load", "hub", "cell", "component")
-        .agg(F.collect_list("bucket").alias("buckets"))
+        .agg(F.collect_list("bucket").alias("buckets"), F.max("large").alias("in_large_bucket"))
     )
     return materialize(unsettled, "unsettled")
 
 
+def _with_prospects(unsettled: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Add a ``prospect``, which rules out links among the documents of large buckets exactly.
+
+    Two of them can have in common only shingles that occur in several of their components. With
+    too few such shingles a document has no prospect. It has a slim one if they would not suffice
+    for a partner with as many shingles of its own, so two slim ones are never alike.
+    """
+    counted = unsettled.where("in_large_bucket").select("doc_id", "component")
+    if counted.isEmpty():
+        return unsettled.withColumn("prospect", F.lit(_UNCOUNTED))
+    shingle = F.explode(F.arrow_udf(unpacked_shingles, "array<bigint>")("shingles"))
+    held = counted.join(profiles, "doc_id").select("doc_id", "component", shingle.alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("spread"))
+    counts = join_summary(held, spread.where("spread"), "shingle").groupBy("doc_id").count()
+
+    shared, size = F.col("count"), F.col("load") - _BASE_LOAD
+    prospect = (
+        F.when(shared.isNull(), _UNCOUNTED)
+        .when(100 * shared < percent * size, _NONE)
+        .when(100 * shared < percent * (2 * size - shared), _SLIM)
+        .otherwise(_GOOD)
+    )
+    judged = unsettled.join(counts, "doc_id", "left").withColumn("prospect", prospect)
+    return materialize(judged.drop("count"), "unsettled")
+
+
 def _block_seats(unsettled: DataFrame, block_load: int) -> DataFrame:
     """One tile per two blocks whose parties meet in a bucket, for the documents that meet there."""
     members = _members(_in_parties(unsettled, block_load))
-    present = members.select("bucket", F.struct("party", "blocks").alias("met")).distinct()
+    met = F.struct("party", "blocks", "prospect").alias("met")
+    present = members.select("bucket", met).distinct()
     own = F.xxhash64("party", F.pmod(F.xxhash64("doc_id"), "blocks"))
     meetings = (
         join_summary(members, present, "bucket")
         .where(~F.col("connected") | (F.col("party") != F.col("met.party")))
+        .where(F.col("prospect") + F.col("met.prospect") >= _UNCOUNTED)
         .select("doc_id", "component", "cell", own.alias("own"), "met")
         .distinct()
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("met.blocks") - 1)))
@@ -170,15 +207,17 @@ def _in_parties(unsettled: DataFrame, block_load: int) -> DataFrame:
     """Deal each hub's documents into parties, and count the ``blocks`` that each party fills.
 
     A component that fills a block by itself is a ``connected`` party; the rest form one more.
+    Documents of different prospects are never in one party.
     """
     loads = unsettled.groupBy("hub", "component").agg(F.sum("load").alias("load"))
     large = loads.where(F.col("load") > block_load).select(
         "hub", "component", F.lit(True).alias("connected")
     )
+    component = F.when(F.col("connected"), F.col("component"))
     parties = (
         join_summary(unsettled, large, ["hub", "component"], "left")
         .fillna({"connected": False})
-        .withColumn("party", F.xxhash64("hub", F.when(F.col("connected"), F.col("component"))))
+        .withColumn("party", F.xxhash64("hub", "prospect", component))
     )
     sizes = parties.groupBy("party").agg(F.ceil(F.sum("load") / block_load).alias("blocks"))
     return join_summary(parties, sizes.where("blocks > 1"), "party", "left").fillna({"blocks": 1})

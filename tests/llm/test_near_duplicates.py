@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from quoteloom.llm import queries
+from quoteloom.llm import near_duplicates, queries
 from quoteloom.llm.minhash import MinHash
 from quoteloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_rows, assert_same
@@ -57,6 +58,18 @@ def test_groups_split_over_many_blocks_equal_those_from_all_pairs(spark):
     assert_rows(near_duplicate_groups(docs, block_load=12_000), groups_by_all_pairs(texts, 5))
 
 
+def test_pages_that_only_share_a_template_are_not_compared_block_against_block(spark):
+    template = words(1, 104)
+    own_words = [60] * 150 + [18] * 150 + [25, 26, 0]
+    texts = [" ".join(template + words(100 + i, count)) for i, count in enumerate(own_words)]
+    for pages in (texts, texts[:-1]):
+        with patch.object(near_duplicates, "_roots", wraps=near_duplicates._roots) as compared:
+            groups = near_duplicate_groups(documents(spark, pages), block_load=3_000)
+        assert_rows(groups, groups_by_all_pairs(pages, 5))
+        block_seats = compared.call_args_list[1].args[0]
+        assert block_seats.count() < len(pages)
+
+
 def test_the_sample_corpus_equals_its_sql(spark, corpus_dir):
     assert_same(queries.near_duplicates(spark, corpus_dir), stated(corpus_dir, "near_duplicates"))
 
