@@ -43,7 +43,7 @@ def clipped_volatility(
     quotes: DataFrame, asset: AssetClass, deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Per name, mean and volatility once prices beyond ``deviations`` are dropped, repeatedly."""
-    return clip_outliers(quotes, *asset.key, asset.price, deviations, max_passes).select(
+    return clip_outliers(quotes, asset.name, asset.price, deviations, max_passes).select(
         asset.name,
         F.col("quote_count").alias("kept_count"),
         "dropped_count",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.keyed import union_all
-from quoteloom.operators.moments import mean_price, price_moments
+from quoteloom.operators.moments import combine_moments, mean_price, price_moments
 from quoteloom.operators.salting import join_per_key
 from quoteloom.session import materialize
 
@@ -15,13 +15,13 @@ _ROUNDING_SLACK = 1 + 1e-12
 
 
 def clip_outliers(
-    rows: DataFrame, key: str, time: str, price: str, deviations: float, max_passes: int
+    rows: DataFrame, key: str, price: str, deviations: float, max_passes: int
 ) -> DataFrame:
     """Per key, the moments of the prices kept, with ``dropped_count`` and the ``passes`` made.
 
     A pass drops the prices more than ``deviations`` standard deviations from the mean of those
     still kept. What is kept is always a range of prices, so the state between passes is one row
-    per key, and a pass is one scan and aggregate for the keys that still have outliers.
+    per key. The rows are read once: a pass scans only each key's distinct prices and their counts.
     """
 
     def outlying(value: Column) -> Column:
@@ -29,18 +29,22 @@ def clip_outliers(
         return F.abs(value - mean_price()) > limit
 
     def moments(kept: DataFrame, passes: int) -> DataFrame:
-        stats = kept.groupBy(key).agg(*price_moments(price), F.lit(passes).alias("passes"))
+        # Prices that are quoted equally often have the same variance with their copies as without.
+        parts = kept.groupBy(key, "copies").agg(*price_moments(price))
+        totals = {total: F.col(total) * F.col("copies") for total in ("quote_count", "price_sum")}
+        weighted = parts.withColumns(totals)
+        stats = combine_moments(weighted, [key], F.lit(passes).alias("passes"))
         return materialize(stats, "clipping")
 
     low, high = F.col("price_min"), F.col("price_max")
-    prices = materialize(rows.select(key, time, price), "prices")
+    prices = materialize(rows.groupBy(key, price).agg(F.count("*").alias("copies")), "prices")
     history = [moments(prices, 0)]
     for passes in range(1, max_passes + 1):
         unsettled = history[-1].where(outlying(low) | outlying(high))
         key_count = unsettled.count()
         if not key_count:
             break
-        joined = join_per_key(prices, unsettled, [key], time, key_count)
+        joined = join_per_key(prices, unsettled, [key], price, key_count)
         kept = joined.where(F.col(price).between(low, high) & ~outlying(F.col(price)))
         history.append(moments(kept, passes))
 

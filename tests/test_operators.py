@@ -189,13 +189,15 @@ def test_step_events_equal_one_pass_over_the_history(spark, swing):
 def test_clipping_repeats_until_nothing_is_dropped_or_the_passes_run_out(spark):
     histories = series(lambda random: random.gauss(50, 1) * random.choices([1, 9], [50, 1])[0])
     histories["steep"] = [(at(n), 4.0**n) for n in range(25)]
+    repeated = [10.0] * 60 + [11.0] * 30 + [12.0, 13.0, 30.0, 30.0, 1e9]
+    histories["repeated"] = [(at(n), price) for n, price in enumerate(repeated)]
     expected = []
     for name, points in histories.items():
         kept, passes = np.array([price for _, price in points]), 0
         while passes < 4 and (far := abs(kept - kept.mean()) > 3 * kept.std()).any():
             kept, passes = kept[~far], passes + 1
         expected.append((name, passes, len(points) - len(kept), kept.mean()))
-    clipped = clip_outliers(series_frame(spark, histories), "name", "time", "price", 3.0, 4)
+    clipped = clip_outliers(series_frame(spark, histories), "name", "price", 3.0, 4)
     assert_rows(clipped.select("name", "passes", "dropped_count", mean_price()), expected)
 
 
