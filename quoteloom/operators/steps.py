@@ -134,11 +134,23 @@ def _choose_starts(batches: Iterator[pd.DataFrame], up: float, down: float):
 
 def _list_events(batches: Iterator[pd.DataFrame]):
     for days in batches:
-        events = []
-        for day in days.itertuples():
-            position, number, anchor = day.entry, day.event_number, day.anchor
-            while position < len(day.prices):
-                price = day.prices[position]
-                events.append((day.key, number, day.times[position], price, anchor))
-                position, number, anchor = day.following[position], number + 1, price
-        yield pd.DataFrame(events)
+        columns = zip(*map(_day_events, days.itertuples()))
+        yield pd.DataFrame(dict(enumerate(map(np.concatenate, columns))))
+
+
+def _day_events(day: tuple) -> tuple[np.ndarray, ...]:
+    """The columns of ``_EVENT_SCHEMA`` for one day whose first event is known."""
+    positions = _chain(day.following, day.entry)
+    prices = day.prices[positions]
+    keys = np.repeat(np.array([day.key], object), len(prices))
+    numbers = day.event_number + np.arange(len(prices))
+    return keys, numbers, day.times[positions], prices, np.append(day.anchor, prices[:-1])
+
+
+def _chain(following: np.ndarray, start: int) -> np.ndarray:
+    """The positions reached from ``start``, twice as many in each step."""
+    end = len(following)
+    positions, jumps = np.array([start]), np.append(following, end)
+    while positions[-1] < end:
+        positions, jumps = np.append(positions, jumps[positions]), jumps[jumps]
+    return positions[positions < end]
