@@ -66,10 +66,10 @@ def unloaded_objects(objects: DataFrame, raw: DataFrame, asset: AssetClass) -> D
     ``name_clash`` says that another object has the same file name, which is how a loader that
     remembers file names without their folders loses records.
     """
-    taken = objects.where(holds_record(asset))
-    valid = accepted(decode(taken, "body", asset)).select("object_key", *asset.key)
+    decoded = decode(objects.where(holds_record(asset)), "body", asset)
+    taken = materialize(decoded.select("object_key", *asset.key, "reason"), "decoded-keys")
     loaded = raw.select(*asset.key).distinct()
-    missing = salted_join(materialize(valid, "valid"), loaded, asset.key, "object_key", "left_anti")
+    missing = salted_join(accepted(taken), loaded, asset.key, "object_key", "left_anti")
 
     # Any number of objects may be called 0.json, so the join is on those alone in their name.
     alone = (
