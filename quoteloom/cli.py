@@ -192,7 +192,7 @@ def _start_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
         return _messages(spark, args, asset)
 
     def ordered(asset: AssetClass) -> DataFrame:
-        return _messages(spark, args, asset, paced=False)
+        return _messages(spark, args, asset, paced=args.in_order)
 
     def append(rows: DataFrame) -> StreamingQuery:
         return append_to_folder(rows, f"{root}/rows", progress, every)
@@ -277,6 +277,10 @@ _OPTIONS = {
     "progress": {"help": "folder in which the stream saves its position"},
     "every": {"help": 'keep running at this interval, such as "1 minute"; default: run once'},
     "limit-seconds": {"type": int, "help": "the job's limit on lateness or pauses, if it has one"},
+    "in-order": {
+        "action": "store_true",
+        "help": "the backlog is in broker order, so every job may take it in bounded batches",
+    },
     "kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
     "topics": {"help": "folder that stands in for the broker"},
     "tree": {"help": "root of a bucket of one-record JSON files"},
@@ -314,7 +318,8 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "asset target progress", "every", one_of="kafka topics data")
     command("refresh", _refresh, "target", "assets tree objects every")
     command("load", _load, "target", "assets data loaded-since")
-    stream = command("stream", _stream, "target", "asset kafka topics data every limit-seconds")
+    stream_options = "asset kafka topics data every limit-seconds in-order"
+    stream = command("stream", _stream, "target", stream_options)
     stream.add_argument("job", choices=STREAM_JOBS)
     command("backfill", _backfill, "data target first-day last-day")
     command("pack", _pack, "target", one_of="tree objects")

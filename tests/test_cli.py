@@ -103,6 +103,16 @@ def test_commands_that_write_a_folder(spark, tmp_path, run, command, rows):
     assert spark.read.parquet(f"{tmp_path}/out/rows").count() == rows
 
 
+def test_a_backlog_in_broker_order_is_taken_in_bounded_batches(spark, tmp_path, run, monkeypatch):
+    monkeypatch.setattr("quoteloom.sources.datasets._BATCH_BYTES_PER_CORE", 1)
+    for hour in range(2):
+        message = (hour, 0, at(hours=hour), coin_json("c", at(hours=hour)))
+        write_tables(tmp_path / "backlog", crypto_messages=[message, message])
+    run("stream distinct-coins --in-order --data @/backlog --target @/out")
+    assert spark.read.parquet(f"{tmp_path}/out/rows").count() == 2
+    assert len(list((tmp_path / "out/progress/sources/0").glob("[0-9]*"))) == 2
+
+
 def test_database_commands_use_the_configured_database(spark, tmp_path, run, settings, database):
     with pytest.raises(SystemExit, match="name the database"):
         run("sync-prices --data @/data")
