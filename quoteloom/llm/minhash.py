@@ -106,14 +106,26 @@ def unpacked_shingles(packed: pa.Array) -> pa.Array:
     return pa.array(sets, pa.list_(pa.int64()))
 
 
+def shared_minima(signatures: np.ndarray) -> np.ndarray:
+    """Per signature, in how many places it agrees with any other; no single one agrees in more."""
+    order = np.argsort(signatures, axis=0)
+    ranked = np.take_along_axis(signatures, order, axis=0)
+    shared = np.zeros(signatures.shape, np.bool_)
+    shared[1:] = ranked[1:] == ranked[:-1]
+    shared[:-1] |= ranked[1:] == ranked[:-1]
+    return np.bincount(order[shared], minlength=len(signatures))
+
+
 def tile_links(tile: pa.Table, percent: int, least_agreement: int) -> pa.Table:
     """``LINKS`` that connect a tile's nodes just as all its alike pairs would.
 
     A row has a ``PROFILE``, the ``node`` that it stands for and a ``side``. Rows of one side are
     not compared, nor are rows already connected. There is at most one link per node.
     """
-    nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
     signatures = np.stack([np.frombuffer(x, np.uint32) for x in tile["signature"].to_pylist()])
+    may_agree = shared_minima(signatures) >= least_agreement
+    tile, signatures = tile.filter(may_agree), signatures[may_agree]
+    nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
     sets = _TileSets(tile["shingles"].to_pylist())
     roots = nodes.copy()
     for row in range(1, len(nodes)):

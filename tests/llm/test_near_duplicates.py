@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from quoteloom.llm import near_duplicates, queries
-from quoteloom.llm.minhash import MinHash
+from quoteloom.llm.minhash import MinHash, shared_minima
 from quoteloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_rows, assert_same
 from tests.llm.corpus import TEXTS, documents, stated, with_clashes, words
@@ -97,6 +97,13 @@ def test_signatures_agree_about_as_often_as_the_sets_overlap():
     assert min(shares) * 160 >= method.least_agreement
 
 
+@pytest.mark.parametrize("rows", [1, 2, 30])
+def test_shared_minima_are_counted_as_by_comparing_all_signatures(rows):
+    signatures = np.random.default_rng(rows).integers(0, 40, (rows, 160), np.uint32)
+    holders = (signatures[:, None] == signatures).sum(axis=1)
+    assert np.array_equal(shared_minima(signatures), (holders > 1).sum(axis=1))
+
+
 def test_bands_follow_from_the_threshold():
     assert [MinHash(percent=percent).band_rows for percent in (50, 80, 100)] == [2, 5, 160]
     with pytest.raises(ValueError):
