@@ -113,8 +113,9 @@ def _correlate(left: pd.DataFrame, right: pd.DataFrame, min_days: int) -> _Tile:
     if rows[0] == columns[0]:
         np.fill_diagonal(comparable, False)
     shaky = (x_spread <= _ILL_CONDITIONED * x_squares) | (y_spread <= _ILL_CONDITIONED * y_squares)
-    for row, column in np.argwhere(comparable & shaky):
-        correlation[row, column] = _correlate_pair(x_raw[row], y_raw[column])
+    redone = comparable & shaky
+    for row in np.flatnonzero(redone.any(axis=1)):
+        correlation[row, redone[row]] = _correlate_recentred(x_raw[row], y_raw[redone[row]])
     correlation = np.where(comparable, correlation.clip(-1, 1), np.nan)
     return _Tile(rows, columns, correlation, common.astype(np.int64))
 
@@ -126,10 +127,19 @@ def _on_calendar(block: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _correlate_pair(x: np.ndarray, y: np.ndarray) -> float:
-    both = ~np.isnan(x + y)
-    x, y = x[both], y[both]
-    return np.corrcoef(x - x[0], y - y[0])[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _correlate_recentred(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """One series against several, each pair centred on its common days; NaN where one is flat."""
+    both = ~np.isnan(one + others)
+    first = both.argmax(axis=1, keepdims=True)
+
+    def centred(series: np.ndarray) -> np.ndarray:
+        common = np.where(both, series, np.nan)
+        moves = common - np.take_along_axis(common, first, axis=1)
+        return np.where(both, moves - np.nanmean(moves, axis=1, keepdims=True), 0)
+
+    x, y = centred(one), centred(others)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return (x * y).sum(axis=1) / np.linalg.norm(x, axis=1) / np.linalg.norm(y, axis=1)
 
 
 def _best(tile: _Tile, count: int) -> pd.DataFrame:
