@@ -1,24 +1,26 @@
 """Finding and removing passages of benchmark items in training texts.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. The texts' words
-stream through a suffix automaton of the items in a single pass, without a shuffle.
+stream through a suffix automaton of the items in a single pass, without a shuffle. A benchmark that
+needs several automata costs one more pass in all, which finds the texts that the others must see.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.automaton import SuffixAutomaton
 from quoteloom.llm.frames import text_or_empty, with_fields, with_lookup
 from quoteloom.llm.spans import covered, merged, replaced
+from quoteloom.llm.window_filter import WindowFilter
 from quoteloom.llm.words import ALPHANUMERIC, HashIndex, Words, distinct, per_text
 from quoteloom.session import materialize, ship_with_tasks
 
@@ -27,6 +29,9 @@ ship_with_tasks(__name__)
 # An automaton takes about a hundred times the bytes of its items.
 AUTOMATON_BYTES = 2_000_000
 
+# The filter in front of further automata is as large as the benchmark, up to this.
+FILTER_BYTES = 128_000_000
+
 # The ellipsis counts as a word, so the words on both sides of a cut form no new passage.
 ELISION = "[…]"
 
@@ -50,26 +55,25 @@ def find_contamination(
     benchmark: DataFrame,
     limits: Limits = Limits(),
     automaton_bytes: int = AUTOMATON_BYTES,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Append what ``text`` shares with the ``benchmark`` (``item_id``, ``text``).
 
     The columns are ``n_words``; ``n_hit``, the words inside matches that reach the ``limits``;
     ``item_ids``, sorted as strings; and ``leaks``, the disjoint spans in code points from 0.
-    A benchmark of more than ``automaton_bytes`` is taken in parts, with one pass for each.
+    A benchmark of more than ``automaton_bytes`` is taken in parts, behind a filter of at most
+    ``filter_bytes``. Both sizes change the cost, not the result.
 
     A null text has no words and matches nothing, in either table. Long texts are read whole.
     Repeated documents stay repeated, a repeated item is listed once, and an item without id hits
     words but is not listed. With an empty benchmark nothing is hit; an empty table stays empty.
     """
     parts = (_Matcher(items, limits) for items in _parts(benchmark, automaton_bytes))
-    first = per_text(next(parts).match, _FOUND)
-    further = [_stored_matches(docs, part) for part in parts]
-    if further:
-        by_text = reduce(DataFrame.union, further).groupBy("digest").agg(F.collect_set("found"))
-        docs = with_lookup(docs, "leaks", F.sha2(text_or_empty(), 256), by_text)
-        found = F.concat(F.array(first), F.coalesce("leaks", F.array()))
-    else:
-        found = F.array(first)
+    found = F.array(per_text(next(parts).match, _FOUND))
+    if second := next(parts, None):
+        suspect = _may_match(benchmark, limits, filter_bytes)
+        docs = _with_matches(docs.drop("leaks"), suspect, chain([second], parts))
+        found = F.concat(found, F.coalesce("leaks", F.array()))
 
     leaks = F.col("leaks")
     spans = F.flatten(leaks.spans)
@@ -158,7 +162,26 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | No
     yield part
 
 
-def _stored_matches(docs: DataFrame, matcher: _Matcher) -> DataFrame:
+def _may_match(benchmark: DataFrame, limits: Limits, max_bytes: int) -> Column:
+    """True for every ``text`` that holds a window of an item, and for few others."""
+    (size,) = benchmark.select(F.sum(F.octet_length(text_or_empty()))).first()
+    windows = WindowFilter(min(size, max_bytes))
+    for items in _parts(benchmark, AUTOMATON_BYTES):
+        windows.add([text for _, text in items], limits.window)
+    return per_text(windows.passes, "boolean")
+
+
+def _with_matches(docs: DataFrame, suspect: Column, matchers: Iterable[_Matcher]) -> DataFrame:
+    """Append ``leaks``, what each matcher found. Only the suspect rows are stored and shuffled."""
+    suspects = materialize(docs.where(suspect), "suspect-rows")
+    texts = materialize(suspects.select("text").distinct(), "suspect-texts")
+    matches = reduce(DataFrame.union, (_stored_matches(texts, matcher) for matcher in matchers))
+    by_text = matches.groupBy("digest").agg(F.collect_list("found"))
+    found = with_lookup(suspects, "leaks", F.sha2("text", 256), by_text)
+    return found.unionByName(docs.where(~suspect), allowMissingColumns=True)
+
+
+def _stored_matches(texts: DataFrame, matcher: _Matcher) -> DataFrame:
     record = F.struct(per_text(matcher.match, _FOUND).alias("found"))
-    hit = with_fields(docs.select("text"), record).where(F.size("found.spans") > 0)
+    hit = with_fields(texts, record).where(F.size("found.spans") > 0)
     return materialize(hit.select(F.sha2("text", 256).alias("digest"), "found"), "leaks")

@@ -8,7 +8,10 @@ from hypothesis import strategies as st
 
 from quoteloom.llm import queries
 from quoteloom.llm.automaton import SuffixAutomaton
-from quoteloom.llm.decontamination import AUTOMATON_BYTES, Limits, decontaminate, find_contamination
+from quoteloom.llm.decontamination import Limits, decontaminate, find_contamination
+from quoteloom.llm.tables import read_table
+from quoteloom.llm.window_filter import WindowFilter
+from quoteloom.session import materialize
 from tests.compare import assert_rows, assert_same
 from tests.llm.corpus import TEXTS, by_id, documents, plan_of, prose, stated, with_clashes, words
 from tests.samples import frame
@@ -48,8 +51,45 @@ def test_the_sample_corpus_equals_its_sql_without_a_shuffle(spark, corpus_dir):
     assert_same(result, stated(corpus_dir, "benchmark_overlap"))
 
 
-@pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 300])
-def test_odd_rows_match_alike_in_one_pass_or_several(spark, automaton_bytes):
+@given(
+    st.lists(st.text("abc", max_size=6), max_size=5),
+    st.lists(st.text("abcd", max_size=12), min_size=1, max_size=5),
+)
+def test_a_roomy_filter_passes_just_the_texts_with_a_window_and_a_full_one_no_fewer(items, texts):
+    limits = Limits(words=3)
+    windows = {item[at : at + 3] for item in items if item for at in range(max(len(item) - 2, 1))}
+    expected = [any(window in text for window in windows) for text in texts]
+
+    def passed(size: int) -> list[bool]:
+        screen = WindowFilter(size)
+        screen.add([" ".join(item).encode() for item in items], limits.window)
+        return screen.passes([" ".join(text).encode() for text in texts]).tolist()
+
+    assert passed(10_000) == expected
+    assert all(passes >= needed for passes, needed in zip(passed(1), expected))
+
+
+def test_many_automata_find_what_one_does_and_read_the_corpus_twice(spark, corpus_dir):
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    benchmark = read_table(spark, corpus_dir, "benchmark")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    watched = docs.mapInArrow(counted, docs.schema)
+    columns = ("n_words", "n_hit", "item_ids", "leaks")
+    in_parts = materialize(find_contamination(watched, benchmark, automaton_bytes=1_500), "found")
+    assert by_id(in_parts, *columns) == by_id(find_contamination(docs, benchmark), *columns)
+    assert rows_read.value == 2 * docs.count()
+
+
+@pytest.mark.parametrize(
+    "sizes", [{}, {"automaton_bytes": 300}, {"automaton_bytes": 300, "filter_bytes": 1}]
+)
+def test_odd_rows_match_alike_in_one_pass_or_several(spark, sizes):
     items = [(10, " ".join(QUESTION)), (9, " ".join(QUESTION[5:25])), (2, "Café-bar!")]
     items += [(2, "Café-bar!"), (3, ""), (4, None), (None, "nameless")]
     rows = [
@@ -64,7 +104,7 @@ def test_odd_rows_match_alike_in_one_pass_or_several(spark, automaton_bytes):
         (None, "nameless"),
     ]
     docs = with_clashes(frame(spark, rows, TEXTS), "leaks", "n_hit", "found")
-    found = find_contamination(docs, frame(spark, items, ITEMS), automaton_bytes=automaton_bytes)
+    found = find_contamination(docs, frame(spark, items, ITEMS), **sizes)
     assert by_id(found, "n_words", "n_hit", "item_ids") == [
         (14, 13, ["10", "9"]),
         (9, 0, []),
@@ -96,3 +136,4 @@ def test_empty_tables_hit_nothing(spark):
     found = find_contamination(documents(spark, ["a b"]), none)
     assert by_id(found, "n_words", "n_hit") == [(2, 0)]
     assert decontaminate(documents(spark, []), one).isEmpty()
+    assert find_contamination(documents(spark, []), one.union(one), automaton_bytes=1).isEmpty()
