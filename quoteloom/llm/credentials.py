@@ -8,6 +8,7 @@ endpoint, and either of those for a secret. Blank lines and ``[section]`` lines
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,9 +66,12 @@ KINDS = (
     Kind("border", _BORDER, r"\n[\x20\t\r]*+(?=\n|\[[\w .-]++\]\r?\n)"),
 )
 
-# Every secret, and every part that stands by itself, has a long run or follows one of these.
-_LONG_RUN = r"[A-Za-z0-9+/]{20}"
-_SECRET_CUE = rf"(?i)(?:pass(?:word|wd|phrase)?|pwd|pin|auth|secret|token|key){_IS}|://[^\s/@]*+@"
+# Every secret, and every part that stands by itself, has a run of 20 base64 characters or follows
+# a cue. These two patterns see all texts, so neither is tried at each character: the first leaps
+# to the last break within 20 characters until there is none, the second looks back from : and =.
+_LONG_RUN = rf"(?s)\A(?>.{{0,19}}[^{string.ascii_letters}{string.digits}+/])*+.{{20}}"
+_SECRET_NAMES = r"pass(?:word|wd|phrase)?|pwd|pin|auth|secret|token|key"
+_SECRET_CUE = rf"""[:=](?i:(?<=(?:{_SECRET_NAMES})["']?\x20{{0,3}}.|\x20{{4}}.)|//[^\s/@]*+@)"""
 
 _FIELDS = ["start", "rank", "end", "kind", "role", "value_start", "strong", "partner_start"]
 
@@ -83,9 +87,7 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     so repeated rows stay, each with its parts. An empty table stays empty. Only the texts that
     may hold a secret are stored and shuffled.
     """
-    text = text_or_empty()
-    cued = (text.contains(":") | text.contains("=")) & text.rlike(_SECRET_CUE)
-    suspect = cued | text.rlike(_LONG_RUN)
+    suspect = may_hold_credential(text_or_empty())
     docs = docs.drop("credentials")
     suspects = materialize(docs.where(suspect), "suspect-texts")
 
@@ -108,6 +110,12 @@ def redact_credentials(docs: DataFrame, reach: int = REACH, marker: str = MARKER
     return find_credentials(docs, reach).withColumn("text", redacted)
 
 
+def may_hold_credential(text: Column) -> Column:
+    """A quick test that is true for every text with a secret or a part that stands by itself."""
+    cued = (text.contains(":") | text.contains("=")) & text.rlike(_SECRET_CUE)
+    return cued | text.rlike(_LONG_RUN)
+
+
 def _parts(texts: DataFrame) -> DataFrame:
     """One row per match in each distinct text, with its place and its ``scope``."""
     matches = F.concat(*(_matches(rank, kind) for rank, kind in enumerate(KINDS)))

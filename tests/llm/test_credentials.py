@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import product
+
+from pyspark.sql import functions as F
 
 from quoteloom.llm import queries
-from quoteloom.llm.credentials import find_credentials, redact_credentials
+from quoteloom.llm.credentials import find_credentials, may_hold_credential, redact_credentials
 from tests.llm.corpus import TEXTS, by_id, documents, with_clashes
 from tests.samples import frame
 
@@ -48,6 +51,17 @@ def test_standalone_parts_equal_plain_searches(spark, corpus_texts, tmp_path):
     assert found == list(map(standalone_parts, texts))
 
 
+def test_the_quick_test_sees_runs_at_every_offset_and_cues_behind_any_padding(spark):
+    cases = {"note: a = b": False, "https://example.org/a@b": False, "x://a:b@c": True}
+    for filler, offset, length, tail in product(["ab ", "😀\n"], range(45), [19, 20], ["", " z"]):
+        cases[f"{(filler * 45)[:offset]} {'q' * length}{tail}".lstrip()] = length == 20
+    names = ["PassWord", "passwd", "passphrase", "pass", "pwd", "pin", "auth", "token", "api_KEY"]
+    for name, quote, spaces, sign in product(names, ["", '"', "'"], range(7), ":="):
+        cases[f"{name}{quote}{' ' * spaces}{sign}x"] = True
+    tested = documents(spark, cases).withColumn("suspect", may_hold_credential(F.col("text")))
+    assert dict(zip(cases, by_id(tested, "suspect"))) == cases
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     cases = {
         RANDOM: [],
