@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from quoteloom.llm.arc import ArcReader, ArcRecord
 from quoteloom.llm.archive_files import reading, writing
-from quoteloom.llm.frames import join_summary
+from quoteloom.llm.frames import join_summary, with_lookup
 from quoteloom.llm.warc import (
     HTTP_RESPONSE,
     IDENTICAL_PAYLOAD,
@@ -66,7 +66,8 @@ def convert_archives(
     The result reports on each file: ``source``, ``path``, and the counts of ``records``,
     ``revisits``, ``truncated`` records and ``skipped_bytes``, and whether it was ``broken``.
     Empty and very long payloads are kept whole. A file listed twice is converted once, rows with
-    a null are ignored like other columns, and without files the folder stays empty.
+    a null are ignored like other columns, and without files the folder stays empty. Different
+    files that would get the same name each go into a subfolder named by a hash of their path.
     """
     folder = Folder(files.sparkSession, target)
     if folder.exists(".") and folder.names("."):
@@ -74,8 +75,7 @@ def convert_archives(
     folder.make(".")
     root = folder.location
 
-    named = files.select("path", "name").dropna().groupBy("path").agg(F.min("name").alias("name"))
-    listed = materialize(named, "archives")
+    listed = materialize(_distinctly_named(files), "archives")
     tasks = max(listed.count(), 1)
     index = materialize(_rows_per_file(listed.repartition(tasks), _index, _INDEX), "arc-index")
     large = index.where(F.col("payload_bytes") >= min_revisit_bytes)
@@ -112,6 +112,15 @@ def list_captures(files: DataFrame) -> DataFrame:
     return responses.unionByName(revisits, allowMissingColumns=True)
 
 
+def _distinctly_named(files: DataFrame) -> DataFrame:
+    """Each ``path`` once, under a ``name`` whose WARC file is no other's."""
+    named = files.select("path", "name").dropna().groupBy("path").agg(F.min("name").alias("name"))
+    bare = F.regexp_replace("name", r"\.arc(?=(?:\.gz)?$)", "")
+    counted = with_lookup(named, "namesakes", bare, named.groupBy(bare).count().where("count > 1"))
+    subfolder = F.when(F.col("namesakes").isNotNull(), F.sha1("path"))
+    return counted.select("path", F.concat_ws("/", subfolder, "name").alias("name"))
+
+
 def _index(path: str, name: str) -> Iterator[tuple]:
     """A row for each whole response of an ARC file."""
     with reading(path) as stream:

@@ -132,3 +132,16 @@ def test_no_archives_convert_to_none(spark, tmp_path):
 def test_the_conversion_task_loads_where_the_package_is_absent():
     script = "import pickle, sys; sys.modules['quoteloom'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(_convert), check=True)
+
+
+def test_files_of_one_name_do_not_overwrite_each_other(spark, tmp_path):
+    names, files = ["a.arc", "a.arc", "a", "b.arc"], []
+    for number, name in enumerate(names):
+        source = tmp_path / f"crawl-{number}.arc"
+        source.write_text(f"http://example.org/ 192.0.2.1 20010203040506 text/plain 1\n{number}\n")
+        files.append((source.as_uri(), name))
+    target = str(tmp_path / "new")
+    convert_archives(spark.createDataFrame(files, "path string, name string"), target)
+    written = list_archives(spark, target, "warc")
+    assert sorted(row.payload for row in read_warc(written).collect()) == [b"0", b"1", b"2", b"3"]
+    assert (tmp_path / "new" / "b.warc").exists()
