@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import with_column_once
@@ -13,8 +15,7 @@ from quoteloom.session import materialize
 
 _MEASURES = ("mean_return", "return_volatility")
 _STARTS = 10
-# A measure that overflowed on an absurd price counts as this, which can still be squared.
-_LARGEST = 1e100
+_FAR_OUT = 1e6
 
 
 def risk_profiles(returns: DataFrame, clusters: int = 4, min_days: int = 12) -> DataFrame:
@@ -56,7 +57,7 @@ def _measures(returns: DataFrame, min_days: int) -> DataFrame:
 
 def _with_standardized(stocks: DataFrame) -> DataFrame:
     """Add ``point``: the measures at mean 0 and deviation 1, or 0 where one is constant."""
-    measures = [F.least(measure, F.lit(_LARGEST)) for measure in _MEASURES]
+    measures = _rescaled(stocks)
     scales = stocks.select(
         *(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures)
     ).first()
@@ -65,3 +66,15 @@ def _with_standardized(stocks: DataFrame) -> DataFrame:
         for measure, (mean, deviation, varies) in zip(measures, scales)
     ]
     return stocks.withColumn("point", F.array(*scores))
+
+
+def _rescaled(stocks: DataFrame) -> list[Column]:
+    """Each measure over its largest finite size, so that it can be squared whatever the prices.
+
+    A measure that overflowed has no size; it is put so far out that the others look alike.
+    """
+    sizes = [F.max(F.when(F.abs(measure) < math.inf, F.abs(measure))) for measure in _MEASURES]
+    return [
+        F.least(F.col(measure) / (size or 1.0), F.lit(_FAR_OUT))
+        for measure, size in zip(_MEASURES, stocks.select(*sizes).first())
+    ]

@@ -100,6 +100,12 @@ def test_identical_stocks_share_a_cluster_and_leave_none_empty(spark, kinds):
     assert_rows(risk_profiles(returns).select("symbol", "cluster_id"), swings.items())
 
 
+def test_huge_measures_are_still_told_apart(spark):
+    swings = {f"s{n}": n * 1e120 for n in range(4)}
+    returns = returns_frame(spark, {name: [swing, 0.0] * 6 for name, swing in swings.items()})
+    assert_rows(risk_profiles(returns).select("symbol", "cluster_id"), zip(swings, range(4)))
+
+
 def test_one_absurd_price_stops_no_model(spark):
     rows = [
         stock_row(name, at(day), 10.0 + day % swing, day_low=9.0, day_high=10.0 + day % swing)
