@@ -21,6 +21,9 @@ from quoteloom.sources.table import UNDATED, Changes, Snapshot, Table
 # How many of each name's latest market days a candlestick chart shows.
 CHART_DAYS = 12
 
+# The monthly moments are brought up to date once the digest is this many versions ahead of them.
+MONTHS_LAG = 8
+
 GoldUpdate = Callable[[Branch, Changes], None]
 """Brings one gold table in line with changes of the digest, and notes their version in it."""
 
@@ -65,13 +68,29 @@ def recent_candles(candles: DataFrame, asset: AssetClass, days: int = CHART_DAYS
 
 def treemap_tiles(digest: DataFrame, asset: AssetClass) -> DataFrame:
     """Per name, its all-time volatility and its mean price on its own last day, ``price_day``."""
-    names = combine_moments(
-        _market_days(digest, asset),
-        [asset.name],
-        F.max("market_day").alias("price_day"),
-        F.max_by(mean_price(), "market_day").alias("avg_price"),
-    )
-    return names.select(asset.name, "avg_price", *volatility_columns(), "price_day")
+    return _tiles(_priced_days(digest, asset), asset)
+
+
+def stored_tiles(branch: Branch) -> DataFrame:
+    """The ``treemap_tiles`` of a branch. Days are read only of the months that changed lately."""
+    asset, changes = branch.asset, branch.digest.changes_for(branch.months)
+    changed = changes.periods if changes else set()
+    spans = _priced_days(branch.digest.read(changed), asset)
+    if settled := branch.months.snapshot().periods - changed:
+        months = branch.months.read(settled)
+        spans = months.unionByName(spans.select(*months.columns))
+    return _tiles(spans, asset)
+
+
+def advance_months(branch: Branch, lag: int = MONTHS_LAG) -> None:
+    """Sum up the changed months of the digest anew, if it is ``lag`` versions ahead or more."""
+    asset, digest, months = branch.asset, branch.digest, branch.months
+    if digest.snapshot().version - months.snapshot().position < lag:
+        return
+    changes = digest.changes_for(months)
+    days = _priced_days(digest.read(changes.periods, changes.version), asset)
+    rows = _pooled(days.withColumn("month", months.period()), [asset.name, "month"])
+    months.replace(rows, changes.periods, changes.version)
 
 
 def on_latest_day(tiles: DataFrame) -> DataFrame:
@@ -79,9 +98,9 @@ def on_latest_day(tiles: DataFrame) -> DataFrame:
     return tiles.where(F.col("price_day") == tiles.select(F.max("price_day")).scalar())
 
 
-def write_treemap(digest: DataFrame, branch: Branch, position: int | None = None) -> None:
+def write_treemap(tiles: DataFrame, branch: Branch, position: int | None = None) -> None:
     """Upsert the tiles of the latest day. Names that are no longer quoted keep their last tile."""
-    with cached(treemap_tiles(digest, branch.asset)) as tiles:
+    with cached(tiles):
         branch.treemap.upsert(on_latest_day(tiles), position=position)
 
 
@@ -110,8 +129,8 @@ def update_kpi(branch: Branch, changes: Changes) -> None:
 
 
 def update_treemap(branch: Branch, changes: Changes) -> None:
-    """Volatility is over all time, so the treemap alone reads every month of the digest."""
-    write_treemap(branch.digest.read(version=changes.version), branch, changes.version)
+    """Volatility is over all time, so the treemap alone needs a row of every earlier month."""
+    write_treemap(stored_tiles(branch), branch, changes.version)
 
 
 def update_candlestick(branch: Branch, changes: Changes) -> None:
@@ -133,6 +152,8 @@ def advance_gold(branch: Branch, updates: Mapping[Table, GoldUpdate] | None = No
             updates[branch.candlestick] = update_candlestick
 
     advance_digest(branch)
+    if branch.treemap in updates:
+        advance_months(branch)
     steps = [
         partial(update, branch, changes)
         for table, update in updates.items()
@@ -162,6 +183,22 @@ def dashboard(branch: Branch) -> DataFrame:
     return rows.join(on_latest_day(branch.treemap.read()).drop("price_day"), name, "left")
 
 
+def _tiles(spans: DataFrame, asset: AssetClass) -> DataFrame:
+    names = _pooled(spans, [asset.name])
+    return names.select(asset.name, "avg_price", *volatility_columns(), "price_day")
+
+
+def _pooled(spans: DataFrame, key: list[str]) -> DataFrame:
+    """Combine spans of days into longer ones, each with the mean price on its last day."""
+    last_day, price = F.max("price_day"), F.max_by("avg_price", "price_day")
+    return combine_moments(spans, key, price.alias("avg_price"), last_day.alias("price_day"))
+
+
+def _priced_days(digest: DataFrame, asset: AssetClass) -> DataFrame:
+    days = _market_days(digest, asset).withColumnRenamed("market_day", "price_day")
+    return days.withColumn("avg_price", mean_price())
+
+
 def _market_days(digest: DataFrame, asset: AssetClass) -> DataFrame:
     """The digest per market day. A name has a few rows a day, so one shuffle by name serves all."""
     return combine(digest.repartition(asset.name), asset, ["market_day"])

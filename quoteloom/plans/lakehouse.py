@@ -102,6 +102,12 @@ class Branch:
         path, merge = f"{self.root}/digest_{asset.label}", partial(combine, asset=asset)
         return Table(self.spark, path, schema, [], month_of("market_day"), merge=merge)
 
+    @cached_property
+    def months(self) -> Table:
+        """The digest's moments per name and market month, and the mean price on its last day."""
+        schema = f"{self.asset.name} string, {MOMENTS_SCHEMA}, price_day date, avg_price double"
+        return self._table(f"months_{self.asset.label}", schema, [], month_of("price_day"))
+
     @cached_property
     def kpi(self) -> Table:
         """Each name's latest figures."""
@@ -141,7 +147,7 @@ class Branch:
     @property
     def tables(self) -> list[Table]:
         internal = [self.bronze, self.dead_letters, self.quarantine, self.imported, self.digest]
-        return [*internal, self.withdrawn, *self.published_tables]
+        return [*internal, self.months, self.withdrawn, *self.published_tables]
 
     def register_views(self) -> None:
         """Let Spark SQL see the published tables, as they are now, under their names."""

@@ -357,7 +357,8 @@ def _kpi(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
 
 def _treemap(spark: SparkSession, data_dir: str, asset: AssetClass) -> DataFrame:
     branch = _new_branch(spark, asset)
-    gold.write_treemap(_digest(read_raw(spark, data_dir, asset), asset), branch)
+    digest = _digest(read_raw(spark, data_dir, asset), asset)
+    gold.write_treemap(gold.treemap_tiles(digest, asset), branch)
     return gold.served(branch.treemap).drop("price_day")
 
 

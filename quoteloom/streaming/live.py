@@ -91,8 +91,7 @@ def _triage(batch: DataFrame, branch: LiveBranch, store: Callable[[DataFrame], N
 
 
 def _mirror_treemap(branch: Branch, changes: Changes) -> None:
-    digest = branch.digest.read(version=changes.version)
-    with cached(gold.treemap_tiles(digest, branch.asset)) as tiles:
+    with cached(gold.stored_tiles(branch)) as tiles:
         gold.mirror(gold.on_latest_day(tiles), branch.treemap, changes.version)
 
 

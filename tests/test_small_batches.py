@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from pathlib import Path
+from statistics import pstdev
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom import CRYPTO, STOCKS, AssetClass
+from quoteloom.plans import gold
 from quoteloom.plans.bronze import ingest
 from quoteloom.plans.digest import advance_digest
 from quoteloom.plans.lakehouse import Branch
+from quoteloom.plans.retraction import withdraw
 from quoteloom.plans.silver import load_silver
 from quoteloom.sources.datasets import stream_messages
 from quoteloom.sources.table import Table
 from quoteloom.streaming.tallies import FeedSessions, SlidingVolatility
+from tests.compare import assert_rows
 from tests.samples import at, coin_json, raw_frame, stock_json, stock_row, write_tables
 
 MONTH = [(f"n{name}", at(hours=hour)) for name in range(10) for hour in range(0, 24 * 26, 3)]
@@ -67,3 +71,38 @@ def test_the_digest_gains_one_row_per_name_and_day_quoted(spark, tmp_path):
         load_silver(raw_frame(spark, STOCKS, [stock_row(*quote, 1.0) for quote in quotes]), branch)
         advance_digest(branch)
     assert rows_on_disk(branch.digest) - before == 10
+
+
+def test_the_treemap_reads_the_days_of_changed_months_only(spark, tmp_path):
+    branch = Branch(spark, str(tmp_path), STOCKS)
+
+    def load(*rows: dict) -> None:
+        load_silver(raw_frame(spark, STOCKS, list(rows)), branch)
+        gold.advance_gold(branch, {branch.treemap: gold.update_treemap})
+
+    def months_of_days_read() -> set[str]:
+        files = gold.stored_tiles(branch).inputFiles()
+        return {Path(file).parent.name for file in files if branch.digest.name in file}
+
+    def assert_tile(prices: list[float], last: float) -> None:
+        expected = [(last, pstdev(prices))]
+        for tiles in (branch.treemap.read(), gold.stored_tiles(branch)):
+            assert_rows(tiles.select("avg_price", "volatility"), expected)
+
+    undated = stock_row("A", at(1), 7.0) | {"market_timestamp": None}
+    load(stock_row("A", at(0), 1.0), undated, stock_row("A", at(30), 20.0))
+    march = [3.0 + day for day in range(gold.MONTHS_LAG)]
+    for day, price in enumerate(march, 60):
+        load(stock_row("A", at(day), price))
+    assert months_of_days_read() == {f"period={at(60):%Y-%m}"}
+    assert_tile([1.0, 7.0, 20.0, *march], march[-1])
+
+    load(stock_row("A", at(2), 50.0))
+    assert months_of_days_read() == {f"period={at(day):%Y-%m}" for day in (2, 60)}
+    assert_tile([1.0, 7.0, 50.0, 20.0, *march], march[-1])
+
+    withdraw(branch.silver.read().where("current_price = 20"), branch)
+    assert_tile([1.0, 7.0, 50.0, *march], march[-1])
+    gold.advance_months(branch, lag=1)
+    assert not months_of_days_read() and branch.months.read().count() == 3
+    assert_tile([1.0, 7.0, 50.0, *march], march[-1])
