@@ -12,9 +12,11 @@ from quoteloom.assets import STOCKS, AssetClass
 from quoteloom.plans.lakehouse import Branch
 from quoteloom.plans.refresh import refresh_from_own_raw
 from quoteloom.plans.silver import priced
-from quoteloom.session import materialize
+from quoteloom.session import task_count
 from quoteloom.sources.database import Database
 
+_KEY_PREFIX = "legacy/"
+_RANK_DIGITS = 8
 _COPIES_PER_TASK = 100_000
 
 
@@ -27,17 +29,21 @@ def read_legacy_table(database: Database, asset: AssetClass) -> DataFrame:
 def import_legacy(old: DataFrame, branch: Branch) -> None:
     """Put every old row into raw, exact copies too, and carry it on to silver and gold.
 
-    A row's new key follows from its values and its number among equal rows. Importing again
-    therefore adds only what the old table has gained, and later refreshes go on from here.
+    Rows that were imported before are known by their values and their number of copies. Importing
+    again therefore adds only what the old table has gained, and later refreshes go on from here.
     """
     asset, types = branch.asset, dict(old.dtypes)
     quotes = old.select(
-        asset.name,
+        F.col(asset.name).cast("string"),
         *(F.col(column).cast("double") for column in asset.numbers.values()),
         *(_instant(column, types[column]).alias(column) for column in asset.times.values()),
     )
-    rows = _with_keys(quotes, asset).withColumn("last_modified", F.current_timestamp())
-    branch.raw.insert_absent(materialize(rows, "legacy-rows"))
+    imported = branch.raw.read().where(F.col("object_key").startswith(_KEY_PREFIX))
+    if not imported.isEmpty():
+        quotes = _gained(quotes, imported.select(*quotes.columns), asset)
+    key = _new_key(asset, branch.raw.snapshot().version + 1)
+    marks = {"object_key": key, "last_modified": F.current_timestamp()}
+    branch.raw.append(quotes.withColumns(marks))
     refresh_from_own_raw(branch)
 
 
@@ -67,19 +73,38 @@ def _instant(column: str, kind: str) -> Column:
     return F.concat(F.trim(F.col(column).cast("string")), F.lit("Z")).cast("timestamp")
 
 
-def _with_keys(quotes: DataFrame, asset: AssetClass) -> DataFrame:
-    """Equal rows are counted before the shuffle, and multiplied out again by many tasks."""
+def _new_key(asset: AssetClass, version: int) -> Column:
+    """A key that is unique by the raw table's ``version`` and the row's number in that write.
+
+    Silver takes the least key among rivals for a name and time, so a few digits of a hash rank
+    them by their values, not by the order of reading. A whole hash would outweigh the quote in
+    every shuffle and file, as it does not compress.
+    """
     times = [F.unix_micros(column).alias(column) for column in asset.times.values()]
     digest = F.sha2(F.to_json(F.struct(asset.name, *asset.numbers.values(), *times)), 224)
+    rank, number = F.substring(digest, 1, _RANK_DIGITS), F.monotonically_increasing_id()
+    pattern = f"{_KEY_PREFIX}%s.%s-{version}-%x.json"
+    return F.format_string(pattern, F.unix_seconds(asset.time), rank, number)
+
+
+def _gained(quotes: DataFrame, imported: DataFrame, asset: AssetClass) -> DataFrame:
+    """The quotes beyond those imported. Unlike ``exceptAll``, this keeps the sign of a zero.
+
+    Equal rows are counted before the shuffle, and multiplied out again by many tasks.
+    """
+    numbers = asset.numbers.values()
+    zeros = {f"{c}_zero": F.when(F.col(c) == 0, F.col(c).cast("string")) for c in numbers}
+    signed = {c: F.coalesce(F.col(f"{c}_zero").cast("double"), c) for c in numbers}
+    both = quotes.withColumn("gain", F.lit(1)).unionByName(imported.withColumn("gain", F.lit(-1)))
     last = F.least("copies", F.col("first") + _COPIES_PER_TASK - 1)
     return (
-        quotes.groupBy(digest.alias("digest"))
-        .agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in quotes.columns))
+        both.withColumns(zeros)
+        .groupBy(*quotes.columns, *zeros)
+        .agg(F.sum("gain").alias("copies"))
+        .where(F.col("copies") > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_TASK))))
-        .repartition("digest", "first")
+        .repartition(task_count(quotes.sparkSession), *quotes.columns, "first")
         .withColumn("copy", F.explode(F.sequence("first", last)))
-        .withColumn(
-            "object_key",
-            F.format_string("legacy/%s-%s/%s.json", "digest", "copy", F.unix_seconds(asset.time)),
-        )
+        .withColumns(signed)
+        .select(*quotes.columns)
     )
